@@ -157,6 +157,19 @@ def post_ledger(
     )
 
 
+def attach_accounts(txns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Transactions with their customer's account (null columns without one)."""
+    acct = accounts.select(
+        "customer_id", F.col("balance").alias("account_balance"), F.col("version").alias("account_version")
+    )
+    return txns.join(acct, "customer_id", "left")
+
+
+def missing_accounts(txns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Transactions whose customer has no account; the ledger refuses them."""
+    return txns.join(accounts.select("customer_id"), "customer_id", "left_anti")
+
+
 def posting_outcomes(postings: DataFrame) -> DataFrame:
     """The published outcome rows: envelope, core fields, status, reason, balance and version."""
     return postings.select(*POSTING_COLUMNS, "failure_reason", "balance_after", "version")

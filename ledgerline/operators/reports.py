@@ -26,6 +26,11 @@ def _count_if(cond: F.Column) -> F.Column:
     return F.count(F.when(cond, 1))
 
 
+def split_by_amount(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(large, normal): two complementary filters on the amount threshold."""
+    return valid.filter(is_large()), valid.filter(~is_large())
+
+
 def large_transactions(valid: DataFrame) -> DataFrame:
     """Large rows, flagged high-risk and needing approval, fields as read."""
     return valid.filter(is_large()).select(

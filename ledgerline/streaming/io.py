@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.sources.sinks import JSON_OPTIONS
+
 # Copies of one record landed twice are dropped while their record time is
 # within this delay of the stream's watermark; the state they need is evicted after.
 DEDUP_DELAY = "7 days"
@@ -32,7 +34,7 @@ def keyed_json(df: DataFrame, key: Column | str, value_cols: list[str] | None =
     """``key``/``value`` records: the value is the row (or ``value_cols``) as JSON."""
     k = F.col(key) if isinstance(key, str) else key
     cols = value_cols or df.columns
-    return df.select(k.cast("string").alias("key"), F.to_json(F.struct(*cols)).alias("value"))
+    return df.select(k.cast("string").alias("key"), F.to_json(F.struct(*cols), JSON_OPTIONS).alias("value"))
 
 
 def batch_folder(root: str, batch_id: int) -> str:

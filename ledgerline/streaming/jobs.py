@@ -22,6 +22,7 @@ from ledgerline.schemas import (
     MONEY, MONEY_SUM, RULE_CHANGES_SCHEMA, SEND_ACKS_SCHEMA, TXN_EVENTS_SCHEMA, TXN_WIRE_SCHEMA,
 )
 from ledgerline.sources import wire
+from ledgerline.sources.sinks import JSON_OPTIONS
 from ledgerline.streaming import state as st
 from ledgerline.streaming.io import DEDUP_DELAY, drop_copies, keyed_json, read_topic, write_batch
 
@@ -403,7 +404,7 @@ def start_rule_table(
 
 def _consume(spark: SparkSession, in_dir: str, schema: str, columns: list, out_dir: str, checkpoint: str,
              trigger: dict | None) -> StreamingQuery:
-    values = published(spark, in_dir).select(F.from_json("value", schema).alias("v")).select("v.*")
+    values = published(spark, in_dir).select(F.from_json("value", schema, JSON_OPTIONS).alias("v")).select("v.*")
     return _start(values.select(*columns), checkpoint, trigger, path=out_dir)
 
 
@@ -424,6 +425,7 @@ def start_risk_notices(spark: SparkSession, risk_dir: str, out_dir: str, checkpo
 def start_timeline_summaries(spark: SparkSession, timeline_dir: str, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Customer, entry count and last-update text from the timeline output."""
     values = published(spark, timeline_dir).select(
-        F.from_json("value", f"customer_id string, last_updated timestamp_ntz, transactions {TIMELINE_ENTRY}").alias("v")
+        F.from_json("value", f"customer_id string, last_updated timestamp_ntz, transactions {TIMELINE_ENTRY}",
+                    JSON_OPTIONS).alias("v")
     ).select("v.*")
     return _start(activity.timeline_summary(values), checkpoint, trigger, path=out_dir)

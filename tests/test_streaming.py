@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import jobs as batch_jobs
+from ledgerline.sources.sinks import JSON_OPTIONS
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import jobs
 from ledgerline.streaming.dataflow import start_dataflow
@@ -60,7 +61,7 @@ def run_twice(start, checkpoint, **kw):
 
 
 def values(spark, out_dir, schema):
-    return read_output(spark, out_dir).select(F.from_json("value", schema).alias("v")).select("v.*")
+    return read_output(spark, out_dir).select(F.from_json("value", schema, JSON_OPTIONS).alias("v")).select("v.*")
 
 
 def test_large_transactions_stream(spark, landed):
