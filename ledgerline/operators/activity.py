@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.times import MICROS_PER_HOUR, instant_micros
 from ledgerline.functions.validity import counted_records, is_large
-from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_max_along
+from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_max_along, running_sum_along
 from ledgerline.schemas import MONEY, MONEY_SUM
 
 VELOCITY_WINDOW = "5 minutes"
@@ -41,6 +41,19 @@ def net_balance(counted: DataFrame) -> DataFrame:
     return counted.groupBy("key").agg(F.sum(signed).cast(MONEY_SUM).alias("balance"))
 
 
+def net_balance_history(counted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The key's net balance after each counted row, in offset order."""
+    signed = (
+        F.when(F.col("type") == "DEPOSIT", F.col("amount"))
+        .when(F.col("type") == "WITHDRAWAL", -F.col("amount"))
+        .otherwise(F.lit(0).cast(MONEY))
+    )
+    rows = counted.select("key", "source_partition", "seq", "type", "amount")
+    return running_sum_along(rows, ["key"], ["seq", "source_partition"], signed, "balance_after", block_rows).select(
+        "key", "source_partition", "seq", "type", "amount", F.col("balance_after").cast(MONEY_SUM).alias("balance_after")
+    )
+
+
 def recent_transactions(counted: DataFrame, limit: int = RECENT_LIMIT) -> DataFrame:
     """Per key, the last ``limit`` counted rows by offset, oldest first.
 

@@ -105,5 +105,29 @@ def running_position(
     )
 
 
-def ordered_struct(*cols: str | Column) -> Column:
-    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
+def running_sum_along(
+    df: DataFrame,
+    partition_cols: list[str],
+    order_cols: list[str],
+    value: Column,
+    out_col: str,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """``out_col`` = sum of ``value`` over rows of the same partition up to and
+    including the row's own order key (blocks are global ranges of the first
+    order column, so a hot partition is spread over every block)."""
+    blocked = with_blocks(df.withColumn("_v", value), order_cols[0], None, block_rows)
+    per_block = blocked.groupBy(*partition_cols, "block").agg(F.sum("_v").alias("_bs"))
+    before = Window.partitionBy(*partition_cols).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*partition_cols, "block", F.sum("_bs").over(before).alias("_carry"))
+    within = (
+        Window.partitionBy(*partition_cols, "block")
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = F.sum("_v").over(within)
+    return (
+        blocked.join(carry, [*partition_cols, "block"])
+        .withColumn(out_col, F.when(F.col("_carry").isNull(), running).otherwise(running + F.col("_carry")))
+        .drop("_carry", "block", "_v")
+    )

@@ -10,15 +10,13 @@ spread over all its buckets instead of one task.
 
 ``prior_moments``: count, mean and sample standard deviation of each record's
 earlier amounts (same customer, earlier in arrival order), by the same blocking
-over offsets and Chan's pairwise merge of (count, mean, M2) across blocks.
+over offsets, shifted sums across blocks and Chan's merge inside a block.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, instant_micros
 from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, with_blocks
@@ -79,45 +77,16 @@ def rolling_totals(
     )
 
 
-_MOMENTS = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("block", T.LongType()),
-    T.StructField("_pn", T.LongType()),
-    T.StructField("_pmean", T.DoubleType()),
-    T.StructField("_pm2", T.DoubleType()),
-])
-
-
-def _prefix_moments(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Moments of all blocks before each block of one customer (Chan's merge)."""
-    pdf = pdf.sort_values("block")
-    n, mean, m2 = 0, 0.0, 0.0
-    out_n, out_mean, out_m2 = [], [], []
-    for bn, bmean, bm2 in zip(pdf["_bn"], pdf["_bmean"], pdf["_bm2"]):
-        out_n.append(n)
-        out_mean.append(mean)
-        out_m2.append(m2)
-        total = n + bn
-        delta = bmean - mean
-        mean = mean + delta * bn / total
-        m2 = m2 + bm2 + delta * delta * n * bn / total
-        n = total
-    return pd.DataFrame({
-        "customer_id": pdf["customer_id"].values,
-        "block": pdf["block"].values,
-        "_pn": out_n,
-        "_pmean": out_mean,
-        "_pm2": out_m2,
-    })
-
-
 def prior_moments(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Per valid record: ``prior_count``, ``prior_mean`` and ``prior_stddev`` (sample)
     of the customer's earlier amounts in ``(seq, source_partition)`` order.
 
-    The block table has one row per (customer, block) and a customer has at most
-    as many blocks as there are offset ranges, so each group of the grouped
-    merge is bounded.
+    1. Per (customer, block of offsets): count, mean and M2 (Spark's stable moments).
+    2. Over the small block table, sums of earlier blocks shifted by the
+       customer's first-block mean, which keeps the sums of squares free of
+       cancellation: ``S1 = n (mean - K)``, ``S2 = M2 + n (mean - K)^2``.
+    3. Inside each block, running moments of the earlier rows, merged with the
+       carried moments by Chan's formula.
     """
     rows = with_blocks(
         valid.select("customer_id", "source_partition", "seq", "amount", F.col("amount").cast("double").alias("x")),
@@ -128,7 +97,23 @@ def prior_moments(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Dat
         F.avg("x").alias("_bmean"),
         (F.var_pop("x") * F.count(F.lit(1))).alias("_bm2"),
     )
-    carry = per_block.groupBy("customer_id").applyInPandas(_prefix_moments, _MOMENTS)
+    by_block = Window.partitionBy("customer_id").orderBy("block")
+    earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    shifted = per_block.withColumn("_k", F.first("_bmean").over(by_block)).withColumns({
+        "_s1": F.col("_bn") * (F.col("_bmean") - F.col("_k")),
+        "_s2": F.col("_bm2") + F.col("_bn") * (F.col("_bmean") - F.col("_k")) * (F.col("_bmean") - F.col("_k")),
+    })
+    carry = shifted.select(
+        "customer_id", "block",
+        F.coalesce(F.sum("_bn").over(earlier_blocks), F.lit(0)).alias("_pn"),
+        F.coalesce(F.sum("_s1").over(earlier_blocks), F.lit(0.0)).alias("_p1"),
+        F.coalesce(F.sum("_s2").over(earlier_blocks), F.lit(0.0)).alias("_p2"),
+        "_k",
+    ).select(
+        "customer_id", "block", "_pn",
+        F.when(F.col("_pn") > 0, F.col("_k") + F.col("_p1") / F.col("_pn")).otherwise(F.lit(0.0)).alias("_pmean"),
+        F.when(F.col("_pn") > 0, F.col("_p2") - F.col("_p1") * F.col("_p1") / F.col("_pn")).otherwise(F.lit(0.0)).alias("_pm2"),
+    )
     earlier = (
         Window.partitionBy("customer_id", "block")
         .orderBy("seq", "source_partition")
@@ -147,7 +132,7 @@ def prior_moments(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Dat
         "customer_id", "source_partition", "seq", "amount",
         total.cast("long").alias("prior_count"),
         mean.alias("prior_mean"),
-        F.when(total > 1, F.sqrt(m2 / (total - F.lit(1)))).alias("prior_stddev"),
+        F.when(total > 1, F.sqrt(F.greatest(m2, F.lit(0.0)) / (total - F.lit(1)))).alias("prior_stddev"),
     )
 
 

@@ -15,6 +15,7 @@ from ledgerline.operators import activity, audit, graph, ledger, models, profile
 from ledgerline.functions.risk import flag_large
 from ledgerline.sources import wire
 from ledgerline.sources.tables import read_table
+from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_position
 
 # Fixed lookups of the audit finders.
 LOOKUP_CUSTOMER = "C000000001"
@@ -139,6 +140,10 @@ def customer_balance_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.balance_state(_events(spark, data_dir))
 
 
+def net_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.net_balance_history(counted_records(_events(spark, data_dir)))
+
+
 def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.customer_timeline(_valid(spark, data_dir))
 
@@ -147,13 +152,11 @@ def timeline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.timeline_summary(customer_timeline(spark, data_dir))
 
 
-def timeline_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ledgerline.operators.ordered import running_position
-
+def timeline_entries(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     valid = _valid(spark, data_dir).select(
         "customer_id", "source_partition", "seq", "transaction_id", "amount", "type", "ts", "status"
     )
-    return running_position(valid, ["customer_id"], ["seq", "source_partition"]).select(
+    return running_position(valid, ["customer_id"], ["seq", "source_partition"], block_rows=block_rows).select(
         "customer_id", "position", "transaction_id", "amount", "type", "ts", "status"
     )
 
