@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.schemas import LARGE_AMOUNT, TRANSACTION_TYPES
+from ledgerline.schemas import CORE, ENVELOPE, LARGE_AMOUNT, TRANSACTION_TYPES
 
 RECORD_ID = ["source_partition", "seq"]
+# The envelope and the six core fields: what most jobs read of a record.
+RECORD_COLUMNS = ENVELOPE + CORE
 
 
 def is_valid() -> Column:
@@ -35,24 +38,32 @@ def is_large(amount: str | Column = "amount") -> Column:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per ``(source_partition, seq)``: drops copies landed twice.
 
-    Copies are identical rows, so any survivor is right.  Spark plans this as a
-    partial aggregate before the shuffle, so repeated copies are merged map-side.
+    Copies are identical rows, so removing repeated rows is exact.  When every
+    column can be hashed this is a hash aggregate keyed on the row, combined
+    map-side before the shuffle; with a map column (not hashable) it falls back
+    to de-duplicating on the record id.  Project the columns a job needs before
+    calling this, so the shuffle carries only those.
     """
-    return df.dropDuplicates(RECORD_ID)
+    if any(isinstance(f.dataType, T.MapType) for f in df.schema.fields):
+        return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
-def valid_records(events: DataFrame) -> DataFrame:
-    """Valid records, each landed record once.
+def _project(df: DataFrame, columns: list[str] | None) -> DataFrame:
+    return df if columns is None else df.select(*columns)
+
+
+def valid_records(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid records, each landed record once, with ``columns`` (default: all).
 
     The filter comes first so that it is pushed into the Parquet scan and the
-    de-duplicating shuffle only carries accepted rows.
+    de-duplicating shuffle only carries accepted rows and needed columns.
     """
-    return distinct_records(events.filter(is_valid()))
+    return distinct_records(_project(events.filter(is_valid()), columns))
 
 
-def counted_records(events: DataFrame) -> DataFrame:
+def counted_records(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid normal (not large) records with a record key: the rows the keyed
     aggregates (net balance, velocity windows, hourly statistics) count."""
-    return valid_records(
-        events.filter(is_valid() & ~is_large() & F.col("key").isNotNull())
-    )
+    cols = RECORD_COLUMNS if columns is None else columns
+    return valid_records(events.filter(is_valid() & ~is_large() & F.col("key").isNotNull()), cols)

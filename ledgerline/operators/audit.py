@@ -33,9 +33,9 @@ def send_status_events(events: DataFrame, acks: DataFrame) -> DataFrame:
     Every record counts, valid or not.  A record without an id gets a stable one
     derived from its envelope.  ``event_time`` is the acknowledgement time.
     """
-    records = distinct_records(events).select(
+    records = distinct_records(events.select(
         "source_partition", "seq", "transaction_id", "customer_id", "type", "amount", "ts"
-    )
+    ))
     acked = acks.dropDuplicates(["seq"]).select("seq", "delivered", "acked_at")
     return records.join(acked, "seq").select(
         "source_partition",

@@ -38,8 +38,8 @@ def _rule_values(rule_col: str = "rule") -> dict:
 
 
 def keyed_changes(changes: DataFrame) -> DataFrame:
-    """Changes with a key, each offset once (rows repeating a ``seq`` are copies)."""
-    return changes.filter(F.col("key").isNotNull()).dropDuplicates(["seq"])
+    """Changes with a key, each offset once (rows repeating a ``seq`` are identical copies)."""
+    return changes.filter(F.col("key").isNotNull()).select("key", "seq", "record_ts", "rule").distinct()
 
 
 def latest_rules(changes: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def rules_in_force(changes: DataFrame) -> DataFrame:
         keyed_changes(changes)
         .withColumn("win", F.max_by(F.struct("seq", "rule"), "seq").over(upto))
         .select("key", F.col("record_ts").alias("valid_from"), F.col("win.rule").alias("rule"))
-        .dropDuplicates(["key", "valid_from"])
+        .distinct()
     )
     nxt = Window.partitionBy("key").orderBy("valid_from")
     return versions.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.validity import counted_records, distinct_records, valid_records
+from ledgerline.functions.validity import RECORD_COLUMNS, counted_records, distinct_records, valid_records
 from ledgerline.operators import activity, audit, graph, ledger, models, profiles, reports, rolling, rules, sketches
 from ledgerline.functions.risk import flag_large
 from ledgerline.sources import wire
@@ -22,14 +22,16 @@ LOOKUP_CUSTOMER = "C000000001"
 LOOKUP_START = "2026-02-10 00:00:00"
 LOOKUP_END = "2026-02-12 23:59:59"
 LOOKUP_STATUS = "FAILED"
+ACCOUNT_PAIR = ("source_account_id", "destination_account_id")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_events")
 
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_records(_events(spark, data_dir))
+def _valid(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Valid records with the envelope, the core fields and ``extra`` columns."""
+    return valid_records(_events(spark, data_dir), RECORD_COLUMNS + list(extra))
 
 
 # ---------------------------------------------------------------- risk
@@ -37,19 +39,14 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid record scored with the rules in force at its record time."""
-    valid = _valid(spark, data_dir).select(
-        "key", "source_partition", "seq", "record_ts", "transaction_id", "customer_id", "type", "amount", "ts",
-        "status", "high_risk", "needs_approval",
-    )
+    valid = _valid(spark, data_dir, "high_risk", "needs_approval")
     attached = rules.attach_rules_asof(flag_large(valid), read_table(spark, data_dir, "rule_changes"))
     return rules.score(attached).drop("has_rule", *rules.RULE_FIELDS)
 
 
 def risk_scores_current_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history rescored with today's rule table."""
-    valid = _valid(spark, data_dir).select(
-        "source_partition", "seq", "transaction_id", "customer_id", "type", "amount", "ts", "high_risk", "needs_approval"
-    )
+    valid = _valid(spark, data_dir, "high_risk", "needs_approval")
     attached = rules.attach_current_rules(flag_large(valid), read_table(spark, data_dir, "rule_changes"))
     return rules.score(attached).select(
         "source_partition", "seq", "transaction_id", "customer_id", "type", "amount", "ts", "high_risk", "risk_score"
@@ -106,7 +103,7 @@ def large_transaction_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verification_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.verification_queue(_valid(spark, data_dir))
+    return reports.verification_queue(_valid(spark, data_dir, "high_risk"))
 
 
 # ---------------------------------------------------------------- activity
@@ -153,16 +150,15 @@ def timeline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timeline_entries(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    valid = _valid(spark, data_dir).select(
-        "customer_id", "source_partition", "seq", "transaction_id", "amount", "type", "ts", "status"
-    )
+    valid = _valid(spark, data_dir)
     return running_position(valid, ["customer_id"], ["seq", "source_partition"], block_rows=block_rows).select(
         "customer_id", "position", "transaction_id", "amount", "type", "ts", "status"
     )
 
 
 def processed_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _valid(spark, data_dir).agg(F.count(F.lit(1)).alias("processed_count"))
+    records = valid_records(_events(spark, data_dir), ["source_partition", "seq"])
+    return records.agg(F.count(F.lit(1)).alias("processed_count"))
 
 
 def alert_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,15 +187,15 @@ def top_spenders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_spend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_spend_monthly(_valid(spark, data_dir))
+    return reports.category_spend_monthly(_valid(spark, data_dir, "category"))
 
 
 def currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.currency_totals(_valid(spark, data_dir))
+    return reports.currency_totals(_valid(spark, data_dir, "currency"))
 
 
 def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.transfer_flows(_valid(spark, data_dir))
+    return reports.transfer_flows(_valid(spark, data_dir, *ACCOUNT_PAIR))
 
 
 def hourly_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,9 +219,9 @@ def send_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unacknowledged_sends(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = distinct_records(_events(spark, data_dir)).select(
+    records = distinct_records(_events(spark, data_dir).select(
         "key", "source_partition", "seq", "record_ts", "transaction_id", "customer_id"
-    )
+    ))
     acks = read_table(spark, data_dir, "send_acks").select("seq")
     return records.join(acks, "seq", "left_anti").select(
         "key", "source_partition", "seq", "record_ts", "transaction_id", "customer_id"
@@ -244,7 +240,9 @@ def missing_account_transactions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.duplicate_deliveries(distinct_records(_events(spark, data_dir)))
+    cols = ["source_partition", "seq", "transaction_id", "customer_id", "type", "amount", "ts"]
+    records = _events(spark, data_dir).filter(F.col("transaction_id").isNotNull()).select(*cols)
+    return reports.duplicate_deliveries(distinct_records(records))
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +293,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _postings(spark: SparkSession, data_dir: str, carry: list[str] | None = None, txns: DataFrame | None = None) -> DataFrame:
-    txns = _valid(spark, data_dir) if txns is None else txns
+    if txns is None:
+        extra = [c for c in (carry or []) if c not in RECORD_COLUMNS]
+        txns = _valid(spark, data_dir, *extra)
     return ledger.post_ledger(txns, read_table(spark, data_dir, "account_snapshots"), carry)
 
 
@@ -389,7 +389,7 @@ def audit_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifecycle_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = distinct_records(_events(spark, data_dir)).select("source_partition", "seq")
+    records = distinct_records(_events(spark, data_dir).select("source_partition", "seq"))
     sends = send_status_events(spark, data_dir).select("source_partition", "seq", F.col("status").alias("send_status"))
     posts = _postings(spark, data_dir).select("source_partition", "seq", F.col("status").alias("posting_status"))
     return (
@@ -443,11 +443,11 @@ def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.connected_components(graph.transfer_edges(_valid(spark, data_dir)))
+    return graph.connected_components(graph.transfer_edges(_valid(spark, data_dir, *ACCOUNT_PAIR)))
 
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.pagerank(graph.transfer_edges(_valid(spark, data_dir)))
+    return graph.pagerank(graph.transfer_edges(_valid(spark, data_dir, *ACCOUNT_PAIR)))
 
 
 # ---------------------------------------------------------------- the whole dataflow
@@ -462,7 +462,7 @@ def analytics_dataflow(spark: SparkSession, data_dir: str) -> DataFrame:
     as checkpointed queries over one staged read.
     """
     events = _events(spark, data_dir)
-    valid = valid_records(events)
+    valid = valid_records(events, RECORD_COLUMNS + ["high_risk", "needs_approval"])
     changes = read_table(spark, data_dir, "rule_changes")
     counted = counted_records(events)
     late = activity.with_lateness(counted)
