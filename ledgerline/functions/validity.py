@@ -38,15 +38,17 @@ def is_large(amount: str | Column = "amount") -> Column:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per ``(source_partition, seq)``: drops copies landed twice.
 
-    Copies are identical rows, so removing repeated rows is exact.  When every
-    column can be hashed this is a hash aggregate keyed on the row, combined
-    map-side before the shuffle; with a map column (not hashable) it falls back
-    to de-duplicating on the record id.  Project the columns a job needs before
-    calling this, so the shuffle carries only those.
+    Copies are identical rows, so removing repeated rows is exact.  This is a
+    hash aggregate keyed on the row, combined map-side before the shuffle.  Map
+    columns cannot be grouped on, so they travel as their entries sorted by key
+    and are rebuilt after.  Project the columns a job needs before calling this,
+    so the shuffle carries only those.
     """
-    if any(isinstance(f.dataType, T.MapType) for f in df.schema.fields):
-        return df.dropDuplicates(RECORD_ID)
-    return df.distinct()
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
+    if not maps:
+        return df.distinct()
+    as_entries = df.withColumns({m: F.array_sort(F.map_entries(m)) for m in maps})
+    return as_entries.distinct().withColumns({m: F.map_from_entries(m) for m in maps})
 
 
 def _project(df: DataFrame, columns: list[str] | None) -> DataFrame:

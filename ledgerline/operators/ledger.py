@@ -175,8 +175,15 @@ def posting_outcomes(postings: DataFrame) -> DataFrame:
     return postings.select(*POSTING_COLUMNS, "failure_reason", "balance_after", "version")
 
 
-def _order() -> F.Column:
-    return F.struct("seq", "source_partition")
+# Within an account the version rises by one with every accepted posting and
+# rows sharing a version share the balance after them, so the version orders an
+# account's rows wherever only balances are needed: the last row is one with the
+# greatest version, and the balance before a row is the balance at its
+# ``version - accepted``.  Ordering by a long keeps these aggregates hash-based.
+
+
+def _before_version() -> F.Column:
+    return F.col("version") - F.col("accepted").cast("long")
 
 
 def closing_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -186,14 +193,15 @@ def closing_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     ``last_transaction_time`` becomes the payload time of the last accepted posting.
     """
     closing = postings.filter(F.col("balance_after").isNotNull()).groupBy("customer_id").agg(
-        F.max_by(F.struct("balance_after", "version"), _order()).alias("_last"),
-        F.max_by(F.col("ts"), F.when(F.col("accepted"), _order())).alias("_last_accepted_ts"),
+        F.max_by("balance_after", "version").alias("_balance"),
+        F.max("version").alias("_version"),
+        F.max_by(F.col("ts"), F.when(F.col("accepted"), F.col("version"))).alias("_last_accepted_ts"),
     )
     return accounts.join(closing, "customer_id", "left").select(
         "customer_id",
         "name",
-        F.coalesce(F.col("_last.balance_after"), F.col("balance")).cast(MONEY).alias("balance"),
-        F.coalesce(F.col("_last.version"), F.col("version")).cast("long").alias("version"),
+        F.coalesce(F.col("_balance"), F.col("balance")).cast(MONEY).alias("balance"),
+        F.coalesce(F.col("_version"), F.col("version")).cast("long").alias("version"),
         F.coalesce(F.col("_last_accepted_ts"), F.col("last_transaction_time")).alias("last_transaction_time"),
     )
 
@@ -218,11 +226,8 @@ def account_totals(postings: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("accepted") & ~_is_credit(), F.col("amount"))), zero).cast(MONEY_SUM).alias("debits"),
         F.count(F.when(F.col("accepted"), 1)).alias("accepted_count"),
         F.count(F.when(~F.col("accepted"), 1)).alias("refused_count"),
-        F.max_by(F.struct("balance_after", "version"), _order()).alias("_last"),
-    ).select(
-        "customer_id", "credits", "debits", "accepted_count", "refused_count",
-        F.col("_last.balance_after").alias("closing_balance"),
-        F.col("_last.version").alias("closing_version"),
+        F.max_by("balance_after", "version").alias("closing_balance"),
+        F.max("version").alias("closing_version"),
     )
 
 
@@ -251,8 +256,8 @@ def daily_statements(postings: DataFrame) -> DataFrame:
     zero = F.lit(0).cast(MONEY)
     with_acct = postings.filter(F.col("balance_after").isNotNull())
     return with_acct.groupBy("customer_id", F.to_date("ts").alias("day")).agg(
-        F.min_by("balance_before", _order()).cast(MONEY).alias("opening_balance"),
-        F.max_by("balance_after", _order()).cast(MONEY).alias("closing_balance"),
+        F.min_by("balance_before", _before_version()).cast(MONEY).alias("opening_balance"),
+        F.max_by("balance_after", "version").cast(MONEY).alias("closing_balance"),
         F.coalesce(F.sum(F.when(F.col("accepted") & _is_credit(), F.col("amount"))), zero).cast(MONEY_SUM).alias("credits"),
         F.coalesce(F.sum(F.when(F.col("accepted") & ~_is_credit(), F.col("amount"))), zero).cast(MONEY_SUM).alias("debits"),
         F.count(F.when(F.col("accepted"), 1)).alias("accepted_count"),

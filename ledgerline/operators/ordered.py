@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import lookup_side
 
 # Rows a block aims for; a block is the unit one window task sorts.
 DEFAULT_BLOCK_ROWS = 1 << 20
@@ -28,8 +27,10 @@ def with_blocks(
     """Add ``block``: the order column cut into equal-width ranges sized so that a
     range holds about ``block_rows`` rows (per group when ``group_cols`` is given).
 
-    The width comes from one cheap aggregate (min, max, count).  Offsets are
-    dense in a log, so equal widths give blocks of bounded size.
+    The width comes from one partial aggregate (min, max, count) in the same
+    query: joined per group (adaptive execution broadcasts the small result at
+    run time, else sort-merge joins it), or as scalar subqueries without groups.
+    Offsets are dense in a log, so equal widths give blocks of bounded size.
     """
     group_cols = group_cols or []
     stats = df.groupBy(*group_cols).agg(
@@ -44,10 +45,12 @@ def with_blocks(
         F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / n_blocks)).cast("long").alias("_width"),
     )
     if group_cols:
-        joined = df.join(lookup_side(stats), group_cols)
+        joined = df.join(stats, group_cols)
     else:
-        lo, width = stats.first()  # one row of scalars: the global range
-        joined = df.withColumns({"_lo": F.lit(lo), "_width": F.lit(width)})
+        joined = df.withColumns({
+            "_lo": stats.select("_lo").scalar(),
+            "_width": stats.select("_width").scalar(),
+        })
     return joined.withColumn(
         "block", F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("long")
     ).drop("_lo", "_width")
@@ -73,7 +76,7 @@ def running_max_along(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        blocked.join(lookup_side(carry), [*partition_cols, "block"])
+        blocked.join(carry, [*partition_cols, "block"])
         .withColumn(out_col, F.greatest(F.max(value_col).over(within), F.col("_carry")))
         .drop("_carry", "block")
     )

@@ -69,9 +69,7 @@ def rolling_totals(
         .filter(F.col("kind") == 1)
     )
     signed = F.col("which")
-    return cumulative.groupBy("source_partition", "seq").agg(
-        F.first("customer_id").alias("customer_id"),
-        F.max("record_ts").alias("record_ts"),
+    return cumulative.groupBy("source_partition", "seq", "customer_id", "record_ts").agg(
         F.sum(F.col("cum_n") * signed).cast("long").alias("count_24h"),
         F.sum(F.col("cum_s") * signed).cast(MONEY_SUM).alias("amount_24h"),
     )

@@ -337,7 +337,7 @@ def balance_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = read_table(spark, data_dir, "account_snapshots")
     postings = _postings(spark, data_dir)
     touched = postings.filter(F.col("balance_after").isNotNull()).groupBy("customer_id").agg(
-        F.max_by("balance_after", F.struct("seq", "source_partition")).alias("closing_balance")
+        F.max_by("balance_after", "version").alias("closing_balance")
     )
     net = activity.net_balance(counted_records(_events(spark, data_dir))).select(
         F.col("key").alias("customer_id"), F.col("balance").alias("net_balance")

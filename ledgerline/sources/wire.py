@@ -104,8 +104,8 @@ def parse_wire(raw: DataFrame) -> DataFrame:
 
 
 def distinct_wire(raw: DataFrame) -> DataFrame:
-    """Each wire record once (rows repeating ``(source_partition, seq)`` are copies)."""
-    return raw.dropDuplicates(["source_partition", "seq"])
+    """Each wire record once (rows repeating ``(source_partition, seq)`` are identical copies)."""
+    return raw.select("key", "source_partition", "seq", "record_ts", "value").distinct()
 
 
 DECODED_COLUMNS = [
