@@ -82,9 +82,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-7,
     max_iterations: int = 400,
-    check_every: int = 10,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph, iterated to its fixed point.
 
@@ -94,9 +94,10 @@ def pagerank(
     With that spreading rule the PageRank vector is the solution of
     ``x = damping * M x + 1/N`` scaled to sum 1, so the iteration needs no global
     sum per step: ``x`` is iterated with one join and one aggregate per step and
-    normalised once at the end.  Every ``check_every`` steps the vector is
-    checkpointed and the L1 change is measured; iteration stops below
-    ``tolerance``.  ``edges``: ``src``, ``dst``, ``weight``.  Returns
+    normalised once at the end.  Every step is checkpointed; every
+    ``check_every`` steps the largest relative change of any node over those
+    steps is measured; iteration stops below ``tolerance``, which bounds each node's
+    relative error.  ``edges``: ``src``, ``dst``, ``weight``.  Returns
     ``account_id``, ``rank``.
     """
     spark: SparkSession = edges.sparkSession
@@ -110,21 +111,26 @@ def pagerank(
     x = _checkpoint(nodes.select("node", F.lit(1.0 / n).alias("x")))
     teleport = 1.0 / n
     done = 0
+    prev = x
     while done < max_iterations:
-        prev = x
-        for _ in range(check_every):
-            contrib = (
-                trans.join(x.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("p") * F.col("x")).alias("c"))
-            )
-            x = nodes.join(contrib, "node", "left").select(
-                "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
-            )
-            done += 1
-        x = _checkpoint(x)
-        change = x.join(prev.withColumnRenamed("x", "old"), "node").agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
-        if change is not None and change < tolerance:
-            break
+        contrib = (
+            trans.join(x.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("p") * F.col("x")).alias("c"))
+        )
+        step = nodes.join(contrib, "node", "left").select(
+            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
+        )
+        done += 1
+        # Each step is checkpointed, so every job stays one step deep and a
+        # lost executor recomputes at most one step.
+        x = _checkpoint(step)
+        if done % check_every == 0:
+            change = x.join(prev.withColumnRenamed("x", "old"), "node").agg(
+                F.max(F.abs(F.col("x") - F.col("old")) / F.col("old"))
+            ).first()[0]
+            if change is not None and change < tolerance:
+                break
+            prev = x
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("account_id"), (F.col("x") / F.lit(total)).alias("rank"))
