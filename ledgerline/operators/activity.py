@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.times import MICROS_PER_HOUR, instant_micros
 from ledgerline.functions.validity import counted_records, is_large
-from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_max_along, running_sum_along
+from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_max_along, running_position, running_sum_along
 from ledgerline.schemas import MONEY, MONEY_SUM
 
 VELOCITY_WINDOW = "5 minutes"
@@ -134,12 +134,17 @@ def velocity_alerts(counts: DataFrame, threshold: int = VELOCITY_THRESHOLD) -> D
     })
 
 
-def velocity_alert_updates(kept: DataFrame, threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
-    """One alert per row that brings its window's running count to ``threshold`` or more."""
+def velocity_alert_updates(
+    kept: DataFrame, threshold: int = VELOCITY_THRESHOLD, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """One alert per row that brings its window's running count to ``threshold`` or more.
+
+    The running count is a position within (key, window) by offset, computed in
+    offset blocks so that one very busy window is spread over many tasks.
+    """
     rows = kept.select("key", "source_partition", "seq", *_window_cols(VELOCITY_WINDOW))
-    w = Window.partitionBy("key", "window_start").orderBy("seq", "source_partition")
     return (
-        rows.withColumn("running_count", F.row_number().over(w).cast("long"))
+        running_position(rows, ["key", "window_start"], ["seq", "source_partition"], "running_count", block_rows)
         .filter(F.col("running_count") >= threshold)
         .select("key", "window_start", "window_end", "source_partition", "seq", "running_count")
     )

@@ -29,24 +29,26 @@ def rolling_totals(
     bucket_micros: int = MICROS_PER_HOUR,
 ) -> DataFrame:
     """Per valid record: ``count_24h`` and ``amount_24h`` over ``(t - span, t]``,
-    records at the same time included whatever their offset."""
+    records at the same time included whatever their offset.
+
+    Records are first summed per (customer, time), so ties and repeated times
+    collapse map-side.  The cumulative totals are then needed only at each
+    distinct (customer, t) and (customer, t - span); they are computed over the
+    summed rows in time buckets with a carry of earlier buckets, and joined
+    back to the records.
+    """
     rec = valid.select("customer_id", "source_partition", "seq", "record_ts", "amount", instant_micros("record_ts").alias("t"))
     zero = F.lit(0).cast(MONEY)
-    records = rec.select(
-        "customer_id", "t", F.lit(0).alias("kind"), F.lit(1).alias("w"), F.col("amount").alias("amt"),
-        F.lit(None).cast("int").alias("source_partition"), F.lit(None).cast("long").alias("seq"),
-        F.lit(None).cast("timestamp").alias("record_ts"), F.lit(None).cast("int").alias("which"),
-    )
-    now = rec.select(
-        "customer_id", "t", F.lit(1).alias("kind"), F.lit(0).alias("w"), zero.alias("amt"),
-        "source_partition", "seq", "record_ts", F.lit(1).alias("which"),
-    )
-    before = rec.select(
-        "customer_id", (F.col("t") - F.lit(span_micros)).alias("t"), F.lit(1).alias("kind"), F.lit(0).alias("w"),
-        zero.alias("amt"), "source_partition", "seq", "record_ts", F.lit(-1).alias("which"),
-    )
-    points = records.unionByName(now).unionByName(before).withColumn(
-        "bucket", F.floor(F.col("t") / F.lit(bucket_micros))
+    summed = rec.groupBy("customer_id", "t").agg(F.count(F.lit(1)).alias("w"), F.sum("amount").alias("amt"))
+    times = summed.select("customer_id", "t")
+    queries = times.select("customer_id", "t").unionByName(
+        times.select("customer_id", (F.col("t") - F.lit(span_micros)).alias("t"))
+    ).distinct()
+    points = (
+        summed.select("customer_id", "t", F.lit(0).alias("kind"), "w", "amt")
+        .unionByName(queries.select("customer_id", "t", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("w"),
+                                    zero.cast("decimal(25,2)").alias("amt")))
+        .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_micros)))
     )
     per_bucket = points.groupBy("customer_id", "bucket").agg(F.sum("w").alias("_bn"), F.sum("amt").alias("_bs"))
     earlier = Window.partitionBy("customer_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,11 +69,20 @@ def rolling_totals(
             "cum_s": F.col("_cs") + F.sum("amt").over(upto),
         })
         .filter(F.col("kind") == 1)
+        .select("customer_id", "t", "cum_n", "cum_s")
+    )
+    now = cumulative.select("customer_id", "t", F.col("cum_n").alias("_n1"), F.col("cum_s").alias("_s1"))
+    before = cumulative.select(
+        "customer_id", (F.col("t") + F.lit(span_micros)).alias("t"), F.col("cum_n").alias("_n0"), F.col("cum_s").alias("_s0")
     )
-    signed = F.col("which")
-    return cumulative.groupBy("source_partition", "seq", "customer_id", "record_ts").agg(
-        F.sum(F.col("cum_n") * signed).cast("long").alias("count_24h"),
-        F.sum(F.col("cum_s") * signed).cast(MONEY_SUM).alias("amount_24h"),
+    return (
+        rec.join(now, ["customer_id", "t"])
+        .join(before, ["customer_id", "t"])
+        .select(
+            "source_partition", "seq", "customer_id", "record_ts",
+            (F.col("_n1") - F.col("_n0")).cast("long").alias("count_24h"),
+            (F.col("_s1") - F.col("_s0")).cast(MONEY_SUM).alias("amount_24h"),
+        )
     )
 
 
