@@ -1,4 +1,7 @@
-"""Small hand-built tables in the shape of the landed topics."""
+"""Small hand-built tables in the shape of the landed topics.
+
+All customers, accounts, amounts and rules here are made up for the tests.
+"""
 
 from __future__ import annotations
 
