@@ -135,3 +135,16 @@ def attach_current_rules(txns: DataFrame, changes: DataFrame, max_broadcast_rows
 def score(df: DataFrame) -> DataFrame:
     """Add ``risk_score`` to rows carrying flags and attached rule values."""
     return df.withColumn("risk_score", risk_score(has_rule="has_rule"))
+
+
+def coverage_gaps(txns: DataFrame, changes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per type: records that arrived while no rule was in force for it (they
+    score 0), with the record-time range of those records."""
+    attached = attach_rules_asof(txns, changes, max_broadcast_rows)
+    gap = ~F.col("has_rule")
+    return attached.groupBy("type").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.count(F.when(gap, 1)).alias("unscored_count"),
+        F.min(F.when(gap, F.col("record_ts"))).alias("first_unscored_ts"),
+        F.max(F.when(gap, F.col("record_ts"))).alias("last_unscored_ts"),
+    )

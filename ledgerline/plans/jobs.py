@@ -83,6 +83,11 @@ def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_score_histogram(risk_evaluation(spark, data_dir))
 
 
+def rule_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type, valid records that arrived while no rule of their type was in force."""
+    return rules.coverage_gaps(_valid(spark, data_dir), read_table(spark, data_dir, "rule_changes"))
+
+
 def risk_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.latest_rules(read_table(spark, data_dir, "rule_changes"))
 
