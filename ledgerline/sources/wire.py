@@ -86,8 +86,7 @@ def parse_wire(raw: DataFrame) -> DataFrame:
         .when(~amount_ok, F.lit("bad_amount"))
         .when(g("status").isNotNull() & ~g("status").isin(*TRANSACTION_STATUSES), F.lit("bad_status"))
     )
-    return parsed.select(
-        "key", "source_partition", "seq", "record_ts", "value",
+    fields = F.struct(
         g("transactionId").alias("transaction_id"),
         g("customerId").alias("customer_id"),
         g("type").alias("type"),
@@ -101,6 +100,12 @@ def parse_wire(raw: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.col("_keys").alias("properties"),
     )
+    # The decoded record passes through a one-row inline: filters on its fields
+    # then stay above it, so each value is parsed once rather than once more for
+    # every filter the optimizer would push below the parse.
+    return parsed.select(
+        "key", "source_partition", "seq", "record_ts", "value", F.inline(F.array(fields))
+    )
 
 
 def distinct_wire(raw: DataFrame) -> DataFrame:
