@@ -28,12 +28,19 @@ def amount_quantiles(valid: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Dat
     )
 
 
-def frequent_keys(valid: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` busiest record keys with their counts.
+def frequent_keys(valid: DataFrame, top: int = 20, min_share: float = 0.001) -> DataFrame:
+    """Up to ``top`` busiest record keys with their counts, each holding at least
+    ``min_share`` of all keyed records.
 
     Counting per key is a partial aggregate (one counter per key per task), so
-    the result is exact at the cost of a sketch; the top is taken with a
+    the counts are exact at the cost of a sketch; the top is taken with a
     bounded top-k, not a global sort.
     """
-    counts = valid.filter(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("count_est"))
-    return counts.orderBy(F.desc("count_est"), F.asc("key")).limit(top)
+    keyed = valid.filter(F.col("key").isNotNull())
+    total = keyed.agg(F.count(F.lit(1))).scalar()
+    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("count_est"))
+    return (
+        counts.filter(F.col("count_est") >= total * F.lit(min_share))
+        .orderBy(F.desc("count_est"), F.asc("key"))
+        .limit(top)
+    )
