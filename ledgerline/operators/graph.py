@@ -108,18 +108,17 @@ def pagerank(
     trans = _checkpoint(
         edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
     )
-    x = _checkpoint(nodes.select("node", F.lit(1.0 / n).alias("x")))
     teleport = 1.0 / n
+    # Only nodes with in-edges ever move away from the teleport value, so the
+    # vector is kept for those nodes alone and the others read as ``teleport``.
+    x = _checkpoint(trans.select(F.col("dst").alias("node")).distinct().select("node", F.lit(teleport).alias("x")))
     done = 0
     prev = x
     while done < max_iterations:
-        contrib = (
-            trans.join(x.withColumnRenamed("node", "src"), "src")
+        step = (
+            trans.join(x.withColumnRenamed("node", "src"), "src", "left")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("x")).alias("c"))
-        )
-        step = nodes.join(contrib, "node", "left").select(
-            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
+            .agg((F.lit(teleport) + F.lit(damping) * F.sum(F.col("p") * F.coalesce("x", F.lit(teleport)))).alias("x"))
         )
         done += 1
         # Each step is checkpointed, so every job stays one step deep and a
@@ -132,5 +131,6 @@ def pagerank(
             if change is not None and change < tolerance:
                 break
             prev = x
+    x = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(teleport)).alias("x"))
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("account_id"), (F.col("x") / F.lit(total)).alias("rank"))
