@@ -462,14 +462,19 @@ def analytics_dataflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """All analytics outputs from one read of the transactions topic, summarised
     as one row per output with its row count.
 
-    The valid records are computed once and every output is derived from them.
-    The streaming form (``ledgerline.streaming.dataflow``) runs the same outputs
-    as checkpointed queries over one staged read.
+    The valid records are staged once (checkpointed to the shared checkpoint
+    folder) and every output is derived from the staged table.  The streaming
+    form (``ledgerline.streaming.dataflow``) runs the same outputs as
+    checkpointed queries over one staged read.
     """
+    from ledgerline.functions.validity import is_large
+    from ledgerline.session import checkpoint_dir
+
+    checkpoint_dir(spark)
     events = _events(spark, data_dir)
-    valid = valid_records(events, RECORD_COLUMNS + ["high_risk", "needs_approval"])
+    valid = valid_records(events, RECORD_COLUMNS + ["high_risk", "needs_approval"]).checkpoint(eager=True)
     changes = read_table(spark, data_dir, "rule_changes")
-    counted = counted_records(events)
+    counted = valid.filter(~is_large() & F.col("key").isNotNull()).select(*RECORD_COLUMNS)
     late = activity.with_lateness(counted)
     outputs = {
         "large-transactions": reports.large_transactions(valid),
