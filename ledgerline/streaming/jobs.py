@@ -202,6 +202,24 @@ def start_customer_timeline(
     return _start(updates, checkpoint, trigger, mode="update", sink=sink)
 
 
+def start_timeline_entries(
+    spark: SparkSession, events_dir: str, out_dir: str, checkpoint: str,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The timeline as one row per entry with its position; the state per
+    customer is a single counter, however long the history grows."""
+    rows = staged_events(spark, events_dir, max_files_per_trigger).filter(is_valid()).select(
+        "customer_id", "source_partition", "seq", "transaction_id", "amount", "type", "ts", "status"
+    )
+    carry = rows.schema
+    entries = rows.groupBy("customer_id").applyInPandasWithState(
+        st.make_entry_positions(carry.fieldNames()), st.entry_positions_schema(carry), st.ENTRY_COUNT_STATE,
+        "append", GroupStateTimeout.NoTimeout,
+    )
+    return _start(entries.select("customer_id", "position", "transaction_id", "amount", "type", "ts", "status"),
+                  checkpoint, trigger, path=out_dir)
+
+
 class ProcessedCountListener(StreamingQueryListener):
     """Keeps the latest ``transactions.processed`` metric of a query.
 

@@ -142,3 +142,25 @@ def make_ledger_update(carry_names: list[str], credit_types: tuple[str, ...] = (
         yield out
 
     return update
+
+
+ENTRY_COUNT_STATE = T.StructType([T.StructField("entries", T.LongType())])
+
+
+def entry_positions_schema(carry: T.StructType) -> T.StructType:
+    return T.StructType(list(carry.fields) + [T.StructField("position", T.LongType())])
+
+
+def make_entry_positions(carry_names: list[str]):
+    """A state function numbering a customer's records 1, 2, ... in arrival
+    order; the only state is the number of entries so far."""
+
+    def update(key, frames, state):
+        pdf = _ordered(frames)
+        start = state.get[0] if state.exists else 0
+        out = pdf[carry_names].copy()
+        out["position"] = range(start + 1, start + 1 + len(out))
+        state.update((start + len(out),))
+        yield out
+
+    return update

@@ -189,3 +189,13 @@ def test_processed_count_metric(spark, landed):
     finally:
         spark.streams.removeListener(listener)
     assert listener.total == batch_jobs.processed_count(spark, DATA).first()[0]
+
+
+def test_timeline_entries_stream(spark, landed):
+    out = os.path.join(landed["root"], "entries")
+    run_twice(lambda **kw: jobs.start_timeline_entries(spark, landed["events"], out, **kw),
+              os.path.join(landed["root"], "ck-entries"))
+    cols = ["customer_id", "position", "transaction_id"]
+    got = spark.read.parquet(out).select(*cols)
+    want = batch_jobs.timeline_entries(spark, DATA).select(*cols)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
