@@ -18,42 +18,57 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_ROWS = 1 << 20
 
 
+def _range_widths(df: DataFrame, keys: list[str], order_col: str, block_rows: int) -> DataFrame:
+    stats = df.groupBy(*keys).agg(
+        F.min(order_col).alias("_lo"),
+        F.max(order_col).alias("_hi"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows)))
+    return stats.select(
+        *keys,
+        "_lo",
+        F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / n_blocks)).cast("long").alias("_width"),
+    )
+
+
+def _cut(col: str) -> F.Column:
+    return F.floor((F.col(col) - F.col("_lo")) / F.col("_width")).cast("long")
+
+
 def with_blocks(
     df: DataFrame,
     order_col: str = "seq",
     group_cols: list[str] | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """Add ``block``: the order column cut into equal-width ranges sized so that a
-    range holds about ``block_rows`` rows (per group when ``group_cols`` is given).
+    """Add ``block``: consecutive ranges of the order column holding about
+    ``block_rows`` rows each (per group when ``group_cols`` is given).
 
-    The width comes from one partial aggregate (min, max, count) in the same
-    query: joined per group (adaptive execution broadcasts the small result at
-    run time, else sort-merge joins it), or as scalar subqueries without groups.
-    Offsets are dense in a log, so equal widths give blocks of bounded size.
+    Two levels: the range is first cut into equal widths sized from the row
+    count, then every coarse range is cut again by its own row count, so a
+    burst of rows inside one coarse range is split too.  ``block`` is a struct
+    (coarse, fine) that orders like the order column.  The widths come from
+    partial aggregates in the same query: joined per group (adaptive execution
+    broadcasts the small result at run time, else sort-merge joins it), or as
+    scalar subqueries without groups.
     """
     group_cols = group_cols or []
-    stats = df.groupBy(*group_cols).agg(
-        F.min(order_col).alias("_lo"),
-        F.max(order_col).alias("_hi"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows)))
-    stats = stats.select(
-        *group_cols,
-        "_lo",
-        F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / n_blocks)).cast("long").alias("_width"),
-    )
+    coarse_widths = _range_widths(df, group_cols, order_col, block_rows)
     if group_cols:
-        joined = df.join(stats, group_cols)
+        coarse = df.join(coarse_widths, group_cols)
     else:
-        joined = df.withColumns({
-            "_lo": stats.select("_lo").scalar(),
-            "_width": stats.select("_width").scalar(),
+        coarse = df.withColumns({
+            "_lo": coarse_widths.select("_lo").scalar(),
+            "_width": coarse_widths.select("_width").scalar(),
         })
-    return joined.withColumn(
-        "block", F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("long")
-    ).drop("_lo", "_width")
+    coarse = coarse.withColumn("_coarse", _cut(order_col)).drop("_lo", "_width")
+    fine_widths = _range_widths(coarse, [*group_cols, "_coarse"], order_col, block_rows)
+    return (
+        coarse.join(fine_widths, [*group_cols, "_coarse"])
+        .withColumn("block", F.struct(F.col("_coarse").alias("coarse"), _cut(order_col).alias("fine")))
+        .drop("_lo", "_width", "_coarse")
+    )
 
 
 def running_max_along(
@@ -91,10 +106,10 @@ def running_position(
 ) -> DataFrame:
     """``out_col`` = 1-based rank of each row within its partition by the order columns.
 
-    Blocks are global ranges of the first order column, so a hot partition is
-    spread over every block.
+    Blocks are ranges of the first order column within each partition, sized
+    by that partition's row count, so a hot partition gets many blocks.
     """
-    blocked = with_blocks(df, order_cols[0], None, block_rows)
+    blocked = with_blocks(df, order_cols[0], partition_cols, block_rows)
     per_block = blocked.groupBy(*partition_cols, "block").agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.partitionBy(*partition_cols).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(
@@ -117,9 +132,9 @@ def running_sum_along(
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """``out_col`` = sum of ``value`` over rows of the same partition up to and
-    including the row's own order key (blocks are global ranges of the first
-    order column, so a hot partition is spread over every block)."""
-    blocked = with_blocks(df.withColumn("_v", value), order_cols[0], None, block_rows)
+    including the row's own order key (blocks are ranges of the first order
+    column within each partition, so a hot partition gets many blocks)."""
+    blocked = with_blocks(df.withColumn("_v", value), order_cols[0], partition_cols, block_rows)
     per_block = blocked.groupBy(*partition_cols, "block").agg(F.sum("_v").alias("_bs"))
     before = Window.partitionBy(*partition_cols).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*partition_cols, "block", F.sum("_bs").over(before).alias("_carry"))

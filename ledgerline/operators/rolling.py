@@ -2,11 +2,9 @@
 
 ``rolling_totals``: for each record, the count and sum of the same customer's
 records in the trailing window ``(t - span, t]`` of record time.  It is the
-difference of two cumulative totals, ``N(<= t) - N(<= t - span)``.  Records
-and the two query points per record are cut into time buckets; each bucket's
-totals are summed over earlier buckets with a window on the small bucket table,
-and the rest is a running sum inside one bucket.  A hot customer is thereby
-spread over all its buckets instead of one task.
+difference of two cumulative totals, ``N(<= t) - N(<= t - span)``, and the
+cumulative totals are blocked running sums (``operators.ordered``), so a hot
+customer is spread over many time blocks instead of one task.
 
 ``prior_moments``: count, mean and sample standard deviation of each record's
 earlier amounts (same customer, earlier in arrival order), by the same blocking
@@ -18,59 +16,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, instant_micros
-from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, with_blocks
+from ledgerline.functions.times import MICROS_PER_DAY, instant_micros
+from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_sum_along, with_blocks
 from ledgerline.schemas import MONEY, MONEY_SUM
 
 
 def rolling_totals(
     valid: DataFrame,
     span_micros: int = MICROS_PER_DAY,
-    bucket_micros: int = MICROS_PER_HOUR,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Per valid record: ``count_24h`` and ``amount_24h`` over ``(t - span, t]``,
     records at the same time included whatever their offset.
 
     Records are first summed per (customer, time), so ties and repeated times
     collapse map-side.  The cumulative totals are then needed only at each
-    distinct (customer, t) and (customer, t - span); they are computed over the
-    summed rows in time buckets with a carry of earlier buckets, and joined
-    back to the records.
+    distinct (customer, t) and (customer, t - span): they are running sums over
+    the summed rows and the query points ordered by time (records before
+    queries at equal times), computed in adaptive time blocks, and joined back
+    to the records.
     """
     rec = valid.select("customer_id", "source_partition", "seq", "record_ts", "amount", instant_micros("record_ts").alias("t"))
-    zero = F.lit(0).cast(MONEY)
     summed = rec.groupBy("customer_id", "t").agg(F.count(F.lit(1)).alias("w"), F.sum("amount").alias("amt"))
     times = summed.select("customer_id", "t")
-    queries = times.select("customer_id", "t").unionByName(
-        times.select("customer_id", (F.col("t") - F.lit(span_micros)).alias("t"))
-    ).distinct()
-    points = (
-        summed.select("customer_id", "t", F.lit(0).alias("kind"), "w", "amt")
-        .unionByName(queries.select("customer_id", "t", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("w"),
-                                    zero.cast("decimal(25,2)").alias("amt")))
-        .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_micros)))
-    )
-    per_bucket = points.groupBy("customer_id", "bucket").agg(F.sum("w").alias("_bn"), F.sum("amt").alias("_bs"))
-    earlier = Window.partitionBy("customer_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(
-        "customer_id", "bucket",
-        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_cn"),
-        F.coalesce(F.sum("_bs").over(earlier), zero).alias("_cs"),
-    )
-    upto = (
-        Window.partitionBy("customer_id", "bucket")
-        .orderBy("t", "kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    cumulative = (
-        points.join(carry, ["customer_id", "bucket"])
-        .withColumns({
-            "cum_n": F.col("_cn") + F.sum("w").over(upto),
-            "cum_s": F.col("_cs") + F.sum("amt").over(upto),
-        })
-        .filter(F.col("kind") == 1)
-        .select("customer_id", "t", "cum_n", "cum_s")
+    queries = times.unionByName(times.select("customer_id", (F.col("t") - F.lit(span_micros)).alias("t"))).distinct()
+    points = summed.select("customer_id", "t", F.lit(0).alias("kind"), "w", F.col("amt").cast(MONEY_SUM).alias("amt")).unionByName(
+        queries.select("customer_id", "t", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("w"),
+                       F.lit(0).cast(MONEY_SUM).alias("amt"))
     )
+    order = ["t", "kind"]
+    cumulative = running_sum_along(points, ["customer_id"], order, F.col("w"), "cum_n", block_rows)
+    cumulative = running_sum_along(cumulative, ["customer_id"], order, F.col("amt"), "cum_s", block_rows)
+    cumulative = cumulative.filter(F.col("kind") == 1).select("customer_id", "t", "cum_n", "cum_s")
     now = cumulative.select("customer_id", "t", F.col("cum_n").alias("_n1"), F.col("cum_s").alias("_s1"))
     before = cumulative.select(
         "customer_id", (F.col("t") + F.lit(span_micros)).alias("t"), F.col("cum_n").alias("_n0"), F.col("cum_s").alias("_s0")
@@ -99,7 +76,7 @@ def prior_moments(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Dat
     """
     rows = with_blocks(
         valid.select("customer_id", "source_partition", "seq", "amount", F.col("amount").cast("double").alias("x")),
-        "seq", None, block_rows,
+        "seq", ["customer_id"], block_rows,
     )
     per_block = rows.groupBy("customer_id", "block").agg(
         F.count(F.lit(1)).alias("_bn"),
