@@ -123,29 +123,43 @@ def running_position(
     )
 
 
-def running_sum_along(
+def running_sums_along(
     df: DataFrame,
     partition_cols: list[str],
     order_cols: list[str],
-    value: Column,
-    out_col: str,
+    values: dict[str, Column],
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """``out_col`` = sum of ``value`` over rows of the same partition up to and
-    including the row's own order key (blocks are ranges of the first order
-    column within each partition, so a hot partition gets many blocks)."""
-    blocked = with_blocks(df.withColumn("_v", value), order_cols[0], partition_cols, block_rows)
-    per_block = blocked.groupBy(*partition_cols, "block").agg(F.sum("_v").alias("_bs"))
+    """For each ``name: value``, ``name`` = sum of ``value`` over rows of the same
+    partition up to and including the row's own order key.  All sums share one
+    blocking pass (blocks are ranges of the first order column within each
+    partition, so a hot partition gets many blocks)."""
+    tmp = {name: f"_v_{i}" for i, name in enumerate(values)}
+    blocked = with_blocks(df.withColumns({tmp[n]: v for n, v in values.items()}), order_cols[0], partition_cols, block_rows)
+    per_block = blocked.groupBy(*partition_cols, "block").agg(*[F.sum(t).alias(f"{t}_b") for t in tmp.values()])
     before = Window.partitionBy(*partition_cols).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(*partition_cols, "block", F.sum("_bs").over(before).alias("_carry"))
+    carry = per_block.select(
+        *partition_cols, "block", *[F.sum(f"{t}_b").over(before).alias(f"{t}_c") for t in tmp.values()]
+    )
     within = (
         Window.partitionBy(*partition_cols, "block")
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = F.sum("_v").over(within)
-    return (
-        blocked.join(carry, [*partition_cols, "block"])
-        .withColumn(out_col, F.when(F.col("_carry").isNull(), running).otherwise(running + F.col("_carry")))
-        .drop("_carry", "block", "_v")
-    )
+    out = blocked.join(carry, [*partition_cols, "block"])
+    for name, t in tmp.items():
+        running = F.sum(t).over(within)
+        out = out.withColumn(name, F.when(F.col(f"{t}_c").isNull(), running).otherwise(running + F.col(f"{t}_c")))
+    return out.drop("block", *tmp.values(), *[f"{t}_c" for t in tmp.values()])
+
+
+def running_sum_along(
+    df: DataFrame,
+    partition_cols: list[str],
+    order_cols: list[str],
+    value: Column,
+    out_col: str,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """``out_col`` = running sum of ``value`` (see ``running_sums_along``)."""
+    return running_sums_along(df, partition_cols, order_cols, {out_col: value}, block_rows)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import MICROS_PER_DAY, instant_micros
-from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_sum_along, with_blocks
+from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_sums_along, with_blocks
 from ledgerline.schemas import MONEY, MONEY_SUM
 
 
@@ -45,8 +45,9 @@ def rolling_totals(
                        F.lit(0).cast(MONEY_SUM).alias("amt"))
     )
     order = ["t", "kind"]
-    cumulative = running_sum_along(points, ["customer_id"], order, F.col("w"), "cum_n", block_rows)
-    cumulative = running_sum_along(cumulative, ["customer_id"], order, F.col("amt"), "cum_s", block_rows)
+    cumulative = running_sums_along(
+        points, ["customer_id"], order, {"cum_n": F.col("w"), "cum_s": F.col("amt")}, block_rows
+    )
     cumulative = cumulative.filter(F.col("kind") == 1).select("customer_id", "t", "cum_n", "cum_s")
     now = cumulative.select("customer_id", "t", F.col("cum_n").alias("_n1"), F.col("cum_s").alias("_s1"))
     before = cumulative.select(
