@@ -147,6 +147,10 @@ def test_plans_push_filters_and_broadcast_rules(spark):
     folder = data_dir("sf0.01")
     plan = jobs.logs_by_customer(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,C000000001)]" in plan
+    status_plan = jobs.logs_by_status(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(status,FAILED)" in status_plan
+    range_plan = jobs.logs_between(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(transaction_time," in range_plan and "LessThanOrEqual(transaction_time," in range_plan
     scored = jobs.risk_evaluation(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in scored or "BroadcastExchange" in scored
     assert "Python" not in scored and "ArrowEval" not in scored
