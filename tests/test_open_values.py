@@ -1,6 +1,8 @@
 """Jobs with a column whose value is left open: the fixed part is checked exactly."""
 
+import io
 import re
+from contextlib import redirect_stdout
 from collections import Counter
 
 import pytest
@@ -143,14 +145,22 @@ def test_dataflow_counts_match_the_jobs(spark):
     assert got["risk-evaluated-transactions"] == got["transactions-processed"]
 
 
+def formatted_plan(df) -> str:
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def test_plans_push_filters_and_broadcast_rules(spark):
     folder = data_dir("sf0.01")
     plan = jobs.logs_by_customer(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,C000000001)]" in plan
-    status_plan = jobs.logs_by_status(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    status_plan = formatted_plan(jobs.logs_by_status(spark, folder))
     assert "EqualTo(status,FAILED)" in status_plan
-    range_plan = jobs.logs_between(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(transaction_time," in range_plan and "LessThanOrEqual(transaction_time," in range_plan
+    range_plan = formatted_plan(jobs.logs_between(spark, folder))
+    assert "GreaterThanOrEqual(transaction_time,2026-02-10T00:00)" in range_plan
+    assert "LessThanOrEqual(transaction_time,2026-02-12T23:59:59)" in range_plan
     scored = jobs.risk_evaluation(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in scored or "BroadcastExchange" in scored
     assert "Python" not in scored and "ArrowEval" not in scored
