@@ -54,12 +54,14 @@ def risk_scores_current_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_score_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id, customer, type and risk score of every scored record, as a notice feed."""
     return risk_evaluation(spark, data_dir).select(
         "source_partition", "seq", "transaction_id", "customer_id", "type", "risk_score"
     )
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type: records whose score under today's rules differs from the score they got on arrival."""
     asof = risk_evaluation(spark, data_dir).select("source_partition", "seq", "type", F.col("risk_score").alias("asof"))
     current = risk_scores_current_rules(spark, data_dir).select("source_partition", "seq", F.col("risk_score").alias("cur"))
     both = asof.join(current, ["source_partition", "seq"])
@@ -72,14 +74,17 @@ def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payload customer: volume, large, high-risk and night counts, mean and top risk score."""
     return reports.customer_risk_profile(risk_evaluation(spark, data_dir))
 
 
 def daily_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payload day and type: volume, large transactions and risk-score level."""
     return reports.daily_risk_summary(risk_evaluation(spark, data_dir))
 
 
 def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk scores per type in buckets of ten points (100 counts in the 90 bucket)."""
     return reports.risk_score_histogram(risk_evaluation(spark, data_dir))
 
 
@@ -89,10 +94,12 @@ def rule_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rule per transaction type, reduced from the rule changelog."""
     return rules.latest_rules(read_table(spark, data_dir, "rule_changes"))
 
 
 def rule_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule change with the span it was in force, deletions included."""
     return rules.rule_versions(read_table(spark, data_dir, "rule_changes"))
 
 
@@ -100,14 +107,17 @@ def rule_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def large_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large valid records (amount at least 1,000,000), flagged high-risk and needing approval."""
     return reports.large_transactions(_valid(spark, data_dir))
 
 
 def large_transaction_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id, customer and amount of each large record, as a notice feed."""
     return large_transactions(spark, data_dir).select("source_partition", "seq", "transaction_id", "customer_id", "amount")
 
 
 def verification_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records that need extra verification: arrived high-risk, or large."""
     return reports.verification_queue(_valid(spark, data_dir, "high_risk"))
 
 
@@ -115,6 +125,7 @@ def verification_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for keys with five or more normal records in a 5-minute window, late rows dropped."""
     counts = activity.velocity_window_counts(_events(spark, data_dir))
     return activity.velocity_alerts(counts).select(
         "key", "window_start", "window_end", "txn_count", "message", "severity"
@@ -122,39 +133,48 @@ def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def velocity_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal records per key and 5-minute window, late rows dropped."""
     return activity.velocity_window_counts(_events(spark, data_dir))
 
 
 def velocity_alert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per record that brings its key's 5-minute window to five or more."""
     kept = activity.with_lateness(counted_records(_events(spark, data_dir))).filter(~F.col("late_5min"))
     return activity.velocity_alert_updates(kept)
 
 
 def hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key and record-time hour: total, count, max and min of normal amounts, rows up to 23 h late kept."""
     return activity.hourly_window_stats(_events(spark, data_dir))
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted records the 5-minute or hourly window drops as late, with the stream time that did it."""
     return activity.late_records(_events(spark, data_dir))
 
 
 def customer_balance_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key: net of normal deposits minus withdrawals, and the last ten normal records."""
     return activity.balance_state(_events(spark, data_dir))
 
 
 def net_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's net balance of normal deposits minus withdrawals after every counted record."""
     return activity.net_balance_history(counted_records(_events(spark, data_dir)))
 
 
 def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payload customer: every valid record in arrival order, as one timeline row."""
     return activity.customer_timeline(_valid(spark, data_dir))
 
 
 def timeline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: number of timeline entries and the last update as text."""
     return activity.timeline_summary(customer_timeline(spark, data_dir))
 
 
 def timeline_entries(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The customer timeline as one row per entry with its 1-based position."""
     valid = _valid(spark, data_dir)
     return running_position(valid, ["customer_id"], ["seq", "source_partition"], block_rows=block_rows).select(
         "customer_id", "position", "transaction_id", "amount", "type", "ts", "status"
@@ -162,25 +182,30 @@ def timeline_entries(spark: SparkSession, data_dir: str, block_rows: int = DEFAU
 
 
 def processed_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of valid records processed."""
     records = valid_records(_events(spark, data_dir), ["source_partition", "seq"])
     return records.agg(F.count(F.lit(1)).alias("processed_count"))
 
 
 def alert_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key: how many velocity windows alerted, the largest count, first and last window."""
     return reports.alert_customer_summary(velocity_alerts(spark, data_dir))
 
 
 def alert_after_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each large record: velocity alert windows of its key starting within the next hour."""
     return activity.alerts_after_large(_valid(spark, data_dir), velocity_alerts(spark, data_dir))
 
 
 def rolling_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each valid record: its customer's count and total over the preceding 24 hours of record time."""
     return rolling.rolling_totals(_valid(spark, data_dir)).select(
         "source_partition", "seq", "customer_id", "record_ts", "count_24h", "amount_24h"
     )
 
 
 def amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records more than three standard deviations above the mean of the customer's earlier amounts."""
     return rolling.amount_anomalies(_valid(spark, data_dir))
 
 
@@ -188,42 +213,52 @@ def amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_spenders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payload day: the ten customers with the most payments, transfers and withdrawals."""
     return reports.top_spenders_daily(_valid(spark, data_dir))
 
 
 def category_spend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly count and amount per spending category (trimmed, upper-cased)."""
     return reports.category_spend_monthly(_valid(spark, data_dir, "category"))
 
 
 def currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume per currency and type, amounts summed as given."""
     return reports.currency_totals(_valid(spark, data_dir, "currency"))
 
 
 def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total and time range of transactions per (source account, destination account)."""
     return reports.transfer_flows(_valid(spark, data_dir, *ACCOUNT_PAIR))
 
 
 def hourly_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """System-wide volume per hour of record time and type."""
     return reports.hourly_volume_by_type(_valid(spark, data_dir))
 
 
 def peak_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean amount and share of all records per payload hour of day."""
     return reports.peak_hour_profile(_valid(spark, data_dir))
 
 
 def night_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: share of records made at night by payload time."""
     return reports.night_activity_share(_valid(spark, data_dir))
 
 
 def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: drift of payload time from record time plus the producers' 8-hour offset."""
     return reports.clock_skew_report(_valid(spark, data_dir))
 
 
 def send_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rate of failed sends among acknowledged records."""
     return reports.send_failure_report(read_table(spark, data_dir, "send_acks"))
 
 
 def unacknowledged_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the transactions topic that never got a send acknowledgement."""
     records = distinct_records(_events(spark, data_dir).select(
         "key", "source_partition", "seq", "record_ts", "transaction_id", "customer_id"
     ))
@@ -234,10 +269,12 @@ def unacknowledged_sends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactive_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with no valid transaction in the whole log."""
     return reports.inactive_accounts(read_table(spark, data_dir, "account_snapshots"), _valid(spark, data_dir))
 
 
 def missing_account_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who send transactions but have no account, with volume and profile flag."""
     return reports.missing_account_transactions(
         _valid(spark, data_dir), read_table(spark, data_dir, "account_snapshots"),
         read_table(spark, data_dir, "customer_profiles"),
@@ -245,24 +282,29 @@ def missing_account_transactions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids held by two or more records, with how many distinct payloads."""
     cols = ["source_partition", "seq", "transaction_id", "customer_id", "type", "amount", "ts"]
     records = _events(spark, data_dir).filter(F.col("transaction_id").isNotNull()).select(*cols)
     return reports.duplicate_deliveries(distinct_records(records))
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first delivered record of every transaction id; records without an id all kept."""
     return reports.first_delivery(_valid(spark, data_dir))
 
 
 def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per payload day (HyperLogLog++)."""
     return sketches.approx_daily_active(_valid(spark, data_dir))
 
 
 def amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact count and approximate median, 90th and 99th percentile of amounts per type."""
     return sketches.amount_quantiles(_valid(spark, data_dir))
 
 
 def frequent_customers_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to twenty busiest record keys with their counts."""
     return sketches.frequent_keys(_valid(spark, data_dir))
 
 
@@ -270,20 +312,24 @@ def frequent_customers_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of all customer ids that appear in the transactions topic."""
     return profiles.customers_by_ids(read_table(spark, data_dir, "customer_profiles"), _events(spark, data_dir))
 
 
 def customer_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table after applying the profile change feed."""
     return profiles.merge_profile_changes(
         read_table(spark, data_dir, "customer_profiles"), read_table(spark, data_dir, "profile_changes")
     )
 
 
 def shared_contact_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised emails and phones held by two or more customers."""
     return profiles.shared_contacts(read_table(spark, data_dir, "customer_profiles"))
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per profile: contact, opening balance, transaction volume and alert windows."""
     return profiles.customer_overview(
         read_table(spark, data_dir, "customer_profiles"), read_table(spark, data_dir, "account_snapshots"),
         _valid(spark, data_dir), velocity_alerts(spark, data_dir),
@@ -291,6 +337,7 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered by transaction behaviour into k-means segments."""
     return models.customer_segments(_valid(spark, data_dir), read_table(spark, data_dir, "customer_profiles"))
 
 
@@ -305,40 +352,49 @@ def _postings(spark: SparkSession, data_dir: str, carry: list[str] | None = None
 
 
 def account_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid record posted to its customer's account in arrival order, with its outcome."""
     return ledger.posting_outcomes(_postings(spark, data_dir))
 
 
 def account_snapshot_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account table after all postings: closing balance and version per account."""
     return ledger.closing_accounts(_postings(spark, data_dir), read_table(spark, data_dir, "account_snapshots"))
 
 
 def open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account at version 0 for every customer that has none."""
     return ledger.open_accounts(read_table(spark, data_dir, "customer_profiles"), read_table(spark, data_dir, "account_snapshots"))
 
 
 def posting_outcome_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger outcomes per type: accepted, refused for funds, refused for no account."""
     return reports.posting_outcome_by_type(_postings(spark, data_dir))
 
 
 def refusal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: refused postings by reason, with amount and time range."""
     return reports.refusal_report(_postings(spark, data_dir))
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: closing equals opening plus credits minus debits, versions agree."""
     return ledger.reconcile(_postings(spark, data_dir), read_table(spark, data_dir, "account_snapshots"))
 
 
 def daily_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and payload day: balance before and after, credits, debits, counts."""
     return ledger.daily_statements(_postings(spark, data_dir))
 
 
 def ledger_dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing balances when each transaction id is posted only once."""
     firsts = reports.first_delivery(_valid(spark, data_dir))
     totals = ledger.account_totals(_postings(spark, data_dir, txns=firsts))
     return totals.select("customer_id", "closing_balance", "closing_version", "accepted_count", "refused_count")
 
 
 def balance_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: ledger change against the streaming net balance, and the gap."""
     accounts = read_table(spark, data_dir, "account_snapshots")
     postings = _postings(spark, data_dir)
     touched = postings.filter(F.col("balance_after").isNotNull()).groupBy("customer_id").agg(
@@ -361,6 +417,7 @@ def balance_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refusal_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: probability that the next debit is refused for lack of funds."""
     return models.refusal_propensity(_postings(spark, data_dir))
 
 
@@ -374,10 +431,12 @@ def _marked(spark: SparkSession, data_dir: str, status: str) -> DataFrame:
 
 
 def mark_processed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted postings re-emitted as COMPLETED with a last-modified stamp."""
     return _marked(spark, data_dir, "COMPLETED")
 
 
 def mark_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused postings re-emitted as FAILED with the reason in their metadata."""
     return _marked(spark, data_dir, "FAILED")
 
 
@@ -385,15 +444,18 @@ def mark_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def send_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One SENT or FAILED event per acknowledged record."""
     return audit.send_status_events(_events(spark, data_dir), read_table(spark, data_dir, "send_acks"))
 
 
 def audit_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows for every send event and posting outcome."""
     events = audit.lifecycle_events(send_status_events(spark, data_dir), _postings(spark, data_dir))
     return audit.to_audit_rows(events)
 
 
 def lifecycle_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records counted by their (send status, posting status) combination."""
     records = distinct_records(_events(spark, data_dir).select("source_partition", "seq"))
     sends = send_status_events(spark, data_dir).select("source_partition", "seq", F.col("status").alias("send_status"))
     posts = _postings(spark, data_dir).select("source_partition", "seq", F.col("status").alias("posting_status"))
@@ -406,26 +468,32 @@ def lifecycle_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logs_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows of one customer."""
     return audit.logs_by_customer(read_table(spark, data_dir, "audit_history"), LOOKUP_CUSTOMER)
 
 
 def logs_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows with transaction time in a range, both ends inclusive."""
     return audit.logs_between(read_table(spark, data_dir, "audit_history"), LOOKUP_START, LOOKUP_END)
 
 
 def logs_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit events with one status (not each transaction's latest status)."""
     return audit.logs_by_status(read_table(spark, data_dir, "audit_history"), LOOKUP_STATUS)
 
 
 def audit_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of transaction time and status: events, distinct transactions, amount."""
     return audit.daily_counts(read_table(spark, data_dir, "audit_history"))
 
 
 def stuck_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions sent but never given a posting outcome in the audit log."""
     return audit.stuck_transactions(read_table(spark, data_dir, "audit_history"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random sample of about one percent of audit rows per status."""
     return audit.sample_by_status(read_table(spark, data_dir, "audit_history"))
 
 
@@ -433,14 +501,17 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw JSON records decoded into typed transactions."""
     return wire.decode_records(read_table(spark, data_dir, "txn_wire"))
 
 
 def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw JSON records that do not decode, with the first reason."""
     return wire.quarantine_malformed(read_table(spark, data_dir, "txn_wire"))
 
 
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown top-level JSON properties, how often they appear and where."""
     return wire.unknown_properties(read_table(spark, data_dir, "txn_wire"))
 
 
@@ -448,10 +519,12 @@ def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts grouped into connected components of the transfer graph."""
     return graph.connected_components(graph.transfer_edges(_valid(spark, data_dir, *ACCOUNT_PAIR)))
 
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of accounts over the transfer graph."""
     return graph.pagerank(graph.transfer_edges(_valid(spark, data_dir, *ACCOUNT_PAIR)))
 
 
