@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.validity import RECORD_COLUMNS, counted_records, distinct_records, valid_records
-from ledgerline.operators import activity, audit, graph, ledger, models, profiles, reports, rolling, rules, sketches
+from ledgerline.functions.records import mark_failed, mark_processed
 from ledgerline.functions.risk import flag_large
+from ledgerline.functions.validity import RECORD_COLUMNS, counted_records, distinct_records, is_large, valid_records
+from ledgerline.operators import activity, audit, graph, ledger, models, profiles, reports, rolling, rules, sketches
+from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_position
+from ledgerline.session import checkpoint_dir
 from ledgerline.sources import wire
 from ledgerline.sources.tables import read_table
-from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_position
 
 # Fixed lookups of the audit finders.
 LOOKUP_CUSTOMER = "C000000001"
@@ -422,8 +424,6 @@ def refusal_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _marked(spark: SparkSession, data_dir: str, status: str) -> DataFrame:
-    from ledgerline.functions.records import mark_failed, mark_processed
-
     carry = ledger.POSTING_COLUMNS + ["metadata"]
     postings = _postings(spark, data_dir, carry).filter(F.col("status") == status)
     marked = mark_processed(postings) if status == "COMPLETED" else mark_failed(postings, F.col("failure_reason"))
@@ -540,9 +540,6 @@ def analytics_dataflow(spark: SparkSession, data_dir: str) -> DataFrame:
     form (``ledgerline.streaming.dataflow``) runs the same outputs as
     checkpointed queries over one staged read.
     """
-    from ledgerline.functions.validity import is_large
-    from ledgerline.session import checkpoint_dir
-
     checkpoint_dir(spark)
     events = _events(spark, data_dir)
     valid = valid_records(events, RECORD_COLUMNS + ["high_risk", "needs_approval"]).checkpoint(eager=True)
