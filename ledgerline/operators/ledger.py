@@ -17,7 +17,7 @@ held in memory, and the sort spills like any other.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -263,3 +263,29 @@ def daily_statements(postings: DataFrame) -> DataFrame:
         F.count(F.when(F.col("accepted"), 1)).alias("accepted_count"),
         F.count(F.when(~F.col("accepted"), 1)).alias("refused_count"),
     )
+
+
+def daily_balance_series(statements: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and every payload day of the span: the balance at the end of
+    the day (the statement's closing balance), carried forward over days
+    without postings; days before an account's first posting show its opening
+    balance.  The span is the first to the last statement day of all accounts.
+
+    Each account gets one row per day of the span, and the carry-forward is a
+    window over one account's days, so no window grows with the number of postings.
+    """
+    first_day = statements.agg(F.min("day")).scalar()
+    last_day = statements.agg(F.max("day")).scalar()
+    grid = accounts.select(
+        "customer_id",
+        F.col("balance").alias("_opening"),
+        F.explode(F.sequence(first_day, last_day)).alias("day"),
+    )
+    days = grid.join(statements.select("customer_id", "day", "closing_balance"), ["customer_id", "day"], "left")
+    upto = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "customer_id",
+        "day",
+        F.coalesce(F.last("closing_balance", ignorenulls=True).over(upto), F.col("_opening")).cast(MONEY).alias("balance"),
+        F.col("closing_balance").isNotNull().alias("posted"),
+    )

@@ -388,6 +388,12 @@ def daily_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.daily_statements(_postings(spark, data_dir))
 
 
+def daily_balance_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and payload day of the span: end-of-day balance, carried forward over quiet days."""
+    statements = ledger.daily_statements(_postings(spark, data_dir))
+    return ledger.daily_balance_series(statements, read_table(spark, data_dir, "account_snapshots"))
+
+
 def ledger_dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing balances when each transaction id is posted only once."""
     firsts = reports.first_delivery(_valid(spark, data_dir))
