@@ -100,8 +100,8 @@ def peak_hour_profile(valid: DataFrame) -> DataFrame:
     per_hour = valid.groupBy(F.hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("txn_count"), F.avg(F.col("amount").cast("double")).alias("avg_amount")
     )
-    everything = Window.partitionBy()  # 24 rows at most: one task is right here
-    return per_hour.withColumn("share", F.col("txn_count") / F.sum("txn_count").over(everything))
+    total = per_hour.agg(F.sum("txn_count")).scalar()
+    return per_hour.withColumn("share", F.col("txn_count") / total)
 
 
 def night_activity_share(valid: DataFrame) -> DataFrame:
