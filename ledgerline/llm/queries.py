@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.language_id import learn, predict_language
+from ledgerline.llm.packing import pack
 from ledgerline.llm.simhash import near_duplicates
 from ledgerline.llm.token_counts import token_counts
 
@@ -42,3 +43,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints over 3-word shingles differ in at most 2 bits."""
     return near_duplicates(read(spark, data_dir, "documents"), shingle=3, threshold=2)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    return pack(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), capacity=2048, end_id=0)
