@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.decontamination import benchmark_leaks
 from ledgerline.llm.language_id import learn, predict_language
 from ledgerline.llm.packing import pack
 from ledgerline.llm.simhash import near_duplicates
@@ -48,3 +49,8 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return pack(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), capacity=2048, end_id=0)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited, with the share of the item found."""
+    return benchmark_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), ngram=5, similarity=0.8)
