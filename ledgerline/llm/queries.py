@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.decontamination import benchmark_leaks
 from ledgerline.llm.language_id import learn, predict_language
 from ledgerline.llm.packing import pack
+from ledgerline.llm.secret_scan import find_secrets
 from ledgerline.llm.simhash import near_duplicates
 from ledgerline.llm.token_counts import token_counts
 
@@ -54,3 +55,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited, with the share of the item found."""
     return benchmark_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), ngram=5, similarity=0.8)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, access keys and other secrets in every document."""
+    return find_secrets(read(spark, data_dir, "documents"))
