@@ -126,15 +126,16 @@ def learn(labelled: DataFrame) -> LanguageCode | None:
     return language_code(counts) if counts else None
 
 
-def predict_language(docs: DataFrame, code: LanguageCode | None) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for the whole text of every row.
+def with_language(docs: DataFrame, code: LanguageCode | None, column: str = "language") -> DataFrame:
+    """Adds (or replaces) a struct column: ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``, from the whole ``text``.
 
     A null text, a text without letters, or any text if nothing was learned gives
-    ``und`` with score 0.  Only the text is looked at; repeated rows stay.
+    ``und`` with score 0.  Rows and their other columns stay as they are.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    rows = docs.withColumn(column, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), (~known).alias("ambiguous")))
     if code is None:
-        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
+        return rows
     shared = docs.sparkSession.sparkContext.broadcast(code)  # one weight per n-gram bucket and bit
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,10 +147,18 @@ def predict_language(docs: DataFrame, code: LanguageCode | None) -> DataFrame:
                 total = sum(np.add.reduceat(model.weights[g], starts[:-1], axis=0) for g in grams.T)
                 best, score, close = model.decode(total / (np.diff(starts)[:, None] * len(GRAM_SIZES)))
                 part = batch.slice(first, end - first)
-                known = part["has_letter"].to_numpy(zero_copy_only=False)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(names[np.where(known, best, -1)]), pa.array(np.where(known, score, 0.0)), pa.array(close | ~known)],
-                    ["doc_id", "lang_pred", "score", "ambiguous"],
+                blank = part[column].field("ambiguous").to_numpy(zero_copy_only=False)
+                found = pa.StructArray.from_arrays(
+                    [pa.array(names[np.where(blank, -1, best)]), pa.array(np.where(blank, 0.0, score)), pa.array(close | blank)],
+                    ["lang_pred", "score", "ambiguous"],
                 )
+                at = part.schema.get_field_index(column)
+                yield pa.RecordBatch.from_arrays([found if k == at else c for k, c in enumerate(part.columns)], part.schema.names)
+
+    return rows.mapInArrow(predict, rows.schema)
 
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, ambiguous boolean")
+
+def predict_language(docs: DataFrame, code: LanguageCode | None) -> DataFrame:
+    """``doc_id``, ``lang_pred``, ``score`` and ``ambiguous`` of every row, as ``with_language`` finds them."""
+    rows = with_language(docs.select(F.col("doc_id").cast("long"), "text"), code)
+    return rows.select("doc_id", "language.lang_pred", "language.score", "language.ambiguous")
