@@ -26,11 +26,11 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph by alternating large-star and
     small-star rounds (Kiveris et al., "Connected Components in MapReduce and
-    Beyond", 2014).  Converges in O(log^2 n) rounds; every round is a set of joins
-    and min-aggregates.
+    Beyond", 2014).  Rounds go on until one changes nothing, which takes O(log^2 n)
+    of them; every round is a set of joins and min-aggregates.
 
     ``edges``: columns ``src``, ``dst``.  Returns ``account_id``, ``component_id``
     (least id of the component) and ``component_size``.
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     nodes = _checkpoint(canon.select(F.col("u").alias("node")).union(canon.select(F.col("v").alias("node"))).distinct())
     e = _checkpoint(canon.filter(F.col("u") != F.col("v")))
     n_edges = e.count()
-    for _ in range(max_rounds):
+    while True:
         # Large star: every neighbour above a node re-attaches to the node's least neighbour.
         nbr = e.select(F.col("u").alias("a"), F.col("v").alias("b")).union(e.select(F.col("v").alias("a"), F.col("u").alias("b")))
         m = nbr.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))

@@ -25,9 +25,9 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder iterative jobs cut their lineage in.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``.  When the
-    session names none, a folder under the session's warehouse directory (shared
-    storage on a cluster) is used, one per application.
+    It is the folder the cluster names in ``spark.checkpoint.dir``.  A local
+    session that names none gets one under its warehouse directory.  On a cluster that
+    folder could be one machine's own, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,6 +35,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints/{sc.applicationId}"
     sc.setCheckpointDir(configured)
