@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import benchmark_leaks
 from ledgerline.llm.language_id import learn, predict_language
+from ledgerline.llm.license_scan import find_licenses
 from ledgerline.llm.packing import pack
 from ledgerline.llm.secret_scan import find_secrets
 from ledgerline.llm.simhash import near_duplicates
@@ -60,3 +61,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, access keys and other secrets in every document."""
     return find_secrets(read(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return find_licenses(read(spark, data_dir, "documents"), containment=0.8)
