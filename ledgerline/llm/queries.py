@@ -13,6 +13,7 @@ from ledgerline.llm.license_scan import find_licenses
 from ledgerline.llm.packing import pack
 from ledgerline.llm.secret_scan import find_secrets
 from ledgerline.llm.simhash import near_duplicates
+from ledgerline.llm.substring_dedup import remove_repeats
 from ledgerline.llm.token_counts import token_counts
 
 
@@ -66,3 +67,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return find_licenses(read(spark, data_dir, "documents"), containment=0.8)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words or more that stand earlier in the corpus."""
+    kept = remove_repeats(read(spark, data_dir, "documents"), size=20)
+    return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")

@@ -107,8 +107,3 @@ def runs_inside(first_words: np.ndarray, length: int) -> np.ndarray:
     for cut in first_words[1:-1]:
         inside[max(0, cut - length + 1) : cut] = False
     return inside
-
-
-def text_of_words(first_words: np.ndarray) -> np.ndarray:
-    """The number of its text for each word."""
-    return np.repeat(np.arange(len(first_words) - 1), np.diff(first_words))
