@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import benchmark_leaks
 from ledgerline.llm.language_id import learn, predict_language
+from ledgerline.llm.lattice_lm import score_documents
 from ledgerline.llm.license_scan import find_licenses
 from ledgerline.llm.packing import pack
 from ledgerline.llm.secret_scan import find_secrets
@@ -73,3 +74,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 20 words or more that stand earlier in the corpus."""
     kept = remove_repeats(read(spark, data_dir, "documents"), size=20)
     return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of every document, learned from six of seven folds."""
+    docs = read(spark, data_dir, "documents")
+    scored = score_documents(docs, fold(7) != 2, tokenizer_file("piece_bpe_32k.model"))
+    held_out = F.coalesce(fold(7) == 2, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
