@@ -11,6 +11,7 @@ from ledgerline.llm.decontamination import benchmark_leaks
 from ledgerline.llm.language_id import learn, predict_language
 from ledgerline.llm.lattice_lm import score_documents
 from ledgerline.llm.license_scan import find_licenses
+from ledgerline.llm.nearest_vectors import nearest
 from ledgerline.llm.packing import pack
 from ledgerline.llm.secret_scan import find_secrets
 from ledgerline.llm.simhash import near_duplicates
@@ -82,3 +83,8 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_documents(docs, fold(7) != 2, tokenizer_file("piece_bpe_32k.model"))
     held_out = F.coalesce(fold(7) == 2, F.lit(False)).alias("held_out")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    return nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
