@@ -157,7 +157,7 @@ def remove_repeats(docs: DataFrame, size: int = 20, sketch_bits: int = 26) -> Da
     owned = first_docs.groupBy("owner").agg(F.collect_list("hash").alias("owned"))
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Marks the texts with windows that may be repeated; only those are joined with what they own."""
+        """Marks the texts with windows that may be repeated; the others stay whole without another look."""
         for batch in batches:
             for row, end, data, offsets in byte_slices(batch["text"]):
                 _, _, text, _ = suspects(data, offsets)
@@ -192,8 +192,7 @@ def remove_repeats(docs: DataFrame, size: int = 20, sketch_bits: int = 26) -> Da
             yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary()).cast(pa.string()), pa.array(digest, pa.string())], KEPT)
 
     screened = docs.mapInArrow(screen, "doc_id long, text string, suspect boolean")
-    key = F.when(F.col("suspect"), F.col("doc_id"))
-    joined = screened.join(owned, key == F.col("owner"), "left").select("doc_id", "text", "suspect", "owned")
+    joined = screened.join(owned, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "suspect", "owned")
     kept = joined.mapInArrow(finish, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")
     return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
 

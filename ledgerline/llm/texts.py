@@ -1,7 +1,7 @@
 """Whole texts as flat byte arrays: words, word hashes and window hashes without a Python object per word.
 
 Texts arrive in Arrow batches.  ``byte_slices`` cuts a batch into runs of whole
-texts of about a megabyte, so that the arrays built from a run stay small
+texts of about half a megabyte, so that the arrays built from a run stay small
 however many rows a batch has.  Only a single text longer than that makes a
 larger run.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 # Space and the control characters tab to carriage return separate words.
 WHITE_SPACE = np.zeros(256, dtype=bool)

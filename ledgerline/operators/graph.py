@@ -37,9 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark: SparkSession = edges.sparkSession
     checkpoint_dir(spark)
-    canon = edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
+    canon = _checkpoint(edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct())
     nodes = _checkpoint(canon.select(F.col("u").alias("node")).union(canon.select(F.col("v").alias("node"))).distinct())
-    e = _checkpoint(canon.filter(F.col("u") != F.col("v")))
+    e = canon.filter(F.col("u") != F.col("v"))
     n_edges = e.count()
     while True:
         # Large star: every neighbour above a node re-attaches to the node's least neighbour.
