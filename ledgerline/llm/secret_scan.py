@@ -22,8 +22,8 @@ from ledgerline.llm.spans import match_places
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
-# A run of 20 or more of these characters with a digit and a letter.
-CANDIDATE = r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+# A whole run of 20 or more of these characters with a digit and a letter.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
 
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
