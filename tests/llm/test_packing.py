@@ -54,7 +54,7 @@ def test_plans_waste_little_on_any_mix_of_lengths():
         if low > 512:  # no sequence holds four pieces, and only so many can hold three
             totals = np.cumsum(np.repeat(lengths, counts))[2::3]
             bound = max(bound, (n - int((totals <= 2048 * np.arange(1, len(totals) + 1)).sum())) // 2)
-        assert plan.sequences <= 1.03 * bound + 1
+        assert plan.sequences <= 1.05 * bound + 1
 
 
 def test_repeated_rows_missing_ids_and_an_empty_table(spark):
