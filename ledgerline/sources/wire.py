@@ -4,7 +4,8 @@ A wire record is the envelope plus ``value``: one camelCase JSON transaction.
 Decoding reads every field as text first, so that the checks see what was sent
 (a number and a string holding one are both accepted as amounts) and a bad field
 never turns the whole record into nulls.  Amounts are re-read as a wide decimal
-so that a third decimal place is caught rather than rounded away.
+so that a third decimal place is caught rather than rounded away.  Only strict JSON
+counts: one object with nothing after it, and double quotes.
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ KNOWN_PROPERTIES = (
 
 _TEXT_FIELDS = [
     "transactionId", "customerId", "type", "amount", "timestamp", "status",
-    "highRisk", "needsApproval", "currency", "createdAt",
+    "highRisk", "needsApproval", "currency",
 ]
 _TEXT_SCHEMA = ", ".join(f"`{f}` string" for f in _TEXT_FIELDS) + ", `_corrupt` string"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # Payload time on the wire: 'yyyy-MM-dd HH:mm:ss'.
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+WIDE_AMOUNT = "decimal(38,24)"
 # Amounts must fit DECIMAL(15,2): at most two decimals, below 10^13 in magnitude.
 AMOUNT_LIMIT = "10000000000000"
 
@@ -43,8 +46,7 @@ def _wall_time(text: Column) -> Column:
     return F.when(well_formed, F.try_make_timestamp_ntz(*parts))
 
 
-def _created_at(text: Column) -> Column:
-    arr = F.from_json(text, "array<int>")
+def _created_at(arr: Column) -> Column:
     n = F.size(arr)
     return F.when(
         (n == 5) | (n == 6),
@@ -59,12 +61,16 @@ def parse_wire(raw: DataFrame) -> DataFrame:
     """Envelope plus every field and check of the decoded record, and ``reason``
     (null for a record that decodes)."""
     j = F.from_json(F.col("value"), _TEXT_SCHEMA, _JSON_OPTIONS)
-    wide_amount = F.from_json(F.col("value"), "`amount` decimal(38,18)").getField("amount")
+    # Read as text, a number goes through a double; read as a decimal, it keeps its digits.
+    typed = F.from_json("value", f"`amount` {WIDE_AMOUNT}, `createdAt` array<int>")
     parsed = raw.withColumns({
         "_keys": F.json_object_keys("value"),
+        "_values": F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))),
         "_j": j,
-        "_amount_wide": wide_amount,
+        "_amount_wide": F.when(j["amount"].rlike(AMOUNT_PATTERN), typed["amount"]),
+        "_created": typed["createdAt"],
     })
+    one_object = F.col("_keys").isNotNull() & F.coalesce(F.col("_values") == 1, F.lit(False))
 
     def g(field: str) -> Column:
         return F.col("_j").getField(field)
@@ -73,10 +79,10 @@ def parse_wire(raw: DataFrame) -> DataFrame:
     amount_ok = (
         F.col("_amount_wide").isNotNull()
         & (F.col("_amount_wide") == F.round(F.col("_amount_wide"), 2))
-        & (F.abs(F.col("_amount_wide")) < F.lit(AMOUNT_LIMIT).cast("decimal(38,18)"))
+        & (F.abs(F.col("_amount_wide")) < F.lit(AMOUNT_LIMIT).cast(WIDE_AMOUNT))
     )
     reason = (
-        F.when(F.col("value").isNull() | F.col("_keys").isNull() | g("_corrupt").isNotNull(), F.lit("not_json"))
+        F.when(~one_object | g("_corrupt").isNotNull(), F.lit("not_json"))
         .when(
             g("customerId").isNull() | g("amount").isNull() | g("type").isNull() | g("timestamp").isNull(),
             F.lit("missing_field"),
@@ -96,7 +102,7 @@ def parse_wire(raw: DataFrame) -> DataFrame:
         F.coalesce(F.lower(g("highRisk")) == "true", F.lit(False)).alias("high_risk"),
         F.coalesce(F.lower(g("needsApproval")) == "true", F.lit(False)).alias("needs_approval"),
         g("currency").alias("currency"),
-        _created_at(g("createdAt")).alias("created_at"),
+        _created_at(F.col("_created")).alias("created_at"),
         reason.alias("reason"),
         F.col("_keys").alias("properties"),
     )
