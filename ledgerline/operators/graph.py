@@ -83,7 +83,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-7,
-    max_iterations: int = 400,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph, iterated to its fixed point.
@@ -108,13 +107,13 @@ def pagerank(
     trans = _checkpoint(
         edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
     )
-    teleport = 1.0 / n
+    teleport = 1.0 / max(1, n)
     # Only nodes with in-edges ever move away from the teleport value, so the
     # vector is kept for those nodes alone and the others read as ``teleport``.
     x = _checkpoint(trans.select(F.col("dst").alias("node")).distinct().select("node", F.lit(teleport).alias("x")))
     done = 0
     prev = x
-    while done < max_iterations:
+    while True:
         step = (
             trans.join(x.withColumnRenamed("node", "src"), "src", "left")
             .groupBy(F.col("dst").alias("node"))
@@ -128,7 +127,7 @@ def pagerank(
             change = x.join(prev.withColumnRenamed("x", "old"), "node").agg(
                 F.max(F.abs(F.col("x") - F.col("old")) / F.col("old"))
             ).first()[0]
-            if change is not None and change < tolerance:
+            if change is None or change < tolerance:
                 break
             prev = x
     x = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(teleport)).alias("x"))

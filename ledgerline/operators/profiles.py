@@ -14,7 +14,7 @@ PROFILE_COLUMNS = ["customer_id", "name", "email", "phone", "balance", "created_
 
 def customers_by_ids(customers: DataFrame, ids: DataFrame) -> DataFrame:
     """Profiles whose id appears in ``ids.customer_id`` (semi-join: each profile once)."""
-    return customers.join(ids.select("customer_id").filter(F.col("customer_id").isNotNull()), "customer_id", "left_semi")
+    return customers.join(ids.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct(), "customer_id", "left_semi")
 
 
 def customer_by_id(customers: DataFrame, customer_id: str) -> DataFrame:
@@ -63,7 +63,7 @@ def normalized_email(col: str = "email") -> F.Column:
 def normalized_phone(col: str = "phone") -> F.Column:
     """Digits only, with a leading country code 886 replaced by the trunk prefix 0."""
     digits = F.regexp_replace(F.col(col), r"[^0-9]", "")
-    return F.when(digits.startswith("886"), F.concat(F.lit("0"), F.substring(digits, 4, 1 << 20))).otherwise(digits)
+    return F.regexp_replace(digits, "^886", "0")
 
 
 def shared_contacts(customers: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def send_failure_report(acks: DataFrame) -> DataFrame:
 
 
 def inactive_accounts(accounts: DataFrame, valid: DataFrame) -> DataFrame:
-    active = valid.select("customer_id")
+    active = valid.select("customer_id").distinct()
     return accounts.join(active, "customer_id", "left_anti").select(
         "customer_id", "name", "balance", "version", "last_transaction_time"
     )

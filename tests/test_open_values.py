@@ -126,7 +126,8 @@ def test_segments_cover_every_active_customer(spark):
 
 def test_refusal_propensity_is_a_probability(spark):
     rows = jobs.refusal_propensity(spark, data_dir("sf0.01")).collect()
-    assert rows
+    balances = {r["customer_id"]: r["balance"] for r in jobs.account_snapshot_update(spark, data_dir("sf0.01")).collect()}
+    assert {r["customer_id"]: r["closing_balance"] for r in rows} == balances
     assert all(0.0 <= r["refusal_probability"] <= 1.0 for r in rows)
     with_refusals = [r["refusal_probability"] for r in rows if r["past_refusals"] > r["past_debits"] / 2]
     without = [r["refusal_probability"] for r in rows if r["past_refusals"] == 0]
