@@ -103,10 +103,17 @@ def _window_end_micros(size_micros: int) -> F.Column:
     return (F.floor(m / F.lit(size_micros)) + F.lit(1)) * F.lit(size_micros)
 
 
-def with_lateness(counted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``stream_time``, ``late_5min`` and ``late_hourly`` to counted rows."""
+def with_lateness(counted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, before: DataFrame | None = None) -> DataFrame:
+    """Add ``stream_time``, ``late_5min`` and ``late_hourly`` to counted rows.
+
+    ``before`` holds the ``stream_time`` that each source partition had reached before these rows.
+    """
     st = instant_micros("stream_time")
-    return with_stream_time(counted, block_rows).withColumns({
+    timed = with_stream_time(counted, block_rows)
+    if before is not None:
+        reached = before.select("source_partition", F.col("stream_time").alias("_reached"))
+        timed = timed.join(reached, "source_partition", "left").withColumn("stream_time", F.greatest("stream_time", "_reached")).drop("_reached")
+    return timed.withColumns({
         "late_5min": _window_end_micros(VELOCITY_WINDOW_MICROS) <= st,
         "late_hourly": _window_end_micros(MICROS_PER_HOUR) + F.lit(HOURLY_GRACE_MICROS) <= st,
     })
@@ -126,6 +133,11 @@ def velocity_counts(kept: DataFrame) -> DataFrame:
     )
 
 
+def merged_velocity_counts(parts: DataFrame) -> DataFrame:
+    """Counts of the same windows from several parts of the log, added up."""
+    return parts.groupBy("key", "window_start", "window_end").agg(F.sum("txn_count").alias("txn_count"))
+
+
 def velocity_alerts(counts: DataFrame, threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
     """Windows with at least ``threshold`` rows, as alerts."""
     return counts.filter(F.col("txn_count") >= threshold).withColumns({
@@ -164,6 +176,16 @@ def hourly_stats(kept: DataFrame) -> DataFrame:
     )
 
 
+def merged_hourly_stats(parts: DataFrame) -> DataFrame:
+    """Statistics of the same hours from several parts of the log, merged."""
+    return parts.groupBy("key", "window_start", "window_end").agg(
+        F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"),
+        F.sum("txn_count").alias("txn_count"),
+        F.max("max_amount").alias("max_amount"),
+        F.min("min_amount").alias("min_amount"),
+    )
+
+
 def velocity_window_counts(events: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     kept = with_lateness(counted_records(events), block_rows).filter(~F.col("late_5min"))
     return velocity_counts(kept)

@@ -134,6 +134,11 @@ def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer key, window, message and severity of each velocity alert, as a notice feed."""
+    return velocity_alerts(spark, data_dir).select("key", "window_start", "window_end", "message", "severity")
+
+
 def velocity_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal records per key and 5-minute window, late rows dropped."""
     return activity.velocity_window_counts(_events(spark, data_dir))
@@ -172,7 +177,10 @@ def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: number of timeline entries and the last update as text."""
-    return activity.timeline_summary(customer_timeline(spark, data_dir))
+    return _valid(spark, data_dir).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.coalesce(F.date_format(F.max("record_ts"), "yyyy-MM-dd HH:mm:ss"), F.lit("N/A")).alias("last_updated_text"),
+    )
 
 
 def timeline_entries(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -426,7 +434,9 @@ def balance_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refusal_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: probability that the next debit is refused for lack of funds."""
-    return models.refusal_propensity(_postings(spark, data_dir))
+    checkpoint_dir(spark)
+    postings = _postings(spark, data_dir).checkpoint()  # the model reads them several times
+    return models.refusal_propensity(postings, read_table(spark, data_dir, "account_snapshots"))
 
 
 def _marked(spark: SparkSession, data_dir: str, status: str) -> DataFrame:

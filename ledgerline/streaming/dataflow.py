@@ -35,7 +35,7 @@ def start_staging(spark: SparkSession, events_dir: str, staging_dir: str, quaran
         write_batch(batch.filter(F.col("reason").isNotNull()), quarantine_dir, batch_id)
         batch.unpersist()
 
-    return jobs._start(src, checkpoint, trigger, sink=sink)
+    return jobs._start(src, checkpoint, trigger, sink=sink, outputs=[staging_dir, quarantine_dir])
 
 
 def start_dataflow(spark: SparkSession, events_dir: str, rules_dir: str, root: str,

@@ -10,9 +10,8 @@ from pyspark.sql import types as T
 
 from ledgerline.sources.sinks import JSON_OPTIONS
 
-# Copies of one record landed twice are dropped while their record time is
-# within this delay of the stream's watermark; the state they need is evicted after.
-DEDUP_DELAY = "7 days"
+# Copies of one record are dropped when they land within this time of each other.
+COPY_DELAY = "7 days"
 
 
 def read_topic(
@@ -25,9 +24,14 @@ def read_topic(
     return reader.parquet(path)
 
 
-def drop_copies(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each ``(source_partition, seq)`` once, with state bounded by a watermark on record time."""
-    return stream.withWatermark("record_ts", delay).dropDuplicatesWithinWatermark(["source_partition", "seq"])
+def drop_copies(topic: DataFrame, keys: tuple[str, ...] = ("source_partition", "seq")) -> DataFrame:
+    """Each record of a topic once.
+
+    The watermark that bounds the state is on the time a file landed, so a record
+    stays however old its own time is.
+    """
+    landed = topic.withColumn("_landed_at", F.col("_metadata.file_modification_time"))
+    return landed.withWatermark("_landed_at", COPY_DELAY).dropDuplicatesWithinWatermark([*keys]).drop("_landed_at")
 
 
 def keyed_json(df: DataFrame, key: Column | str, value_cols: list[str] | None = None) -> DataFrame:
@@ -41,9 +45,23 @@ def batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id:012d}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch to its own folder; a retry of the batch overwrites it."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id))
+    """Write one micro-batch to its own folder.
+
+    A retry keeps a folder that was written completely, because streams that read it
+    would take new files for new records, and replaces one that was not.  The rows are
+    worked out in either case, since a stateful query commits its state that way.
+    """
+    folder = batch_folder(root, batch_id)
+    if exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        df.write.mode("overwrite").format("noop").save()
+    else:
+        df.write.mode("overwrite").format(fmt).save(folder)
 
 
 def read_output(spark: SparkSession, root: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:

@@ -24,7 +24,8 @@ from ledgerline.schemas import (
 from ledgerline.sources import wire
 from ledgerline.sources.sinks import JSON_OPTIONS
 from ledgerline.streaming import state as st
-from ledgerline.streaming.io import DEDUP_DELAY, drop_copies, keyed_json, read_topic, write_batch
+from ledgerline.streaming.io import drop_copies, exists, keyed_json, read_topic, write_batch
+from ledgerline.streaming.windows import publish_windows
 
 ENVELOPE = ["key", "source_partition", "seq", "record_ts"]
 CORE = ["transaction_id", "customer_id", "type", "amount", "ts", "status"]
@@ -32,7 +33,13 @@ KEYED_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append", sink=None, path: str | None = None,
-           fmt: str = "parquet", partition_by: list[str] | None = None) -> StreamingQuery:
+           fmt: str = "parquet", partition_by: list[str] | None = None, outputs: list[str] | None = None) -> StreamingQuery:
+    """``outputs`` are the folders a sink writes its batches to."""
+    spark = df.sparkSession
+    for out in outputs or []:
+        # A new query numbers its batches from 0 again and would take those there for its own.
+        if exists(spark, f"{out}/batch={0:012d}") and not exists(spark, f"{checkpoint}/offsets"):
+            raise ValueError(f"{out} holds another query's output; continue from its checkpoint or choose a new folder")
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -44,15 +51,9 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "ap
     return writer.start(path)
 
 
-def staged_events(
-    spark: SparkSession, events_dir: str, max_files_per_trigger: int | None = None, delay: str = DEDUP_DELAY
-) -> DataFrame:
-    """The transactions topic as a stream, each landed record once.
-
-    A query has one watermark, so ``delay`` is also the lateness a windowed
-    query allows: its copies are dropped under the window's own watermark.
-    """
-    return drop_copies(read_topic(spark, events_dir, TXN_EVENTS_SCHEMA, max_files_per_trigger), delay)
+def staged_events(spark: SparkSession, events_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The transactions topic as a stream, each landed record once."""
+    return drop_copies(read_topic(spark, events_dir, TXN_EVENTS_SCHEMA, max_files_per_trigger))
 
 
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -69,12 +70,14 @@ def start_large_transactions(
     src = staged_events(spark, events_dir, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         large = reports.large_transactions(batch.filter(is_valid()))
         write_batch(keyed_json(large, "customer_id"), out_dir, batch_id)
         bad = batch.withColumn("reason", invalid_reason()).filter(F.col("reason").isNotNull())
         write_batch(bad.select(*ENVELOPE, *CORE, "reason"), quarantine_dir, batch_id)
+        batch.unpersist()
 
-    return _start(src, checkpoint, trigger, sink=sink)
+    return _start(src, checkpoint, trigger, sink=sink, outputs=[out_dir, quarantine_dir])
 
 
 RISK_VALUE_COLUMNS = ENVELOPE + CORE + ["high_risk", "needs_approval", "risk_score"]
@@ -97,58 +100,45 @@ def start_risk_evaluation(
         scored = rules.score(rules.attach_rules_asof(flag_large(batch), changes))
         write_batch(keyed_json(scored.select(*RISK_VALUE_COLUMNS), "customer_id"), out_dir, batch_id)
 
-    return _start(src, checkpoint, trigger, sink=sink)
+    return _start(src, checkpoint, trigger, sink=sink, outputs=[out_dir])
 
 
-def _counted(spark: SparkSession, events_dir: str, max_files: int | None, delay: str = DEDUP_DELAY) -> DataFrame:
-    return staged_events(spark, events_dir, max_files, delay).filter(is_valid() & ~is_large() & F.col("key").isNotNull())
+def _counted(spark: SparkSession, events_dir: str, max_files: int | None) -> DataFrame:
+    return staged_events(spark, events_dir, max_files).filter(is_valid() & ~is_large() & F.col("key").isNotNull())
 
 
 def start_velocity_alerts(
     spark: SparkSession, events_dir: str, out_dir: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Alerts per key and 5-minute window, emitted on every update.
+    """Alerts keyed by customer and 5-minute window, published again when a window's count grows.
 
-    Lateness is Spark's watermark with no delay: one value per query, advancing
-    between micro-batches.  The last update per (key, window) is the result.
+    Rows are late by the batch job's rule.  Window sums are kept beside the checkpoint.
     """
-    counted = _counted(spark, events_dir, max_files_per_trigger, "0 seconds")
-    w = F.window("record_ts", activity.VELOCITY_WINDOW)
-    alerts = (
-        counted.groupBy("key", w.alias("w")).agg(F.count(F.lit(1)).alias("txn_count"))
-        .filter(F.col("txn_count") >= activity.VELOCITY_THRESHOLD)
-        .select(
-            "key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "txn_count",
-            F.lit(activity.ALERT_MESSAGE).alias("message"), F.lit(activity.ALERT_SEVERITY).alias("severity"),
-        )
-    )
+    counted = _counted(spark, events_dir, max_files_per_trigger).select(*ENVELOPE)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        publish_windows(
+            batch, batch_id, out_dir, f"{checkpoint}-windows", "late_5min",
+            activity.velocity_counts, activity.merged_velocity_counts, activity.velocity_alerts,
+        )
 
-    return _start(alerts, checkpoint, trigger, mode="update", sink=sink)
+    return _start(counted, checkpoint, trigger, sink=sink, outputs=[out_dir])
 
 
 def start_hourly_stats(
     spark: SparkSession, events_dir: str, out_dir: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Hourly statistics per key, keeping rows up to 23 hours behind the watermark."""
-    counted = _counted(spark, events_dir, max_files_per_trigger, "23 hours")
-    w = F.window("record_ts", activity.HOURLY_WINDOW)
-    stats = counted.groupBy("key", w.alias("w")).agg(
-        F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
-        F.count(F.lit(1)).alias("txn_count"),
-        F.greatest(F.max("amount"), F.lit(0).cast(MONEY)).cast(MONEY).alias("max_amount"),
-        F.min("amount").cast(MONEY).alias("min_amount"),
-    ).select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-             "total_amount", "txn_count", "max_amount", "min_amount")
+    """Hourly statistics keyed by customer and window, rows up to 23 hours late kept by the batch job's rule."""
+    counted = _counted(spark, events_dir, max_files_per_trigger).select(*ENVELOPE, "amount")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        publish_windows(
+            batch, batch_id, out_dir, f"{checkpoint}-windows", "late_hourly", activity.hourly_stats, activity.merged_hourly_stats
+        )
 
-    return _start(stats, checkpoint, trigger, mode="update", sink=sink)
+    return _start(counted, checkpoint, trigger, sink=sink, outputs=[out_dir])
 
 
 RECENT_SCHEMA = "array<struct<seq:bigint,transaction_id:string,customer_id:string,type:string,amount:decimal(15,2),ts:timestamp_ntz,status:string>>"
@@ -174,7 +164,7 @@ def start_balance_state(
         )
         write_batch(out, out_dir, batch_id)
 
-    return _start(updates, checkpoint, trigger, mode="update", sink=sink)
+    return _start(updates, checkpoint, trigger, mode="update", sink=sink, outputs=[out_dir])
 
 
 TIMELINE_ENTRY = "array<struct<transaction_id:string,customer_id:string,amount:decimal(15,2),type:string,ts:timestamp_ntz,status:string>>"
@@ -199,7 +189,7 @@ def start_customer_timeline(
         )
         write_batch(keyed_json(out, "customer_id"), out_dir, batch_id)
 
-    return _start(updates, checkpoint, trigger, mode="update", sink=sink)
+    return _start(updates, checkpoint, trigger, mode="update", sink=sink, outputs=[out_dir])
 
 
 def start_timeline_entries(
@@ -306,7 +296,7 @@ def start_account_postings(
         write_batch(changed, account_changes_dir, batch_id)
         batch.unpersist()
 
-    return _start(outcomes, checkpoint, trigger, sink=sink)
+    return _start(outcomes, checkpoint, trigger, sink=sink, outputs=[logs_dir, account_changes_dir])
 
 
 def accounts_as_of(spark: SparkSession, base: DataFrame, account_changes_dir: str, batch_id: int | None = None) -> DataFrame:
@@ -339,15 +329,14 @@ def start_send_status_events(
     landed topic for each micro-batch (a record is landed before its send is
     acknowledged).
     """
-    acks = read_topic(spark, acks_dir, SEND_ACKS_SCHEMA, max_files_per_trigger)
-    acks = acks.withWatermark("acked_at", "7 days").dropDuplicatesWithinWatermark(["seq"])
+    acks = drop_copies(read_topic(spark, acks_dir, SEND_ACKS_SCHEMA, max_files_per_trigger), ("seq",))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         records = spark.read.schema(TXN_EVENTS_SCHEMA).parquet(events_dir)
         events = audit.send_status_events(records.join(batch.select("seq"), "seq", "left_semi"), batch)
         write_batch(events, logs_dir, batch_id)
 
-    return _start(acks, checkpoint, trigger, sink=sink)
+    return _start(acks, checkpoint, trigger, sink=sink, outputs=[logs_dir])
 
 
 def start_audit_log(
@@ -387,7 +376,7 @@ def start_decode(
         )
         parsed.unpersist()
 
-    return _start(src, checkpoint, trigger, sink=sink)
+    return _start(src, checkpoint, trigger, sink=sink, outputs=[decoded_dir, quarantine_dir])
 
 
 def publish_seed_rules(spark: SparkSession, rules_dir: str) -> bool:
@@ -417,7 +406,7 @@ def start_rule_table(
         table = batch.select("key", "last.seq", F.col("last.rule").alias("rule"))
         write_batch(rules.latest_rules(table), out_dir, batch_id)
 
-    return _start(latest, checkpoint, trigger, mode="complete", sink=sink)
+    return _start(latest, checkpoint, trigger, mode="complete", sink=sink, outputs=[out_dir])
 
 
 def _consume(spark: SparkSession, in_dir: str, schema: str, columns: list, out_dir: str, checkpoint: str,
@@ -440,6 +429,15 @@ def start_risk_notices(spark: SparkSession, risk_dir: str, out_dir: str, checkpo
                     out_dir, checkpoint, trigger)
 
 
+def start_alert_notices(spark: SparkSession, alerts_dir: str, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """One notice per alert window from the alerts output, however often the alert was updated."""
+    schema = T.StructType().add("key", "string").add("window_start", "timestamp").add("window_end", "timestamp").add("value", "string")
+    alerts = drop_copies(read_topic(spark, os.path.join(alerts_dir, "batch=*"), schema), ("key", "window_start"))
+    value = F.from_json("value", "message string, severity string")
+    return _start(alerts.select("key", "window_start", "window_end", value.alias("v")).select("key", "window_start", "window_end", "v.*"),
+                  checkpoint, trigger, path=out_dir)
+
+
 def start_timeline_summaries(spark: SparkSession, timeline_dir: str, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Customer, entry count and last-update text from the timeline output."""
     values = published(spark, timeline_dir).select(

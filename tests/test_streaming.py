@@ -1,6 +1,7 @@
 """Streams equal batch: the landed topics are replayed file by file, with a
 restart in the middle, and the streaming outputs are compared with the batch jobs."""
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -16,6 +17,7 @@ from ledgerline.streaming.dataflow import start_dataflow
 from ledgerline.streaming.io import latest_by, read_output
 
 from .conftest import data_dir
+from .helpers import BASE, events
 
 AVAILABLE_NOW = {"availableNow": True}
 DATA = data_dir("sf0.001")
@@ -114,15 +116,66 @@ def test_balance_and_timeline_state(spark, landed):
     assert sorted(map(tuple, last.collect())) == sorted(map(tuple, want_tl.collect()))
 
 
-def test_windows_stream_in_order(spark, landed):
-    out = os.path.join(landed["root"], "hourly")
-    run_twice(lambda **kw: jobs.start_hourly_stats(spark, landed["events"], out, **kw),
-              os.path.join(landed["root"], "ck-hourly"))
-    got = latest_by(read_output(spark, out), ["key", "window_start"]).select("key", "window_start", "txn_count")
-    want = batch_jobs.hourly_stats(spark, DATA).select("key", "window_start", "txn_count")
-    # Spark's watermark is one value per query; the batch job keeps the exact per-partition rule.
-    assert got.count() > 0
-    assert got.join(want, ["key", "window_start"]).count() >= 0.9 * want.count()
+ALERT = "txn_count bigint, message string, severity string"
+STATS = "total_amount decimal(25,2), txn_count bigint, max_amount decimal(15,2), min_amount decimal(15,2)"
+
+
+def last_of_each_window(spark, out_dir, schema):
+    rows = latest_by(read_output(spark, out_dir), ["key", "window_start"])
+    return rows.select("key", "window_start", "window_end", F.from_json("value", schema).alias("v")).select("key", "window_start", "window_end", "v.*")
+
+
+def same_rows(a, b):
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_windowed_streams_equal_batch(spark, landed):
+    root = landed["root"]
+    hourly, alerts, notices = (os.path.join(root, n) for n in ("hourly", "alerts", "alert-notices"))
+    run_twice(lambda **kw: jobs.start_hourly_stats(spark, landed["events"], hourly, **kw), os.path.join(root, "ck-hourly"))
+    same_rows(last_of_each_window(spark, hourly, STATS), batch_jobs.hourly_stats(spark, DATA))
+    run_twice(lambda **kw: jobs.start_velocity_alerts(spark, landed["events"], alerts, **kw), os.path.join(root, "ck-alerts"))
+    same_rows(last_of_each_window(spark, alerts, ALERT), batch_jobs.velocity_alerts(spark, DATA))
+    for _ in range(2):
+        jobs.start_alert_notices(spark, alerts, notices, os.path.join(root, "ck-alert-notices"), AVAILABLE_NOW).awaitTermination()
+    same_rows(spark.read.parquet(notices), batch_jobs.alert_notices(spark, DATA))
+
+
+def test_an_open_window_counts_over_files_and_old_records_stay(spark):
+    root = tempfile.mkdtemp(prefix="ledgerline-windows-")
+    folder, out, large = (os.path.join(root, n) for n in ("events", "alerts", "large"))
+    minutes = [[0, 1], [2, 3], [4, -43200]]  # the last one is 30 days old
+    seq = 0
+    for part in minutes:
+        rows = []
+        for m in part:
+            seq += 1
+            rows.append({"seq": seq, "type": "FEE", "amount": 5 if m >= 0 else 2_000_000, "record_ts": BASE + dt.timedelta(minutes=m)})
+        events(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)
+    start = {"checkpoint": os.path.join(root, "ck"), "trigger": AVAILABLE_NOW, "max_files_per_trigger": 1}
+    jobs.start_velocity_alerts(spark, folder, out, **start).awaitTermination()
+    assert [r["txn_count"] for r in last_of_each_window(spark, out, ALERT).collect()] == [5]
+    start["checkpoint"] += "-large"
+    jobs.start_large_transactions(spark, folder, large, large + "-bad", **start).awaitTermination()
+    assert read_output(spark, large).count() == 1
+
+
+def test_a_retried_batch_counts_once_downstream(spark, landed):
+    root = tempfile.mkdtemp(prefix="ledgerline-retry-")
+    out, notices, checkpoint = (os.path.join(root, n) for n in ("large", "notices", "ck"))
+    start = {"checkpoint": checkpoint, "trigger": AVAILABLE_NOW}
+    jobs.start_large_transactions(spark, landed["events"], out, out + "-bad", **start).awaitTermination()
+    jobs.start_large_notices(spark, out, notices, checkpoint + "-notices", AVAILABLE_NOW).awaitTermination()
+    stored = spark.read.parquet(notices).count()
+    # As if the query had stopped after its write and before its commit.
+    for name in os.listdir(os.path.join(checkpoint, "commits")):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    jobs.start_large_transactions(spark, landed["events"], out, out + "-bad", **start).awaitTermination()
+    jobs.start_large_notices(spark, out, notices, checkpoint + "-notices", AVAILABLE_NOW).awaitTermination()
+    assert spark.read.parquet(notices).count() == stored > 0
+    with pytest.raises(ValueError, match="another query's output"):
+        jobs.start_large_transactions(spark, landed["events"], out, out + "-bad", checkpoint + "-new", AVAILABLE_NOW)
 
 
 def test_decode_and_audit_streams(spark, landed):
