@@ -18,6 +18,9 @@ Nothing in the plan grows with the number of documents but its counts.
 
 from __future__ import annotations
 
+import json
+import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -30,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerline.llm.token_counts import byte_names
 from ledgerline.session import checkpoint_dir
 
 # A worker forgets its known words beyond this many, which bounds its memory.
@@ -38,23 +42,64 @@ KNOWN_WORDS = 500_000
 RANK_BLOCK = 1_000_000
 
 
+# The pre-token pattern that ``WordIds`` reproduces for plain words.
+PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Words of Latin letters, digits and signs, but for those that open a contraction or a special token.
+PLAIN_WORD = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+")
+PLAIN_PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordIds(dict):
+    """Token ids of words without white space, as packed 32-bit numbers, each found when first asked for.
+
+    A plain word is lower-cased and split here, so that its parts go straight to
+    the tokenizer's merge model.  Any other word takes the whole tokenizer.
+    """
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        spec = json.loads(self.tokenizer.to_str())
+        steps = [s["type"] for s in (spec["normalizer"] or {}).get("normalizers", [])]
+        splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        if steps != ["NFC", "Replace", "Lowercase"] or splits[0].get("pattern") != {"Regex": PRE_TOKENS}:
+            raise ValueError(f"{path} does not split lower-case words into letters, digits and signs")
+        self.merge = self.tokenizer.model.tokenize
+        self.names = byte_names()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if PLAIN_WORD.fullmatch(text):
+            parts = PLAIN_PARTS.findall(text.lower())
+            if len(parts) > 1:
+                packed = b"".join([self[p.encode()] for p in parts])
+            else:
+                part = parts[0]
+                if not part.isascii():
+                    part = part.encode().decode("latin-1").translate(self.names)
+                packed = pack_ids([t.id for t in self.merge(part)])
+        else:
+            packed = pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = packed
+        return packed
+
+
 class WordEncoder:
     """Token ids of texts, as packed 32-bit numbers, from a tokenizer that never joins words over white space."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.known = WordIds(path)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [text.split() for text in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = list(set().union(*words) - self.known.keys())
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, found, strict=True))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+            self.known.clear()
+        # Lower case leaves fewer different words, but would turn "<|X|>" into a special token.
+        texts = [text if b"<" in text else text.lower() for text in texts]
+        return [b"".join(map(self.known.__getitem__, text.split())) for text in texts]
 
 
 @lru_cache(maxsize=1)

@@ -30,7 +30,7 @@ KNOWN_PRE_TOKENS = 400_000
 NO_PAIR = np.int64(1 << 40)
 
 
-def _byte_names() -> dict[int, str]:
+def byte_names() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary file."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
@@ -48,7 +48,7 @@ class MergeCounter:
         if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not plain:
             raise ValueError(f"{path} is not a plain byte-level pair encoding")
         ids = model["vocab"]
-        self.byte_ids = np.array([ids[name] for _, name in sorted(_byte_names().items())], dtype=np.int64)
+        self.byte_ids = np.array([ids[name] for _, name in sorted(byte_names().items())], dtype=np.int64)
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         keys = np.array([(ids[a] << 32) | ids[b] for a, b in pairs], dtype=np.int64)
         order = np.argsort(keys)

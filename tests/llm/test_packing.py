@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from ledgerline.llm.packing import Plan, pack
+from ledgerline.llm.packing import Plan, WordEncoder, pack
 
 from .texts import ODD_TEXTS, documents, sentence
 
@@ -61,3 +61,13 @@ def test_repeated_rows_missing_ids_and_an_empty_table(spark):
     rows = pack(documents(spark, ["same"] * 3, [5, 5, None]), PATH).collect()
     assert sorted(r["offset"] for r in rows) == [0, 2, 4]
     assert pack(documents(spark, []), PATH).count() == 0
+
+
+def test_words_get_the_ids_of_the_whole_tokenizer():
+    rng = random.Random(8)
+    signs = [*"abAB09 '<|>sÀÉßÿ÷×µº.,!-_\x00\x7f\x85\xa0\u0301İΣσ東½\t\n", "'ll", "'RE", "<|endoftext|>", "<|ENDOFTEXT|>", "e\u0301"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(25))) for _ in range(5000)]
+    tokenizer = Tokenizer.from_file(PATH)
+    found = WordEncoder(PATH).encode([t.encode() for t in texts])
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
