@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Rows a block aims for; a block is the unit one window task sorts.
 DEFAULT_BLOCK_ROWS = 1 << 20
+# The column that numbers the records of each source partition.
+OFFSET = "seq"
 
 
 def _range_widths(df: DataFrame, keys: list[str], order_col: str, block_rows: int) -> DataFrame:
@@ -45,7 +47,10 @@ def with_blocks(
     """Add ``block``: consecutive ranges of the order column holding about
     ``block_rows`` rows each (per group when ``group_cols`` is given).
 
-    Two levels: the range is first cut into equal widths sized from the row
+    Offsets are unique within a source partition, so ranges of ``block_rows``
+    offsets hold no more rows than that of each partition, and need no statistics.
+
+    Other columns take two levels: the range is first cut into equal widths sized from the row
     count, then every coarse range is cut again by its own row count, so a
     burst of rows inside one coarse range is split too.  ``block`` is a struct
     (coarse, fine) that orders like the order column.  The widths come from
@@ -53,6 +58,8 @@ def with_blocks(
     broadcasts the small result at run time, else sort-merge joins it), or as
     scalar subqueries without groups.
     """
+    if order_col == OFFSET:
+        return df.withColumn("block", F.floor(F.col(OFFSET) / F.lit(block_rows)))
     group_cols = group_cols or []
     coarse_widths = _range_widths(df, group_cols, order_col, block_rows)
     if group_cols:
@@ -106,8 +113,7 @@ def running_position(
 ) -> DataFrame:
     """``out_col`` = 1-based rank of each row within its partition by the order columns.
 
-    Blocks are ranges of the first order column within each partition, sized
-    by that partition's row count, so a hot partition gets many blocks.
+    Blocks are ranges of the first order column, so a hot partition gets many.
     """
     blocked = with_blocks(df, order_cols[0], partition_cols, block_rows)
     per_block = blocked.groupBy(*partition_cols, "block").agg(F.count(F.lit(1)).alias("_bn"))
@@ -132,8 +138,8 @@ def running_sums_along(
 ) -> DataFrame:
     """For each ``name: value``, ``name`` = sum of ``value`` over rows of the same
     partition up to and including the row's own order key.  All sums share one
-    blocking pass (blocks are ranges of the first order column within each
-    partition, so a hot partition gets many blocks)."""
+    blocking pass (blocks are ranges of the first order column, so a hot
+    partition gets many)."""
     tmp = {name: f"_v_{i}" for i, name in enumerate(values)}
     blocked = with_blocks(df.withColumns({tmp[n]: v for n, v in values.items()}), order_cols[0], partition_cols, block_rows)
     per_block = blocked.groupBy(*partition_cols, "block").agg(*[F.sum(t).alias(f"{t}_b") for t in tmp.values()])

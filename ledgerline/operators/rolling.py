@@ -1,10 +1,9 @@
 """Per-customer running statistics that stay parallel for hot customers.
 
 ``rolling_totals``: for each record, the count and sum of the same customer's
-records in the trailing window ``(t - span, t]`` of record time.  It is the
-difference of two cumulative totals, ``N(<= t) - N(<= t - span)``, and the
-cumulative totals are blocked running sums (``operators.ordered``), so a hot
-customer is spread over many time blocks instead of one task.
+records in the trailing window ``(t - span, t]`` of record time, as a blocked
+running sum (``operators.ordered``), so a hot customer is spread over many time
+blocks instead of one task.
 
 ``prior_moments``: count, mean and sample standard deviation of each record's
 earlier amounts (same customer, earlier in arrival order), by the same blocking
@@ -29,38 +28,20 @@ def rolling_totals(
     """Per valid record: ``count_24h`` and ``amount_24h`` over ``(t - span, t]``,
     records at the same time included whatever their offset.
 
-    Records are first summed per (customer, time), so ties and repeated times
-    collapse map-side.  The cumulative totals are then needed only at each
-    distinct (customer, t) and (customer, t - span): they are running sums over
-    the summed rows and the query points ordered by time (records before
-    queries at equal times), computed in adaptive time blocks, and joined back
-    to the records.
+    A record adds its amount at its time and takes it away ``span`` later, so
+    the totals at any time are one running sum of these steps.  Steps are first
+    summed per (customer, time), which collapses ties map-side; the running sum
+    is computed in adaptive time blocks and joined back to the records once.
     """
     rec = valid.select("customer_id", "source_partition", "seq", "record_ts", "amount", instant_micros("record_ts").alias("t"))
-    summed = rec.groupBy("customer_id", "t").agg(F.count(F.lit(1)).alias("w"), F.sum("amount").alias("amt"))
-    times = summed.select("customer_id", "t")
-    queries = times.unionByName(times.select("customer_id", (F.col("t") - F.lit(span_micros)).alias("t"))).distinct()
-    points = summed.select("customer_id", "t", F.lit(0).alias("kind"), "w", F.col("amt").cast(MONEY_SUM).alias("amt")).unionByName(
-        queries.select("customer_id", "t", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("w"),
-                       F.lit(0).cast(MONEY_SUM).alias("amt"))
-    )
-    order = ["t", "kind"]
-    cumulative = running_sums_along(
-        points, ["customer_id"], order, {"cum_n": F.col("w"), "cum_s": F.col("amt")}, block_rows
-    )
-    cumulative = cumulative.filter(F.col("kind") == 1).select("customer_id", "t", "cum_n", "cum_s")
-    now = cumulative.select("customer_id", "t", F.col("cum_n").alias("_n1"), F.col("cum_s").alias("_s1"))
-    before = cumulative.select(
-        "customer_id", (F.col("t") + F.lit(span_micros)).alias("t"), F.col("cum_n").alias("_n0"), F.col("cum_s").alias("_s0")
-    )
-    return (
-        rec.join(now, ["customer_id", "t"])
-        .join(before, ["customer_id", "t"])
-        .select(
-            "source_partition", "seq", "customer_id", "record_ts",
-            (F.col("_n1") - F.col("_n0")).cast("long").alias("count_24h"),
-            (F.col("_s1") - F.col("_s0")).cast(MONEY_SUM).alias("amount_24h"),
-        )
+    entering = rec.groupBy("customer_id", "t").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast(MONEY_SUM).alias("amt"))
+    leaving = entering.select("customer_id", (F.col("t") + F.lit(span_micros)).alias("t"), (-F.col("n")).alias("n"), (-F.col("amt")).alias("amt"))
+    steps = entering.unionByName(leaving).groupBy("customer_id", "t").agg(F.sum("n").alias("n"), F.sum("amt").cast(MONEY_SUM).alias("amt"))
+    totals = running_sums_along(steps, ["customer_id"], ["t"], {"total_n": F.col("n"), "total_amt": F.col("amt")}, block_rows)
+    return rec.join(totals.select("customer_id", "t", "total_n", "total_amt"), ["customer_id", "t"]).select(
+        "source_partition", "seq", "customer_id", "record_ts",
+        F.col("total_n").cast("long").alias("count_24h"),
+        F.col("total_amt").cast(MONEY_SUM).alias("amount_24h"),
     )
 
 

@@ -17,7 +17,7 @@ def _norm(v):
             return None
         return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
-        return _norm(float(v))
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
-        return float(v)
+        return decimal.Decimal(v)
     try:
         if pd.isna(v):
             return None
@@ -54,10 +54,13 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    """Sorts by the exact values first: doubles may differ in their last digits."""
+    exact = tuple((x is None, str(type(x)), x if x is not None else 0) for x in row if not isinstance(x, float))
+    return exact, tuple(x for x in row if isinstance(x, float))
 
 
 def assert_same_rows(spark_rows, duck_rows, rel=1e-6):
+    """Integers and money must agree exactly, doubles within ``rel``."""
     assert len(spark_rows) == len(duck_rows), f"row counts differ: spark {len(spark_rows)} vs sql {len(duck_rows)}"
     a = sorted(spark_rows, key=_key)
     b = sorted(duck_rows, key=_key)
