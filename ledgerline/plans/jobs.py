@@ -7,14 +7,17 @@ result without collecting it.  The streaming forms of the same jobs are in
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.records import mark_failed, mark_processed
 from ledgerline.functions.risk import flag_large
-from ledgerline.functions.validity import RECORD_COLUMNS, counted_records, distinct_records, is_large, valid_records
+from ledgerline.functions.validity import RECORD_COLUMNS, RECORD_ID, counted_records, distinct_records, is_valid, valid_records
 from ledgerline.operators import activity, audit, graph, ledger, models, profiles, reports, rolling, rules, sketches
 from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_position
+from ledgerline.plans.dataflow import run_dataflow
 from ledgerline.session import checkpoint_dir
 from ledgerline.sources import wire
 from ledgerline.sources.tables import read_table
@@ -36,6 +39,11 @@ def _valid(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return valid_records(_events(spark, data_dir), RECORD_COLUMNS + list(extra))
 
 
+def _fields(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Only ``columns`` of the valid records, for reports that need few: the rest is not shuffled."""
+    return valid_records(_events(spark, data_dir), list(dict.fromkeys([*RECORD_ID, *columns])))
+
+
 # ---------------------------------------------------------------- risk
 
 
@@ -64,9 +72,11 @@ def risk_score_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type: records whose score under today's rules differs from the score they got on arrival."""
-    asof = risk_evaluation(spark, data_dir).select("source_partition", "seq", "type", F.col("risk_score").alias("asof"))
-    current = risk_scores_current_rules(spark, data_dir).select("source_partition", "seq", F.col("risk_score").alias("cur"))
-    both = asof.join(current, ["source_partition", "seq"])
+    changes = read_table(spark, data_dir, "rule_changes")
+    valid = _fields(spark, data_dir, "type", "amount", "ts", "record_ts", "high_risk", "needs_approval")
+    asof = rules.score(rules.attach_rules_asof(flag_large(valid), changes)).withColumnRenamed("risk_score", "asof")
+    current = rules.attach_current_rules(asof.drop("has_rule", *rules.RULE_FIELDS), changes)
+    both = rules.score(current).withColumnRenamed("risk_score", "cur")
     return both.groupBy("type").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.count(F.when(F.col("asof") != F.col("cur"), 1)).alias("changed_count"),
@@ -92,7 +102,7 @@ def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type, valid records that arrived while no rule of their type was in force."""
-    return rules.coverage_gaps(_valid(spark, data_dir), read_table(spark, data_dir, "rule_changes"))
+    return rules.coverage_gaps(_fields(spark, data_dir, "type", "record_ts"), read_table(spark, data_dir, "rule_changes"))
 
 
 def risk_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +187,7 @@ def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: number of timeline entries and the last update as text."""
-    return _valid(spark, data_dir).groupBy("customer_id").agg(
+    return _fields(spark, data_dir, "customer_id", "record_ts").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.coalesce(F.date_format(F.max("record_ts"), "yyyy-MM-dd HH:mm:ss"), F.lit("N/A")).alias("last_updated_text"),
     )
@@ -209,14 +219,14 @@ def alert_after_large(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid record: its customer's count and total over the preceding 24 hours of record time."""
-    return rolling.rolling_totals(_valid(spark, data_dir)).select(
+    return rolling.rolling_totals(_fields(spark, data_dir, "customer_id", "record_ts", "amount")).select(
         "source_partition", "seq", "customer_id", "record_ts", "count_24h", "amount_24h"
     )
 
 
 def amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records more than three standard deviations above the mean of the customer's earlier amounts."""
-    return rolling.amount_anomalies(_valid(spark, data_dir))
+    return rolling.amount_anomalies(_fields(spark, data_dir, "customer_id", "amount"))
 
 
 # ---------------------------------------------------------------- reports
@@ -224,42 +234,42 @@ def amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_spenders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payload day: the ten customers with the most payments, transfers and withdrawals."""
-    return reports.top_spenders_daily(_valid(spark, data_dir))
+    return reports.top_spenders_daily(_fields(spark, data_dir, "customer_id", "type", "amount", "ts"))
 
 
 def category_spend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly count and amount per spending category (trimmed, upper-cased)."""
-    return reports.category_spend_monthly(_valid(spark, data_dir, "category"))
+    return reports.category_spend_monthly(_fields(spark, data_dir, "category", "amount", "ts"))
 
 
 def currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume per currency and type, amounts summed as given."""
-    return reports.currency_totals(_valid(spark, data_dir, "currency"))
+    return reports.currency_totals(_fields(spark, data_dir, "currency", "type", "amount"))
 
 
 def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and time range of transactions per (source account, destination account)."""
-    return reports.transfer_flows(_valid(spark, data_dir, *ACCOUNT_PAIR))
+    return reports.transfer_flows(_fields(spark, data_dir, *ACCOUNT_PAIR, "amount", "ts"))
 
 
 def hourly_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """System-wide volume per hour of record time and type."""
-    return reports.hourly_volume_by_type(_valid(spark, data_dir))
+    return reports.hourly_volume_by_type(_fields(spark, data_dir, "record_ts", "type", "amount"))
 
 
 def peak_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean amount and share of all records per payload hour of day."""
-    return reports.peak_hour_profile(_valid(spark, data_dir))
+    return reports.peak_hour_profile(_fields(spark, data_dir, "ts", "amount"))
 
 
 def night_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: share of records made at night by payload time."""
-    return reports.night_activity_share(_valid(spark, data_dir))
+    return reports.night_activity_share(_fields(spark, data_dir, "customer_id", "ts"))
 
 
 def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: drift of payload time from record time plus the producers' 8-hour offset."""
-    return reports.clock_skew_report(_valid(spark, data_dir))
+    return reports.clock_skew_report(_fields(spark, data_dir, "record_ts", "ts"))
 
 
 def send_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,13 +290,13 @@ def unacknowledged_sends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactive_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with no valid transaction in the whole log."""
-    return reports.inactive_accounts(read_table(spark, data_dir, "account_snapshots"), _valid(spark, data_dir))
+    return reports.inactive_accounts(read_table(spark, data_dir, "account_snapshots"), _events(spark, data_dir).filter(is_valid()))
 
 
 def missing_account_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who send transactions but have no account, with volume and profile flag."""
     return reports.missing_account_transactions(
-        _valid(spark, data_dir), read_table(spark, data_dir, "account_snapshots"),
+        _fields(spark, data_dir, "customer_id", "amount", "ts"), read_table(spark, data_dir, "account_snapshots"),
         read_table(spark, data_dir, "customer_profiles"),
     )
 
@@ -305,17 +315,17 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per payload day (HyperLogLog++)."""
-    return sketches.approx_daily_active(_valid(spark, data_dir))
+    return sketches.approx_daily_active(_events(spark, data_dir).filter(is_valid()))
 
 
 def amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count and approximate median, 90th and 99th percentile of amounts per type."""
-    return sketches.amount_quantiles(_valid(spark, data_dir))
+    return sketches.amount_quantiles(_fields(spark, data_dir, "type", "amount"))
 
 
 def frequent_customers_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to twenty busiest record keys with their counts."""
-    return sketches.frequent_keys(_valid(spark, data_dir))
+    return sketches.frequent_keys(_fields(spark, data_dir, "key"))
 
 
 # ---------------------------------------------------------------- customers
@@ -342,13 +352,13 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per profile: contact, opening balance, transaction volume and alert windows."""
     return profiles.customer_overview(
         read_table(spark, data_dir, "customer_profiles"), read_table(spark, data_dir, "account_snapshots"),
-        _valid(spark, data_dir), velocity_alerts(spark, data_dir),
+        _fields(spark, data_dir, "customer_id", "amount", "ts"), velocity_alerts(spark, data_dir),
     )
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers clustered by transaction behaviour into k-means segments."""
-    return models.customer_segments(_valid(spark, data_dir), read_table(spark, data_dir, "customer_profiles"))
+    return models.customer_segments(_fields(spark, data_dir, "customer_id", "type", "amount", "ts"), read_table(spark, data_dir, "customer_profiles"))
 
 
 # ---------------------------------------------------------------- ledger
@@ -536,43 +546,22 @@ def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into connected components of the transfer graph."""
-    return graph.connected_components(graph.transfer_edges(_valid(spark, data_dir, *ACCOUNT_PAIR)))
+    return graph.connected_components(graph.transfer_edges(_events(spark, data_dir).filter(is_valid())))
 
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of accounts over the transfer graph."""
-    return graph.pagerank(graph.transfer_edges(_valid(spark, data_dir, *ACCOUNT_PAIR)))
+    return graph.pagerank(graph.transfer_edges(_fields(spark, data_dir, *ACCOUNT_PAIR)))
 
 
 # ---------------------------------------------------------------- the whole dataflow
 
 
-def analytics_dataflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All analytics outputs from one read of the transactions topic, summarised
-    as one row per output with its row count.
+def analytics_dataflow(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Writes every analytics output from one read of the transactions topic; returns each one's number of rows.
 
-    The valid records are staged once (checkpointed to the shared checkpoint
-    folder) and every output is derived from the staged table.  The streaming
-    form (``ledgerline.streaming.dataflow``) runs the same outputs as
-    checkpointed queries over one staged read.
+    Give a stopped run's ``root`` again to continue it.  Without one, the outputs go to
+    a new folder in the shared checkpoint folder.
     """
-    checkpoint_dir(spark)
-    events = _events(spark, data_dir)
-    valid = valid_records(events, RECORD_COLUMNS + ["high_risk", "needs_approval"]).checkpoint(eager=True)
-    changes = read_table(spark, data_dir, "rule_changes")
-    counted = valid.filter(~is_large() & F.col("key").isNotNull()).select(*RECORD_COLUMNS)
-    late = activity.with_lateness(counted)
-    outputs = {
-        "large-transactions": reports.large_transactions(valid),
-        "risk-evaluated-transactions": rules.score(rules.attach_rules_asof(flag_large(valid), changes)),
-        "suspicious-transactions": activity.velocity_alerts(activity.velocity_counts(late.filter(~F.col("late_5min")))),
-        "transaction-stats": activity.hourly_stats(late.filter(~F.col("late_hourly"))),
-        "transaction-timeline": activity.customer_timeline(valid),
-        "customer-balances": activity.net_balance(counted),
-        "transactions-processed": valid,
-    }
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows") for name, df in outputs.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    root = root or f"{checkpoint_dir(spark)}/dataflow-{uuid4().hex}"
+    return run_dataflow(_events(spark, data_dir), read_table(spark, data_dir, "rule_changes"), root)

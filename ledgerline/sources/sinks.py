@@ -27,7 +27,8 @@ def publish_records(df: DataFrame, path: str, key: Column | str = "customer_id")
     ).parquet(path)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Version numbers under ``root``; a write that failed leaves one that is not complete."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -37,19 +38,25 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        written = not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if status.isDirectory() and name.startswith("version=") and written:
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
 def write_version(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version of the table at ``root``; returns its number."""
-    versions = _versions(df.sparkSession, root)
+    versions = _versions(df.sparkSession, root, complete=False)
     n = (versions[-1] + 1) if versions else 1
     df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/version={n}")
     return n
 
 
+def has_version(spark: SparkSession, root: str) -> bool:
+    """Whether a version of the table at ``root`` was written completely."""
+    return bool(_versions(spark, root))
+
+
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """One version of a versioned table (the latest when ``version`` is None)."""
     versions = _versions(spark, root)

@@ -1,13 +1,16 @@
 """Jobs with a column whose value is left open: the fixed part is checked exactly."""
 
 import io
+import os
 import re
 from contextlib import redirect_stdout
 from collections import Counter
 
 import pytest
+
 from ledgerline.plans import jobs
 from ledgerline.plans.reference_sql import reference_queries
+from ledgerline.sources import sinks
 
 from .compare import rows_of_duck, rows_of_spark
 from .conftest import data_dir, duck_for
@@ -135,15 +138,31 @@ def test_refusal_propensity_is_a_probability(spark):
         assert sum(with_refusals) / len(with_refusals) > sum(without) / len(without)
 
 
-def test_dataflow_counts_match_the_jobs(spark):
+def test_dataflow_writes_every_output_and_continues(spark, tmp_path):
+    scratch = str(tmp_path)
     folder = data_dir("sf0.001")
-    got = {r["output"]: r["rows"] for r in jobs.analytics_dataflow(spark, folder).collect()}
-    assert got["large-transactions"] == jobs.large_transactions(spark, folder).count()
-    assert got["suspicious-transactions"] == jobs.velocity_alerts(spark, folder).count()
-    assert got["transaction-stats"] == jobs.hourly_stats(spark, folder).count()
-    assert got["transaction-timeline"] == jobs.customer_timeline(spark, folder).count()
+    got = {r["output"]: r["rows"] for r in jobs.analytics_dataflow(spark, folder, scratch).collect()}
+    jobs_of_outputs = {
+        "large-transactions": jobs.large_transactions,
+        "risk-evaluated-transactions": jobs.risk_evaluation,
+        "suspicious-transactions": jobs.velocity_alerts,
+        "alert-notices": jobs.alert_notices,
+        "transaction-stats": jobs.hourly_stats,
+        "transaction-timeline": jobs.customer_timeline,
+        "customer-balances": jobs.customer_balance_state,
+    }
+    for output, job in jobs_of_outputs.items():
+        stored, expected = sinks.read_version(spark, f"{scratch}/{output}"), job(spark, folder)
+        assert stored.columns == expected.columns
+        assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
+        assert got[output] == stored.count()
     assert got["transactions-processed"] == jobs.processed_count(spark, folder).first()[0]
-    assert got["risk-evaluated-transactions"] == got["transactions-processed"]
+    # Stopped in the middle of a write: the output is written again, the others are kept.
+    os.remove(f"{scratch}/alert-notices/version=1/_SUCCESS")
+    again = {r["output"]: r["rows"] for r in jobs.analytics_dataflow(spark, folder, scratch).collect()}
+    assert again == got
+    assert os.path.exists(f"{scratch}/alert-notices/version=2/_SUCCESS")
+    assert not os.path.exists(f"{scratch}/transaction-stats/version=2")
 
 
 def formatted_plan(df) -> str:
