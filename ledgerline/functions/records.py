@@ -35,9 +35,10 @@ def mark_failed(df: DataFrame, reason: Column, now: Column | None = None) -> Dat
 def stamp_new(df: DataFrame, now: Column | None = None) -> DataFrame:
     """Give incoming rows an id, a payload time and status PENDING where missing.
 
-    The id is derived from the envelope, so a replay gives the same id.
+    The id is derived from the envelope, so a replay gives the same id.  The time
+    is in whole seconds, like every payload time.
     """
-    now = F.localtimestamp() if now is None else now
+    now = F.date_trunc("second", F.localtimestamp() if now is None else now).cast("timestamp_ntz")
     return df.withColumns({
         "transaction_id": F.coalesce(F.col("transaction_id"), generated_id(F.lit("new"), "source_partition", "seq")),
         "ts": F.coalesce(F.col("ts"), now),

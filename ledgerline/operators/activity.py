@@ -231,6 +231,28 @@ def customer_timeline(valid: DataFrame) -> DataFrame:
     )
 
 
+def timeline_parts(entries: DataFrame, size: int = 100) -> DataFrame:
+    """The timeline in rows of at most ``size`` entries, so that no history forms one huge row.
+
+    ``entries`` has the timeline fields and each entry's 1-based ``position``.  A
+    full part never changes when later records arrive.
+    """
+    part = F.floor((F.col("position") - 1) / F.lit(size)) + 1
+    grouped = entries.groupBy("customer_id", part.cast("long").alias("part")).agg(
+        F.min("position").alias("first_position"),
+        F.count(F.lit(1)).alias("entry_count"),
+        F.sort_array(F.collect_list(F.struct("position", F.struct(*TIMELINE_FIELDS).alias("entry")))).alias("_entries"),
+    )
+    return grouped.select("customer_id", "part", "first_position", "entry_count", F.col("_entries.entry").alias("transactions"))
+
+
+def records_in_alerts(kept: DataFrame) -> DataFrame:
+    """``source_partition`` and ``seq`` of every counted record in a window that alerts (late rows already dropped)."""
+    alerts = velocity_alerts(velocity_counts(kept)).select("key", "window_start")
+    rows = kept.select("key", "source_partition", "seq", _window_cols(VELOCITY_WINDOW)[0])
+    return rows.join(alerts, ["key", "window_start"]).select("source_partition", "seq")
+
+
 def timeline_summary(timeline: DataFrame) -> DataFrame:
     """Customer, number of entries and the last update as text, or ``N/A``."""
     return timeline.select(

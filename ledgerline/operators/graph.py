@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.validity import is_large
 from ledgerline.session import checkpoint_dir
 
 
@@ -133,3 +134,33 @@ def pagerank(
     x = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(teleport)).alias("x"))
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("account_id"), (F.col("x") / F.lit(total)).alias("rank"))
+
+
+def money_trail(valid: DataFrame) -> DataFrame:
+    """Every account that the money of large transfers may have reached, and when first.
+
+    A transfer carries traced money if it is large, or if such money had reached
+    its source account before.  Each round follows the transfers out of accounts
+    whose first time became earlier, until there are none.
+    """
+    checkpoint_dir(valid.sparkSession)
+    arrival = F.struct("record_ts", "seq", "source_partition", F.col("source_account_id").alias("from_account_id")).alias("arrival")
+    linked = F.col("source_account_id").isNotNull() & F.col("destination_account_id").isNotNull()
+    transfers = _checkpoint(valid.filter(linked & (F.col("amount") > 0)).select(
+        F.col("source_account_id").alias("src"), F.col("destination_account_id").alias("account_id"), arrival, is_large().alias("large")
+    ))
+    first = F.min("arrival").alias("arrival")
+    reached = _checkpoint(transfers.filter("large").groupBy("account_id").agg(first))
+    moved = reached.select(F.col("account_id").alias("src"), F.col("arrival.record_ts").alias("since"))
+    while not moved.isEmpty():
+        carried = transfers.join(moved, "src").filter(F.col("arrival.record_ts") > F.col("since")).groupBy("account_id").agg(first)
+        before = reached.select("account_id", F.col("arrival.record_ts").alias("before"))
+        reached = _checkpoint(
+            reached.unionByName(carried).groupBy("account_id").agg(first).join(before, "account_id", "left")
+        )
+        earlier = F.col("before").isNull() | (F.col("arrival.record_ts") < F.col("before"))
+        moved = reached.filter(earlier).select(F.col("account_id").alias("src"), F.col("arrival.record_ts").alias("since"))
+        reached = reached.drop("before")
+    return reached.select(
+        "account_id", F.col("arrival.record_ts").alias("reached_at"), "arrival.source_partition", "arrival.seq", "arrival.from_account_id"
+    )

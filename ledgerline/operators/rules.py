@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.times import utc_hour_start
 from ledgerline.functions.risk import RULE_DEFAULTS, SEED_RULES, risk_score
 from ledgerline.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_side
-from ledgerline.schemas import RULE_CHANGES_SCHEMA
+from ledgerline.schemas import RULE_CHANGES_SCHEMA, TRANSACTION_TYPES
 
 RULE_FIELDS = ["base_risk", "amount_multiplier", "time_multiplier"]
 
@@ -86,13 +87,13 @@ def rules_in_force(changes: DataFrame) -> DataFrame:
     changes with ``record_ts <= t``.  Offsets and record times need not rise
     together, so the rule at each change time is the running ``max_by`` offset
     over all changes up to that time (ties in time included).  Columns: key,
-    valid_from, valid_to (exclusive, null = open), has_rule and the rule values.
+    valid_from, valid_to (exclusive, null = open), has_rule, rule_seq and the rule values.
     """
     upto = Window.partitionBy("key").orderBy("record_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     versions = (
         keyed_changes(changes)
         .withColumn("win", F.max_by(F.struct("seq", "rule"), "seq").over(upto))
-        .select("key", F.col("record_ts").alias("valid_from"), F.col("win.rule").alias("rule"))
+        .select("key", F.col("record_ts").alias("valid_from"), F.col("win.rule").alias("rule"), F.col("win.seq").alias("rule_seq"))
         .distinct()
     )
     nxt = Window.partitionBy("key").orderBy("valid_from")
@@ -101,11 +102,14 @@ def rules_in_force(changes: DataFrame) -> DataFrame:
         "valid_from",
         F.lead("valid_from").over(nxt).alias("valid_to"),
         F.col("rule").isNotNull().alias("has_rule"),
+        F.when(F.col("rule").isNotNull(), F.col("rule_seq")).alias("rule_seq"),
         *[v.alias(k) for k, v in _rule_values().items()],
     )
 
 
-def attach_rules_asof(txns: DataFrame, changes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attach_rules_asof(
+    txns: DataFrame, changes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, fields: list[str] = RULE_FIELDS
+) -> DataFrame:
     """Left-join each transaction to the rule of its type in force at its record time.
 
     One row out per row in.  The interval table is broadcast when its size is
@@ -122,7 +126,7 @@ def attach_rules_asof(txns: DataFrame, changes: DataFrame, max_broadcast_rows: i
     return t.join(v, cond, "left").select(
         "t.*",
         F.coalesce(F.col("v.has_rule"), F.lit(False)).alias("has_rule"),
-        *[F.col(f"v.{k}").alias(k) for k in RULE_FIELDS],
+        *[F.col(f"v.{k}").alias(k) for k in fields],
     )
 
 
@@ -148,3 +152,13 @@ def coverage_gaps(txns: DataFrame, changes: DataFrame, max_broadcast_rows: int =
         F.min(F.when(gap, F.col("record_ts"))).alias("first_unscored_ts"),
         F.max(F.when(gap, F.col("record_ts"))).alias("last_unscored_ts"),
     )
+
+
+def hourly_rules(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rule in force for every transaction type at the start of every UTC hour
+    from the first record to the last; nulls where none is."""
+    span = events.agg(utc_hour_start(F.min("record_ts")).alias("first"), utc_hour_start(F.max("record_ts")).alias("last"))
+    hours = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("record_ts"))
+    types = F.explode(F.array(*[F.lit(t) for t in TRANSACTION_TYPES]))
+    attached = attach_rules_asof(hours.select("record_ts", types.alias("type")), changes, fields=["rule_seq", *RULE_FIELDS])
+    return attached.select(F.col("record_ts").alias("hour_start"), "type", "rule_seq", *RULE_FIELDS)

@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.records import mark_failed, mark_processed
+from ledgerline.functions.records import mark_failed, mark_processed, stamp_new
 from ledgerline.functions.risk import flag_large
 from ledgerline.functions.validity import RECORD_COLUMNS, RECORD_ID, counted_records, distinct_records, is_valid, valid_records
 from ledgerline.operators import activity, audit, graph, ledger, models, profiles, reports, rolling, rules, sketches
@@ -105,6 +105,11 @@ def rule_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.coverage_gaps(_fields(spark, data_dir, "type", "record_ts"), read_table(spark, data_dir, "rule_changes"))
 
 
+def rule_in_force_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule in force for every transaction type at the start of every hour, for joins on dashboards."""
+    return rules.hourly_rules(_events(spark, data_dir), read_table(spark, data_dir, "rule_changes"))
+
+
 def risk_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rule per transaction type, reduced from the rule changelog."""
     return rules.latest_rules(read_table(spark, data_dir, "rule_changes"))
@@ -195,12 +200,17 @@ def timeline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_entries(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """The customer timeline as one row per entry with its 1-based position."""
-    valid = _valid(spark, data_dir)
+    valid = _fields(spark, data_dir, *activity.TIMELINE_FIELDS)
     return running_position(valid, ["customer_id"], ["seq", "source_partition"], block_rows=block_rows).select(
         "customer_id", "position", "transaction_id", "amount", "type", "ts", "status"
     )
 
 
+def customer_timeline_capped(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+    """The customer timeline in rows of at most ``size`` entries."""
+    return activity.timeline_parts(timeline_entries(spark, data_dir), size)
+
+
 def processed_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of valid records processed."""
     records = valid_records(_events(spark, data_dir), ["source_partition", "seq"])
@@ -466,6 +476,19 @@ def mark_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marked(spark, data_dir, "FAILED")
 
 
+def transaction_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid record with its risk score, send status, posting outcome and whether it was part of an alert."""
+    scores = ["high_risk", "needs_approval", "risk_score"]
+    posted = _postings(spark, data_dir, ledger.POSTING_COLUMNS + scores, risk_evaluation(spark, data_dir))
+    sends = send_status_events(spark, data_dir).select("source_partition", "seq", F.col("status").alias("send_status"))
+    kept = activity.with_lateness(counted_records(_events(spark, data_dir), ["key", *RECORD_ID, "record_ts"])).filter(~F.col("late_5min"))
+    alerted = activity.records_in_alerts(kept).withColumn("_alerted", F.lit(True))
+    return posted.join(sends, RECORD_ID, "left").join(alerted, RECORD_ID, "left").select(
+        *RECORD_ID, "key", "record_ts", "transaction_id", "customer_id", "type", "amount", "ts", *scores, "send_status",
+        F.col("status").alias("posting_status"), "failure_reason", "balance_after", F.coalesce("_alerted", F.lit(False)).alias("in_alert"),
+    )
+
+
 # ---------------------------------------------------------------- audit
 
 
@@ -541,6 +564,26 @@ def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.unknown_properties(read_table(spark, data_dir, "txn_wire"))
 
 
+def raw_feed_to_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the raw feed with its outcome: quarantined, or scored and posted to its account."""
+    raw = read_table(spark, data_dir, "txn_wire")
+    scored = rules.score(rules.attach_rules_asof(flag_large(wire.decode_records(raw)), read_table(spark, data_dir, "rule_changes")))
+    posted = _postings(spark, data_dir, ledger.POSTING_COLUMNS + ["risk_score"], scored).select(
+        *RECORD_ID, F.col("status").alias("outcome"), F.col("failure_reason").alias("reason"),
+        "transaction_id", "customer_id", "type", "amount", "risk_score", "balance_after", "version",
+    )
+    refused = wire.quarantine_malformed(raw).select(*RECORD_ID, F.lit("QUARANTINED").alias("outcome"), "reason")
+    return posted.unionByName(refused, allowMissingColumns=True)
+
+
+def stamp_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming records, keyed by customer, with an id, a time and status PENDING where they lack them."""
+    records = distinct_records(_events(spark, data_dir).select(*RECORD_ID, "transaction_id", "customer_id", "type", "amount", "ts", "status"))
+    return stamp_new(records).select(
+        F.col("customer_id").alias("key"), *RECORD_ID, "transaction_id", "customer_id", "type", "amount", "ts", "status"
+    )
+
+
 # ---------------------------------------------------------------- graph
 
 
@@ -554,6 +597,11 @@ def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(graph.transfer_edges(_fields(spark, data_dir, *ACCOUNT_PAIR)))
 
 
+def large_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that the money of large transfers may have reached, with the first time and transfer."""
+    return graph.money_trail(_fields(spark, data_dir, *ACCOUNT_PAIR, "record_ts", "amount"))
+
+
 # ---------------------------------------------------------------- the whole dataflow
 
 
