@@ -17,7 +17,7 @@ from ledgerline.functions.risk import flag_large
 from ledgerline.functions.validity import RECORD_COLUMNS, RECORD_ID, counted_records, distinct_records, is_valid, valid_records
 from ledgerline.operators import activity, audit, graph, ledger, models, profiles, reports, rolling, rules, sketches
 from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_position
-from ledgerline.plans.dataflow import run_dataflow
+from ledgerline.plans.dataflow import run_dataflow, topic_records
 from ledgerline.session import checkpoint_dir
 from ledgerline.sources import wire
 from ledgerline.sources.tables import read_table
@@ -605,11 +605,23 @@ def large_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the whole dataflow
 
 
+def _run_folder(spark: SparkSession) -> str:
+    return f"{checkpoint_dir(spark)}/dataflow-{uuid4().hex}"
+
+
 def analytics_dataflow(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Writes every analytics output from one read of the transactions topic; returns each one's number of rows.
 
     Give a stopped run's ``root`` again to continue it.  Without one, the outputs go to
     a new folder in the shared checkpoint folder.
     """
-    root = root or f"{checkpoint_dir(spark)}/dataflow-{uuid4().hex}"
+    root = root or _run_folder(spark)
     return run_dataflow(_events(spark, data_dir), read_table(spark, data_dir, "rule_changes"), root)
+
+
+def analytics_topic_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publishes the dataflow's outputs as keyed JSON and returns the records of every topic.
+
+    ``root`` is used as in ``analytics_dataflow``.
+    """
+    return topic_records(_events(spark, data_dir), read_table(spark, data_dir, "rule_changes"), root or _run_folder(spark))

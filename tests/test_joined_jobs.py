@@ -1,6 +1,8 @@
 """Jobs that join or extend others: each is checked against the jobs it is built on, or a plain-Python version."""
 
-from collections import defaultdict
+import json
+from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -100,3 +102,26 @@ def test_money_trail_against_one_pass_in_time_order(spark, folder):
             arrival = (r["record_ts"], r["source_partition"], r["seq"], r["source_account_id"])
             reached.setdefault(r["destination_account_id"], arrival)
     assert {r[0]: tuple(r[1:]) for r in jobs.large_money_trail(spark, path).collect()} == reached
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_topics_hold_every_output_as_keyed_json(spark, folder):
+    path = data_dir(folder)
+    records = jobs.analytics_topic_records(spark, path).collect()
+    sizes = {
+        "large-transactions": jobs.large_transactions, "suspicious-transactions": jobs.velocity_alerts,
+        "transaction-stats": jobs.hourly_stats, "risk-evaluated-transactions": jobs.risk_evaluation,
+        "transaction-timeline": jobs.customer_timeline,
+    }
+    assert Counter(r["topic"] for r in records) == {t: n for t, job in sizes.items() if (n := job(spark, path).count())}
+    values = {(r["topic"], r["key"], r["window_start"], r["source_partition"], r["seq"]): json.loads(r["value"], parse_float=Decimal) for r in records}
+    for r in jobs.risk_evaluation(spark, path).collect():
+        value = values["risk-evaluated-transactions", r["key"], None, r["source_partition"], r["seq"]]
+        assert value["amount"] == r["amount"] and value["timestamp"] == f"{r['ts']:%Y-%m-%d %H:%M:%S}"
+        assert float(value["riskScore"]) == r["risk_score"] and value["transactionId"] == r["transaction_id"]
+    for r in jobs.hourly_stats(spark, path).collect():
+        value = values["transaction-stats", r["key"], r["window_start"], None, None]
+        assert (value["count"], value["totalAmount"]) == (r["txn_count"], r["total_amount"])
+    for r in jobs.customer_timeline(spark, path).collect():
+        value = values["transaction-timeline", r["customer_id"], None, None, None]
+        assert [t["transactionId"] for t in value["transactions"]] == [t["transaction_id"] for t in r["transactions"]]
