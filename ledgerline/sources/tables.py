@@ -20,18 +20,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table by name."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_records(spark: SparkSession, data_dir: str, topic: str = "txn_events") -> DataFrame:
-    """Read a landed topic as a batch table, every offset from the earliest."""
-    return read_table(spark, data_dir, topic)
-
-
-def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer master table."""
-    return read_table(spark, data_dir, "customer_profiles")
-
-
-def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account table as it stood before the transactions (opening balances)."""
-    return read_table(spark, data_dir, "account_snapshots")
