@@ -2,9 +2,11 @@
 
 A test item that leaked into training text shares n-grams with it even when words
 were changed, added or dropped.  The corpus is read twice: first to count how
-often each of the items' n-grams occurs, then to find the places of the rarer ones.
-Each such place joins a passage to an item, and a Smith-Waterman alignment
-of their words tells how much of the item the passage holds.
+often each of the items' n-grams occurs, then to find their places.  Each place joins a
+passage to an item, and a Smith-Waterman alignment of their words tells how much
+of the item the passage holds.  A rare n-gram leads straight to the alignment.  A common
+one does so only where the passage has enough of the item's words in any order,
+which every copy has, so a copy is found however often it was repeated.
 
 Test items are taken in blocks of bounded size, each sent to the executors and
 compared with all documents, so a benchmark of any size works in the same memory.
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.texts import LOWER, NOT_ALPHANUMERIC, byte_slices, run_hashes, runs_inside, word_bounds, word_hashes
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# An item's n-gram is no seed if the corpus has it this many times as often as the item's median n-gram.
+# An item's n-gram is common if the corpus has it this many times as often as the median of those that occur.
 COMMON = 20
 
 
@@ -56,9 +58,6 @@ class Items:
     item: np.ndarray
     place: np.ndarray
 
-    def only(self, chosen: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.grams[chosen], self.item[chosen], self.place[chosen])
-
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(number in ``grams``, number of an equal n-gram here), all pairs."""
         quick = np.zeros(1 << 20, dtype=bool)
@@ -120,19 +119,27 @@ def _counts(docs: DataFrame, items: Items, size: int) -> np.ndarray:
     return out
 
 
-def seeds(items: Items, counts: np.ndarray) -> Items:
-    """The items' rarer n-grams.  Every item keeps at least half of its own, however often it was copied."""
+def common_grams(items: Items, counts: np.ndarray) -> np.ndarray:
+    """Which n-grams the corpus has far more often than it has the item's others."""
+    order = np.lexsort((counts, items.item))
+    order = order[counts[order] > 0]
+    owners, first, n = np.unique(items.item[order], return_index=True, return_counts=True)
     median = np.ones(len(items.ids))
-    for k in np.unique(items.item):
-        median[k] = max(1.0, float(np.median(counts[items.item == k])))
-    return items.only(counts <= COMMON * median[items.item])
+    median[owners] = counts[order[first + n // 2]]
+    return counts > COMMON * median[items.item]
 
 
-def _leaks(docs: DataFrame, items: Items, size: int, similarity: float) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def may_hold(passage: np.ndarray, item: np.ndarray, similarity: float) -> bool:
+    """False if the passage lacks so many of the item's words that no alignment reaches ``similarity``."""
+    there = set(passage.tolist())
+    return sum(word in there for word in item.tolist()) / len(item) >= similarity
+
+
+def _leaks(docs: DataFrame, items: Items, common: np.ndarray, size: int, similarity: float) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast((items, common))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, known = shared.value, {}
+        (items, common), known = shared.value, {}
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
             rows = []
@@ -145,14 +152,16 @@ def _leaks(docs: DataFrame, items: Items, size: int, similarity: float) -> DataF
                 # Seeds of one copy point to about the same beginning and share an alignment.
                 order = np.lexsort((begin, item, text))
                 last = (-1, -1, 0)
-                for t, i, b in zip(text[order].tolist(), item[order].tolist(), begin[order].tolist(), strict=True):
+                for t, i, b, often in zip(*(a[order].tolist() for a in (text, item, begin, common[seed])), strict=True):
                     own = items.words[i]
                     slack = len(own) // 4 + 2
                     if last[:2] == (t, i) and b - last[2] <= slack // 2:
                         continue
-                    last = (t, i, b)
                     low = max(w.first[t], b - slack)
                     passage = w.words[low : min(w.first[t + 1], b + len(own) + 2 * slack)]
+                    if often and not may_hold(passage, own, similarity):
+                        continue
+                    last = (t, i, b)
                     key = (i, passage.tobytes())
                     if key not in known:
                         if len(known) > 10_000:
@@ -199,5 +208,5 @@ def benchmark_leaks(
     for rows in _blocks(benchmark, block_bytes):
         items = items_of(rows, ngram)
         if len(items.grams):
-            found.append(_leaks(docs, seeds(items, _counts(docs, items, ngram)), ngram, similarity))
+            found.append(_leaks(docs, items, common_grams(items, _counts(docs, items, ngram)), ngram, similarity))
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], LEAK_COLUMNS)

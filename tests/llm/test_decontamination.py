@@ -56,6 +56,31 @@ def test_whole_and_edited_copies_are_found_and_others_are_not(spark):
         assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 3) for r in found} == {(first, 0): 1.0, (first + 1, 1): 0.95, (first + 2, 2): 1.0}
 
 
+def changed(item: list[str], places: tuple[int, ...]) -> str:
+    return " ".join("changed" if k in places else word for k, word in enumerate(item))
+
+
+@pytest.mark.parametrize("copies", [21, 1000])
+def test_an_edited_passage_is_found_however_often_it_is_repeated(spark, copies):
+    rng = random.Random(4)
+    item = words(rng, 38)
+    edited = changed(item, (4, 9, 14, 19, 24))  # fewer than half of the 5-word runs are left
+    texts = [" ".join([*words(rng, 20), edited, *words(rng, 20)]) for _ in range(copies)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert {r["doc_id"]: round(r["similarity"], 3) for r in found} == dict.fromkeys(range(copies), round(33 / 38, 3))
+
+
+def test_a_copy_that_kept_only_a_common_phrase_is_found(spark):
+    rng = random.Random(5)
+    item = words(rng, 38)
+    phrases = [" ".join(words(rng, 20) + item[30:] + words(rng, 20)) for _ in range(100)]
+    texts = [" ".join(item), changed(item, (4, 9, 14, 19, 24, 29)), *phrases]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert {r["doc_id"]: round(r["similarity"], 3) for r in found} == {0: 1.0, 1: round(32 / 38, 3)}
+
+
 def test_repeated_rows_and_empty_tables(spark):
     text = "one two three four five six seven"
     benchmark = spark.createDataFrame([(1, text), (1, text)], "item_id long, text string")
