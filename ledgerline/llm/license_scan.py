@@ -1,12 +1,11 @@
 """License notices in whole texts, by phrases and by an exact set-similarity join.
 
-The join finds every line that holds at least a given share of a notice's different
-words.  Words are put in order of their frequency in the whole corpus, rarest
-first.  A line that holds enough of a notice must have one of the notice's
-first few words in that order (prefix filter), enough of its words at all (length
-filter), and enough words left from the first shared one on (positional filter).
-Only lines that pass are compared.  The filters drop no line that reaches the
-threshold.
+The join finds every run of words that holds at least a given share of a notice's
+different words.  A run is twice as long as the notice and goes on over line breaks, so it
+does not matter how a notice is wrapped.  Words are put in order of their frequency in
+the whole corpus, rarest first.  A run that holds enough of a notice must have one of
+the notice's first few words in that order (prefix filter), so only the surroundings of
+those words are compared.  The filter drops no run that reaches the threshold.
 
 Everything is DataFrame work; no Python runs on the executors.  The notices are a
 parameter of a few dozen sentences and are sent to all executors.
@@ -56,35 +55,49 @@ def word_order(docs: DataFrame, vocabulary: set[str]) -> list[str]:
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
-def notice_lines(docs: DataFrame, notices: Iterable[tuple[str, str]], containment: float) -> DataFrame:
-    """Every notice that a line holds to at least ``containment``: ``doc_id``, ``line`` (from 0), ``label``, ``shared`` words and their ``share``."""
-    sets = sorted({(label, frozenset(_words(text))) for label, text in notices}, key=lambda n: (n[0], sorted(n[1])))
-    order = word_order(docs, set().union(*(words for _, words in sets)))
+def _around(words: Column, vocabulary: list[str], first: list[str], reach: int) -> Column:
+    """``word`` and ``at`` of every word in ``first``, and those of the vocabulary's words ``near`` it, less than ``reach`` words away."""
+    known = F.filter(F.transform(words, lambda w, k: F.struct(w.alias("word"), k.alias("at"))), lambda w: w["word"].isin(vocabulary))
+
+    def places(known: Column) -> Column:
+        numbered = F.transform(known, lambda w, k: F.struct(w["word"].alias("word"), w["at"].alias("at"), k.alias("k")))
+        near = lambda w: F.slice(known, F.greatest(w["k"] + 2 - reach, F.lit(1)), F.lit(2 * reach))
+        return F.transform(F.filter(numbered, lambda w: w["word"].isin(first)), lambda w: F.struct(w["word"], w["at"], near(w).alias("near")))
+
+    # As a lambda's argument the known words are found once a text, not once a place.
+    return F.flatten(F.transform(F.array(known), places))
+
+
+def notice_runs(docs: DataFrame, notices: Iterable[tuple[str, str]], containment: float) -> DataFrame:
+    """Every notice that a run of words holds to at least ``containment``.
+
+    ``row`` tells rows apart that share a ``doc_id``; ``start`` is the run's first word (from 0),
+    ``words`` are the notice's words in it and ``share`` is their share of the notice.
+    """
+    runs: dict[tuple[str, frozenset[str]], int] = {}
+    for label, text in notices:
+        key = (label, frozenset(_words(text)))
+        runs[key] = max(runs.get(key, 0), 2 * len(_words(text)))
+    order = word_order(docs, set().union(*(words for _, words in runs)))
     prefixes = []
-    for label, words in sets:
+    for (label, words), run in runs.items():
         ranked = [w for w in order if w in words]
         need = ceil(containment * len(ranked) - 1e-9)
-        prefixes += [(word, k, label, ranked, need) for k, word in enumerate(ranked[: len(ranked) - need + 1])]
-    first = F.array(*map(F.lit, sorted({p[0] for p in prefixes})))
-    prefix = docs.sparkSession.createDataFrame(prefixes, "word string, at int, label string, notice array<string>, need int")
-    shortest = min(p[4] for p in prefixes)
-
-    def has_first(text: str) -> Column:
-        return F.arrays_overlap(F.split(F.lower(text), f"{SEPARATOR}+"), first)
-
-    lines = docs.filter(has_first("text")).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "block"))
-    # An intersection keeps the order of its first array: the line's known words, rarest first.
-    known = F.array_intersect(F.array(*map(F.lit, order)), F.split(F.lower("block"), f"{SEPARATOR}+"))
-    lines = lines.filter(has_first("block")).select("doc_id", "line", known.alias("known")).filter(F.size("known") >= shortest)
-    met = lines.select("doc_id", "line", "known", F.posexplode("known").alias("place", "word")).join(F.broadcast(prefix), "word")
-    shared = F.size(F.array_intersect("notice", "known"))
-    return (
-        met.filter(F.least(F.size("known") - F.col("place"), F.size("notice") - F.col("at")) >= F.col("need"))
-        # A pair that shares several prefix words is kept at the first of them only.
-        .filter(~F.arrays_overlap(F.slice("notice", F.lit(1), F.col("at")), "known"))
-        .filter(shared >= F.col("need"))
-        .select("doc_id", "line", "label", shared.alias("shared"), (shared / F.size("notice")).alias("share"))
-    )
+        prefixes += [(word, label, ranked, need, run) for word in ranked[: len(ranked) - need + 1]]
+    first = sorted({p[0] for p in prefixes})
+    prefix = docs.sparkSession.createDataFrame(prefixes, "word string, label string, notice array<string>, need int, run int")
+
+    words = F.split(F.lower("text"), f"{SEPARATOR}+")
+    some = docs.filter(F.arrays_overlap(words, F.array(*map(F.lit, first))))
+    places = _around(F.array_remove(words, ""), order, first, max(runs.values()))
+    met = some.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.inline(places)).join(F.broadcast(prefix), "word")
+    own = F.filter("near", lambda w: F.array_contains("notice", w["word"]) & (F.abs(w["at"] - F.col("at")) < F.col("run")))
+    met = met.withColumn("near", own).filter(F.size(F.array_distinct(F.col("near")["word"])) >= F.col("need"))
+    # A run begins with one of the notice's words.
+    met = met.withColumn("start", F.explode(F.filter("near", lambda w: w["at"] <= F.col("at"))["at"]))
+    inside = F.filter("near", lambda w: (w["at"] >= F.col("start")) & (w["at"] < F.col("start") + F.col("run")))
+    met = met.withColumn("words", F.array_distinct(inside["word"])).filter(F.size("words") >= F.col("need"))
+    return met.select("row", "doc_id", "start", "label", "words", (F.size("words") / F.size("notice")).alias("share"))
 
 
 def find_licenses(
@@ -94,8 +107,8 @@ def find_licenses(
 
     ``n_words`` counts words; ``n_base``, ``first_word`` and ``last_word`` tell how
     often and where the phrases stand (null places if nowhere), ``base_labels`` which.
-    ``labels`` adds those of notices that a line holds to at least
-    ``containment``, taking for each line the notice it shares most words with; ``score``
+    ``labels`` adds those of notices that a run of words holds to at least
+    ``containment``, taking for each first word the notice that shares most words; ``score``
     is the largest share of such a notice, 0 if there is none.  A null or empty text has no words.
     Rows that share an id, or have none, share the labels of their notices.
     """
@@ -111,10 +124,10 @@ def find_licenses(
         "doc_id", "n_words", F.size(starts).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         named.alias("named"),
     )
-    found = notice_lines(docs, notices, containment)
-    held = F.struct("shared", "share")
-    best = found.groupBy("doc_id", "line").agg(F.max(held).alias("best"), F.collect_set(F.struct(held.alias("held"), "label")).alias("all"))
-    best = best.select("doc_id", F.col("best")["share"].alias("share"), F.explode(F.filter("all", lambda n: n["held"] == F.col("best"))["label"]).alias("label"))
+    match = F.struct("label", "words", "share")
+    found = notice_runs(docs, notices, containment).groupBy("row", "doc_id", "start").agg(F.collect_set(match).alias("all"))
+    most = F.array_max(F.transform("all", lambda n: F.size(n["words"])))
+    best = found.withColumn("most", most).select("doc_id", F.inline(F.filter("all", lambda n: F.size(n["words"]) == F.col("most"))))
     best = best.groupBy(F.col("doc_id").alias("noticed_id")).agg(F.collect_set("label").alias("noticed"), F.max("share").alias("score"))
     return base.join(best, base["doc_id"].eqNullSafe(best["noticed_id"]), "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("named", ",").alias("base_labels"),

@@ -21,16 +21,15 @@ def words_of(text: str) -> list[str]:
 
 
 def plain_labels(text: str, containment: float) -> set[str]:
-    labels = set()
-    for line in text.split("\n"):
-        own, best = set(words_of(line)), {}
+    labels, own = set(), words_of(text)
+    for start in range(len(own)):
+        held = []
         for label, notice in NOTICES:
             words = set(words_of(notice))
-            shared = len(words & own)
-            if shared >= containment * len(words) - 1e-9:
-                best.setdefault((shared, shared / len(words)), set()).add(label)
-        if best:
-            labels |= best[max(best)]
+            shared = words & set(own[start : start + 2 * len(words_of(notice))])
+            if own[start] in words and len(shared) >= containment * len(words) - 1e-9:
+                held.append((label, shared))
+        labels |= {label for label, shared in held if len(shared) == max(len(s) for _, s in held)}
     return labels
 
 
@@ -51,6 +50,19 @@ def test_phrases_and_notices_equal_a_plain_scan(spark):
     assert sum(bool(r["labels"]) for r in rows) == 4
 
 
+WRAPPED = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+    "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:",
+    "isc": " * Permission to use, copy, modify, and/or distribute this software for any\n * purpose with or without fee is hereby granted, provided that the above",
+}
+
+
+def test_notices_are_found_however_they_are_wrapped(spark):
+    texts = [*WRAPPED.values(), *(re.sub(r"[\s#*]+", "\n", text) for text in WRAPPED.values())]
+    found = {r["doc_id"]: r["labels"] for r in find_licenses(documents(spark, texts)).collect()}
+    assert [found[k] for k in range(len(texts))] == [*WRAPPED] * 2
+
+
 def test_repeated_rows_missing_ids_and_an_empty_table(spark):
     rows = find_licenses(documents(spark, [TEXTS[-5], TEXTS[-5], TEXTS[-5], "a"], [3, 3, None, None])).collect()
     assert len(rows) == 4
