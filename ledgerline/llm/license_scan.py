@@ -108,7 +108,7 @@ def find_licenses(
     ``n_words`` counts words; ``n_base``, ``first_word`` and ``last_word`` tell how
     often and where the phrases stand (null places if nowhere), ``base_labels`` which.
     ``labels`` adds those of notices that a run of words holds to at least
-    ``containment``, taking for each first word the notice that shares most words; ``score``
+    ``containment``, except where a notice that shares more words has all of the same ones; ``score``
     is the largest share of such a notice, 0 if there is none.  A null or empty text has no words.
     Rows that share an id, or have none, share the labels of their notices.
     """
@@ -126,8 +126,11 @@ def find_licenses(
     )
     match = F.struct("label", "words", "share")
     found = notice_runs(docs, notices, containment).groupBy("row", "doc_id", "start").agg(F.collect_set(match).alias("all"))
-    most = F.array_max(F.transform("all", lambda n: F.size(n["words"])))
-    best = found.withColumn("most", most).select("doc_id", F.inline(F.filter("all", lambda n: F.size(n["words"]) == F.col("most"))))
+
+    def covered(n: Column) -> Column:
+        return F.exists("all", lambda m: (F.size(m["words"]) > F.size(n["words"])) & (F.size(F.array_except(n["words"], m["words"])) == 0))
+
+    best = found.select("doc_id", F.inline(F.filter("all", lambda n: ~covered(n))))
     best = best.groupBy(F.col("doc_id").alias("noticed_id")).agg(F.collect_set("label").alias("noticed"), F.max("share").alias("score"))
     return base.join(best, base["doc_id"].eqNullSafe(best["noticed_id"]), "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("named", ",").alias("base_labels"),

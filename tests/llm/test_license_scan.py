@@ -29,7 +29,7 @@ def plain_labels(text: str, containment: float) -> set[str]:
             shared = words & set(own[start : start + 2 * len(words_of(notice))])
             if own[start] in words and len(shared) >= containment * len(words) - 1e-9:
                 held.append((label, shared))
-        labels |= {label for label, shared in held if len(shared) == max(len(s) for _, s in held)}
+        labels |= {label for label, shared in held if not any(shared < other for _, other in held)}
     return labels
 
 
@@ -63,6 +63,20 @@ def test_notices_are_found_however_they_are_wrapped(spark):
     assert [found[k] for k in range(len(texts))] == [*WRAPPED] * 2
 
 
+def test_every_notice_of_a_line_is_found(spark):
+    texts = [
+        "Released under the BSD License. Text licensed under CC BY-NC 4.0",
+        "Licensed under CC BY-NC 4.0",
+        " and ".join(text.replace("\n", " ") for text in WRAPPED.values()),
+    ]
+    rows = find_licenses(documents(spark, texts + texts[:2], [0, 1, 2, None, None])).collect()
+    found = {r["doc_id"]: set(r["labels"].split(",")) for r in rows}
+    assert found[1] == {"cc-by-nc"}
+    assert found[0] == {"bsd", "cc-by-nc"}
+    assert found[2] == {*WRAPPED}
+    assert found[None] == found[0]
+
+
 def test_repeated_rows_missing_ids_and_an_empty_table(spark):
     rows = find_licenses(documents(spark, [TEXTS[-5], TEXTS[-5], TEXTS[-5], "a"], [3, 3, None, None])).collect()
     assert len(rows) == 4
