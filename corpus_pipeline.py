@@ -32,10 +32,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Learns languages from the labelled documents and drops those whose text is in none.
 
     Dropped are null texts and texts without letters.  A document that resembles
-    two languages is in one of them and stays.
+    two languages is in one of them and stays.  Without labelled documents there is
+    no language to learn, and every text with letters stays.
     """
+    code = learn(docs)
+    if code is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     column = f"language_{uuid4().hex}"
-    return with_language(docs, learn(docs), column).filter(F.col(column)["lang_pred"] != UNDETERMINED).drop(column)
+    return with_language(docs, code, column).filter(F.col(column)["lang_pred"] != UNDETERMINED).drop(column)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
