@@ -13,6 +13,7 @@ from ledgerline.llm.lattice_lm import score_documents
 from ledgerline.llm.license_scan import find_licenses
 from ledgerline.llm.nearest_vectors import nearest
 from ledgerline.llm.packing import pack
+from ledgerline.llm.quality_votes import learn_voters, score_quality
 from ledgerline.llm.secret_scan import find_secrets
 from ledgerline.llm.simhash import near_duplicates
 from ledgerline.llm.substring_dedup import remove_repeats
@@ -88,3 +89,11 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of every twentieth one."""
     return nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of two of three folds; the held-out fold measures accuracy."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out")
+    scored = score_quality(docs, learn_voters(docs, read(spark, data_dir, "labels"), learn_from=fold(3) != 1))
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
