@@ -254,23 +254,21 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_
 def member_digests(members: DataFrame) -> DataFrame:
     """For each ``path_id``, the SHA-256 of its conversations' ids, ascending and comma-joined (``ends_sha256``).
 
-    The ids stream through the hash in order, so a group of any size takes no memory.
+    Ids are joined by ranges in parallel.  The hash itself takes one range after another, in one task for each
+    ``path_id`` but without holding the group.
     """
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = None, sha256()
         for batch in batches:
-            keys, ids = np.array(batch["path_id"].to_pylist(), dtype=object), batch["conv_id"].to_pylist()
-            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)] if len(keys) else []
             done = []
-            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                joined = ",".join(map(str, ids[start:end]))
-                if keys[start] == current:
-                    state.update(f",{joined}".encode())
+            for path_id, ids in zip(batch["path_id"].to_pylist(), batch["ids"].to_pylist(), strict=True):
+                if path_id == current:
+                    state.update(f",{ids}".encode())
                     continue
                 if current is not None:
                     done.append((current, state.hexdigest()))
-                current, state = keys[start], sha256(joined.encode())
+                current, state = path_id, sha256(ids.encode())
             yield rows(done)
         if current is not None:
             yield rows([(current, state.hexdigest())])
@@ -278,5 +276,7 @@ def member_digests(members: DataFrame) -> DataFrame:
     def rows(done: list[tuple[str, str]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([d[k] for d in done], pa.string()) for k in (0, 1)], ["path_id", "ends_sha256"])
 
-    ordered = members.repartition("path_id").sortWithinPartitions("path_id", "conv_id")
-    return ordered.select("path_id", "conv_id").mapInArrow(digest, "path_id string, ends_sha256 string")
+    ranges = members.groupBy("path_id", F.shiftright("conv_id", 16).alias("range")).agg(F.sort_array(F.collect_list("conv_id")).alias("ids"))
+    joined = ranges.select("path_id", "range", F.array_join(F.col("ids").cast("array<string>"), ",").alias("ids"))
+    ordered = joined.repartition("path_id").sortWithinPartitions("path_id", "range")
+    return ordered.select("path_id", "ids").mapInArrow(digest, "path_id string, ends_sha256 string")
