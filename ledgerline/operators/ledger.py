@@ -7,20 +7,29 @@ accepted posting adds one to the version.  A transaction whose customer has no
 account is refused.  Negative amounts are applied as they are.
 
 Whether a debit is accepted depends on which earlier debits were, so the ledger
-is a fold, not a running sum.  It is sequential within an account and parallel
-across accounts: opening rows and transactions are shuffled together by
+is a fold, not a running sum.  Opening rows and transactions are shuffled together by
 customer, sorted within each partition, and folded by an Arrow batch function
 that keeps O(1) state (the current account) across batches.  No group is ever
 held in memory, and the sort spills like any other.
+
+A busy account would keep one task at work with all of its postings.  Its postings are cut
+into blocks of offsets, which are folded in parallel once the balance at the start of each is
+known.  To find these balances, every block is first summed as if nothing were refused.
+Where even that leaves the balance at or above zero throughout, the sum stands.
+Only the other blocks are gone through posting by posting, and then only with their amounts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS
 from ledgerline.schemas import MONEY, MONEY_SUM
 
 INSUFFICIENT = "insufficient balance"
@@ -40,7 +49,7 @@ def _fold_batches(batches):
     version = None
     for rb in batches:
         n = rb.num_rows
-        customers = rb.column("customer_id").to_pylist()
+        accounts = list(zip(rb.column("customer_id").to_pylist(), rb.column("_block").to_pylist()))
         kinds = rb.column("_kind").to_pylist()
         cents = rb.column("_cents").to_pylist()
         credits = rb.column("_credit").to_pylist()
@@ -52,9 +61,8 @@ def _fold_batches(batches):
         after = [None] * n
         versions = [None] * n
         for i in range(n):
-            c = customers[i]
-            if c != current:
-                current = c
+            if accounts[i] != current:
+                current = accounts[i]
                 balance = None
                 version = None
             if kinds[i] == 0:
@@ -82,7 +90,7 @@ def _fold_batches(batches):
             after[i] = balance
             versions[i] = version
         mask = pa.array(keep, pa.bool_())
-        out = rb.drop_columns(["_kind", "_cents", "_credit", "_open_version"])
+        out = rb.drop_columns(["_block", "_kind", "_cents", "_credit", "_open_version"])
         out = out.append_column("_accepted", pa.array(accepted, pa.bool_()))
         out = out.append_column("failure_reason", pa.array(reasons, pa.string()))
         out = out.append_column("_before_cents", pa.array(before, pa.int64()))
@@ -99,44 +107,127 @@ def _money(cents_col: str) -> F.Column:
     return (F.col(cents_col).cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
 
 
+def busy_customers(records: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> list[str]:
+    """Customers with more than ``block_rows`` records; there are at most one for each ``block_rows`` records of the table."""
+    if records.count() <= block_rows:
+        return []
+    counted = records.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return sorted(r["customer_id"] for r in counted.filter(F.col("n") > block_rows).collect())
+
+
+def _balances_at_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Balance and version at the start of each block of an account, from sorted rows: its opening values (``_version`` is set),
+    the sums of blocks without refusals (``_accepted`` is set) and the postings of the others."""
+    current, balance, version = object(), None, None
+    for rb in batches:
+        customers, blocks = np.array(rb["customer_id"].to_pylist(), dtype=object), rb["_block"].to_numpy()
+        versions, accepted = rb["_version"].to_pylist(), rb["_accepted"].to_pylist()
+        starts = np.flatnonzero(np.concatenate([[True], (customers[1:] != customers[:-1]) | (blocks[1:] != blocks[:-1])])[: len(blocks)])
+        out = []
+        for start, end in zip(starts, [*starts[1:], len(blocks)]):
+            if versions[start] is not None:
+                current = (customers[start], blocks[start])
+                balance, version = rb["_cents"][start].as_py(), versions[start]
+                continue
+            if (customers[start], blocks[start]) != current:
+                current = (customers[start], blocks[start])
+                out.append((*current, balance, version))
+            if accepted[start] is not None:
+                balance += rb["_cents"][start].as_py()
+                version += accepted[start]
+                continue
+            part = rb.slice(start, end - start)
+            for amount, credit in zip(part["_cents"].to_pylist(), part["_credit"].to_pylist()):
+                if credit:
+                    balance += amount
+                    version += 1
+                elif balance >= amount:
+                    balance -= amount
+                    version += 1
+        columns = zip(*out) if out else [[]] * 4
+        types = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["customer_id", "_block", "_cents", "_open_version"])
+
+
+def _block_openings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``customer_id``, ``_block``, ``_cents`` and ``_open_version`` at the start of every block of ``accounts``' postings."""
+    block = ["customer_id", "_block"]
+    thin = postings.select(*block, "seq", "source_partition", "_cents", "_credit").join(accounts.select("customer_id"), "customer_id", "left_semi")
+    change = F.when(F.col("_credit"), F.col("_cents")).otherwise(-F.col("_cents"))
+    within = Window.partitionBy(*block).orderBy("seq", "source_partition").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    debit = ~F.col("_credit")
+    sums = thin.withColumns({"_change": change, "_running": F.sum(change).over(within)}).groupBy(*block).agg(
+        F.sum("_change").alias("_sum"),
+        F.count(F.lit(1)).alias("_accepted"),
+        F.coalesce(F.min(F.when(debit, F.col("_running"))), F.lit(0)).alias("_lowest"),
+        F.coalesce(F.min(F.when(debit, F.col("_cents"))), F.lit(0)).alias("_least_debit"),
+    )
+    # A refusal leaves more in the account than the sums expect, unless the debit was negative.
+    account = Window.partitionBy("customer_id")
+    earlier = account.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    expected = _cents("balance") + F.coalesce(F.sum("_sum").over(earlier), F.lit(0))
+    sure = (expected + F.col("_lowest") >= 0) & (F.min("_least_debit").over(account) >= 0)
+    sums = sums.join(accounts.select("customer_id", "balance"), "customer_id").withColumn("_sure", sure)
+    steps = (
+        accounts.select("customer_id", F.lit(-1).cast("long").alias("_block"), _cents("balance").alias("_cents"), F.col("version").cast("long").alias("_version"))
+        .unionByName(sums.filter("_sure").select(*block, F.col("_sum").alias("_cents"), "_accepted"), allowMissingColumns=True)
+        .unionByName(thin.join(sums.filter("NOT _sure").select(*block), block, "left_semi"), allowMissingColumns=True)
+    )
+    ordered = steps.repartition("customer_id").sortWithinPartitions("customer_id", "_block", "seq", "source_partition")
+    return ordered.mapInArrow(_balances_at_blocks, "customer_id string, _block long, _cents long, _open_version long")
+
+
 def post_ledger(
     txns: DataFrame,
     accounts: DataFrame,
     carry: list[str] | None = None,
     credit_types: tuple[str, ...] = CREDIT_TYPES,
+    busy: Iterable[str] = (),
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """One outcome row per transaction row.
 
     Output: the ``carry`` columns (default: envelope and core fields) with
     ``status`` COMPLETED or FAILED, ``failure_reason``, ``balance_before``,
     ``balance_after`` and ``version`` (nulls without an account) and ``accepted``.
+
+    The postings of the ``busy`` customers (see ``busy_customers``) are folded in blocks of
+    ``block_rows`` offsets, by many tasks; the result is the same.
     """
     carry = list(carry or POSTING_COLUMNS)
+    busy = list(busy)
     schema_fields = {f.name: f.dataType for f in txns.schema.fields}
+    is_busy = F.coalesce(F.col("customer_id").isin(busy), F.lit(False))
+    whole = F.lit(0).cast("long")
     postings = txns.select(
         *carry,
+        (F.when(is_busy, F.floor(F.col("seq") / block_rows)).otherwise(whole) if busy else whole).alias("_block"),
         F.lit(1).alias("_kind"),
         _cents("amount").alias("_cents"),
         F.col("type").isin(*credit_types).alias("_credit"),
         F.lit(None).cast("long").alias("_open_version"),
     )
-    opening = accounts.select(
+    openings = accounts.select("customer_id", whole.alias("_block"), _cents("balance").alias("_cents"), F.col("version").cast("long").alias("_open_version"))
+    if busy:
+        openings = openings.filter(~is_busy).unionByName(_block_openings(postings.filter(is_busy), accounts.filter(is_busy)))
+    opening = openings.select(
         *[
             (F.col("customer_id") if c == "customer_id" else F.lit(None).cast(schema_fields[c]).alias(c))
             for c in carry
         ],
+        "_block",
         F.lit(0).alias("_kind"),
-        _cents("balance").alias("_cents"),
+        "_cents",
         F.lit(False).alias("_credit"),
-        F.col("version").cast("long").alias("_open_version"),
+        "_open_version",
     )
     rows = (
         postings.unionByName(opening)
-        .repartition("customer_id")
-        .sortWithinPartitions("customer_id", "_kind", "seq", "source_partition")
+        .repartition("customer_id", "_block")
+        .sortWithinPartitions("customer_id", "_block", "_kind", "seq", "source_partition")
     )
     out_schema = T.StructType(
-        [f for f in rows.schema.fields if f.name not in ("_kind", "_cents", "_credit", "_open_version")]
+        [f for f in rows.schema.fields if f.name not in ("_block", "_kind", "_cents", "_credit", "_open_version")]
         + [
             T.StructField("_accepted", T.BooleanType()),
             T.StructField("failure_reason", T.StringType()),

@@ -378,7 +378,8 @@ def _postings(spark: SparkSession, data_dir: str, carry: list[str] | None = None
     if txns is None:
         extra = [c for c in (carry or []) if c not in RECORD_COLUMNS]
         txns = _valid(spark, data_dir, *extra)
-    return ledger.post_ledger(txns, read_table(spark, data_dir, "account_snapshots"), carry)
+    busy = ledger.busy_customers(_events(spark, data_dir))
+    return ledger.post_ledger(txns, read_table(spark, data_dir, "account_snapshots"), carry, busy=busy)
 
 
 def account_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
 TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 WIDE_AMOUNT = "decimal(38,24)"
+# What a wide amount rounds away: a digit other than 0 after its 24th decimal.
+FINER_AMOUNT = r'"amount"\s*:\s*"?-?[0-9]+\.[0-9]{24,}[1-9]'
 # Amounts must fit DECIMAL(15,2): at most two decimals, below 10^13 in magnitude.
 AMOUNT_LIMIT = "10000000000000"
 
@@ -80,6 +82,7 @@ def parse_wire(raw: DataFrame) -> DataFrame:
         F.col("_amount_wide").isNotNull()
         & (F.col("_amount_wide") == F.round(F.col("_amount_wide"), 2))
         & (F.abs(F.col("_amount_wide")) < F.lit(AMOUNT_LIMIT).cast(WIDE_AMOUNT))
+        & ~F.col("value").rlike(FINER_AMOUNT)
     )
     reason = (
         F.when(~one_object | g("_corrupt").isNotNull(), F.lit("not_json"))

@@ -66,7 +66,7 @@ def test_account_snapshot_update(spark, folder):
     for cid, acct in accounts.items():
         row = got[cid]
         if cid in last and last[cid]["version"] != acct[3]:
-            assert float(row["balance"]) == pytest.approx(last[cid]["balance_after"])
+            assert row["balance"] == last[cid]["balance_after"]
             assert row["version"] == last[cid]["version"]
             assert row["last_transaction_time"] is not None
         else:
