@@ -20,7 +20,8 @@ from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_position
 from ledgerline.plans.dataflow import run_dataflow, topic_records
 from ledgerline.session import checkpoint_dir
 from ledgerline.sources import wire
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, table_path, topic_path
+from ledgerline.streaming.feed import feed_outcomes, start_raw_feed
 
 # Fixed lookups of the audit finders.
 LOOKUP_CUSTOMER = "C000000001"
@@ -565,16 +566,21 @@ def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.unknown_properties(read_table(spark, data_dir, "txn_wire"))
 
 
-def raw_feed_to_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the raw feed with its outcome: quarantined, or scored and posted to its account."""
-    raw = read_table(spark, data_dir, "txn_wire")
-    scored = rules.score(rules.attach_rules_asof(flag_large(wire.decode_records(raw)), read_table(spark, data_dir, "rule_changes")))
-    posted = _postings(spark, data_dir, ledger.POSTING_COLUMNS + ["risk_score"], scored).select(
-        *RECORD_ID, F.col("status").alias("outcome"), F.col("failure_reason").alias("reason"),
-        "transaction_id", "customer_id", "type", "amount", "risk_score", "balance_after", "version",
+def raw_feed_to_accounts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every record of the raw feed with its outcome: quarantined, or scored and posted to its account.
+
+    Reads the feed as a stream to its end and writes all of its outputs under ``root`` (used as in
+    ``analytics_dataflow``; records that landed since a run are added to it).
+    """
+    root = root or _run_folder(spark)
+    query = start_raw_feed(
+        spark, topic_path(data_dir, "txn_wire"), table_path(data_dir, "rule_changes"), read_table(spark, data_dir, "account_snapshots"),
+        root, f"{root}/checkpoint", trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return feed_outcomes(spark, root).select(
+        *RECORD_ID, "outcome", "reason", "transaction_id", "customer_id", "type", "amount", "risk_score", "balance_after", "version"
     )
-    refused = wire.quarantine_malformed(raw).select(*RECORD_ID, F.lit("QUARANTINED").alias("outcome"), "reason")
-    return posted.unionByName(refused, allowMissingColumns=True)
 
 
 def stamp_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

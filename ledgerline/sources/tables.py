@@ -17,6 +17,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def topic_path(data_dir: str, name: str) -> str:
+    """Path of a table for a streaming read.  Streams take folders or patterns, and this pattern fits one file as well."""
+    return os.path.join(data_dir, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table by name."""
     return spark.read.parquet(table_path(data_dir, name))

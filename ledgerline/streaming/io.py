@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ledgerline.sources.sinks import JSON_OPTIONS
 
-# Copies of one record are dropped when they land within this time of each other.
+# Copies of one record are dropped when they are read within this time of each other.
 COPY_DELAY = "7 days"
 
 
@@ -27,11 +27,11 @@ def read_topic(
 def drop_copies(topic: DataFrame, keys: tuple[str, ...] = ("source_partition", "seq")) -> DataFrame:
     """Each record of a topic once.
 
-    The watermark that bounds the state is on the time a file landed, so a record
-    stays however old its own time is.
+    The watermark that bounds the state is on the time of reading (the same if a batch is
+    retried), so no record is late, however old it or its file is.
     """
-    landed = topic.withColumn("_landed_at", F.col("_metadata.file_modification_time"))
-    return landed.withWatermark("_landed_at", COPY_DELAY).dropDuplicatesWithinWatermark([*keys]).drop("_landed_at")
+    read = topic.withColumn("_read_at", F.current_timestamp())
+    return read.withWatermark("_read_at", COPY_DELAY).dropDuplicatesWithinWatermark([*keys]).drop("_read_at")
 
 
 def keyed_json(df: DataFrame, key: Column | str, value_cols: list[str] | None = None) -> DataFrame:

@@ -139,10 +139,13 @@ def test_only_strict_json_decodes(spark):
         (record(amount='"1,234.50"'), "bad_amount"),
         (record(amount="5.0000000000000000001"), "bad_amount"),
         (record(amount="1e-20"), "bad_amount"),
+        (record(amount="1." + "0" * 27 + "1"), "bad_amount"),
+        (record(amount='"1.' + "0" * 60 + '1"'), "bad_amount"),
         (record(timestamp='"2024-01-01 00:00:00\\n"'), "bad_timestamp"),
         (record(amount="1.5e1"), None),
         (record(amount='"7.500"'), None),
         (record(createdAt='"[2024, 1, 1, 1, 0]"'), None),
+        (record(amount="5." + "0" * 40), None),
     ]
     rows = [("k", 0, i, dt.datetime(2024, 1, 1), v) for i, (v, _) in enumerate(cases)]
     raw = spark.createDataFrame(rows, "key string, source_partition int, seq long, record_ts timestamp, value string")
@@ -151,4 +154,4 @@ def test_only_strict_json_decodes(spark):
     reasons = {r["seq"]: r["reason"] for r in wire.quarantine_malformed(raw).collect()}
     assert reasons == {i: reason for i, (_, reason) in enumerate(cases) if reason}
     decoded = {r["seq"]: (r["amount"], r["created_at"]) for r in wire.decode_records(raw).collect()}
-    assert decoded == {8: (Decimal("15.00"), None), 9: (Decimal("7.50"), None), 10: (Decimal("5.00"), None)}
+    assert decoded == {10: (Decimal("15.00"), None), 11: (Decimal("7.50"), None), 12: (Decimal("5.00"), None), 13: (Decimal("5.00"), None)}
