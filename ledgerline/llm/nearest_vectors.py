@@ -5,7 +5,8 @@ balanced clusters wherever the vectors are dense.  Every vector goes to the list
 nearest centroid, and one near a boundary also to the lists of other centroids that
 are about as near.  Centroids are found by walking a graph that links each to its
 neighbours.  A query reads the lists whose centroid is at most some ratio farther than the
-nearest one, and is compared with their vectors exactly.
+nearest one, and is compared with their vectors exactly.  The ratio is measured: it is the one at which
+some of the queries, searched exactly, would have found nearly all of their neighbours.
 
 Equal vectors are one entry with its smallest ids, so copies of a vector cost
 nothing, and long lists are cut into blocks for different tasks.
@@ -25,6 +26,10 @@ from pyspark.sql import functions as F
 from ledgerline.session import checkpoint_dir
 
 
+MOST_COPIES = 4  # lists that hold one vector
+GRAPH_LISTS = 24  # lists that a query finds by the graph alone
+
+
 @dataclass(frozen=True)
 class CentroidGraph:
     """Cluster centres, each with links to its nearest others, and the entry points of a search.
@@ -81,6 +86,29 @@ class CentroidGraph:
         return ids, near
 
 
+    def all_distances(self, points: np.ndarray) -> np.ndarray:
+        square = (points**2).sum(axis=1)[:, None] - 2 * points @ self.centroids.T + (self.centroids**2).sum(axis=1)
+        return np.sqrt(np.maximum(square, 0))
+
+    def lists_within(self, points: np.ndarray, ratio: float, sizes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """The lists that each point reads, as pairs (point, list): all up to ``ratio`` times as far as the
+        nearest, and more until they hold ``rows`` rows.  Points that read more than the graph search
+        keeps are compared with all centroids."""
+
+        def reading(ids: np.ndarray, near: np.ndarray) -> np.ndarray:
+            own = np.where(ids >= 0, sizes[ids], 0)
+            return (near <= ratio * near[:, :1] + 1e-12) | (np.cumsum(own, axis=1) - own < rows)
+
+        ids, near = self.search(points, GRAPH_LISTS)
+        read = reading(ids, near)
+        more = read[:, -1]
+        point, place = np.nonzero(read & ~more[:, None])
+        near = self.all_distances(points[more])
+        order = np.argsort(near, axis=1, kind="stable")
+        wide, at = np.nonzero(reading(order, np.take_along_axis(near, order, axis=1)))
+        return np.concatenate([point, np.flatnonzero(more)[wide]]), np.concatenate([ids[point, place], order[wide, at]])
+
+
 def centroid_graph(sample: np.ndarray, largest: float, part: int, degree: int = 16) -> CentroidGraph:
     """Clusters of at most ``part`` sampled vectors, from halving along the direction in which they spread most."""
     graph = CentroidGraph(np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0), largest)
@@ -107,12 +135,58 @@ def centroid_graph(sample: np.ndarray, largest: float, part: int, degree: int =
     return CentroidGraph(centres, links, np.arange(0, len(centres), max(1, int(len(centres) ** 0.5) // 2)), largest)
 
 
-def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """All inner products, each summed in order of the components, so that equal vectors get equal values."""
-    out = np.zeros((len(a), len(b)))
-    for x, y in zip(a.T, b.T, strict=True):
-        out += x[:, None] * y[None, :]
-    return out
+def best_pairs(asking: np.ndarray, known: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each asking vector, at least its ``k`` known ones with the largest inner products, all ties included, as (asking, known, score).
+
+    Each score is summed in order of the components, so that equal vectors get equal scores.
+    """
+    rough = asking @ known.T
+    least = -np.partition(-rough, min(k, len(known)) - 1, axis=1)[:, min(k, len(known)) - 1 :][:, :1]
+    rounding = 1e-12 * np.linalg.norm(asking, axis=1, keepdims=True) * np.linalg.norm(known, axis=1).max() * len(known.T)
+    row, column = np.nonzero(rough >= least - rounding)
+    score = np.zeros(len(row))
+    for x, y in zip(asking.T, known.T, strict=True):
+        score += x[row] * y[column]
+    return row, column, score
+
+
+def _unit(points: np.ndarray) -> np.ndarray:
+    """Queries in the space of the centroids: a query's length changes no order, and its further component is 0."""
+    return np.column_stack([points / np.linalg.norm(points, axis=1, keepdims=True), np.zeros(len(points))])
+
+
+def measured_ratio(postings: DataFrame, judges: list, graph: CentroidGraph, k: int, recall: float) -> float:
+    """The least distance ratio at which the ``judges`` (``vector``, ``entry``) find the share ``recall`` of their ``k`` nearest entries.
+
+    The judges are compared with every posting (``list``, ``vector``, ``ids``), exactly.
+    """
+    if not judges:
+        return 1.0
+    asking = np.array([j["vector"] for j in judges])
+    keep = MOST_COPIES * (k + 1)  # an entry stands in several lists
+
+    def best(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            score = asking @ np.stack(batch["vector"].to_numpy(zero_copy_only=False)).T
+            top = np.argpartition(-score, min(keep, batch.num_rows) - 1, axis=1)[:, :keep]
+            judge = np.repeat(np.arange(len(asking)), top.shape[1])
+            columns = [judge, np.take_along_axis(score, top, 1).ravel(), batch["list"].to_numpy()[top.ravel()], batch["entry"].to_numpy()[top.ravel()]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["judge", "score", "list", "entry"])
+
+    first = Window.partitionBy("judge").orderBy(F.desc("score"), "entry")
+    scored = postings.select("list", "vector", F.element_at("ids", 1).alias("entry")).mapInArrow(best, "judge long, score double, list long, entry long")
+    found = scored.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= keep).toPandas()
+    apart = graph.all_distances(_unit(asking))
+    apart /= np.maximum(apart.min(axis=1, keepdims=True), 1e-12)
+    found["ratio"] = apart[found["judge"], found["list"]]
+    needed = []
+    for judge, own in found.groupby("judge"):
+        entries = own[own["entry"] != judges[judge]["entry"]].groupby("entry").agg({"score": "max", "ratio": "min"})
+        needed.append(entries.nlargest(k, "score")["ratio"])
+    needed = pd.concat(needed)
+    return float(np.quantile(needed, recall, method="higher")) if len(needed) else 1.0
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -137,17 +211,18 @@ def nearest(
     sample_rows: int = 50_000,
     list_rows: int = 200,
     boundary: float = 1.1,
-    reach: float = 1.6,
-    most_lists: int = 64,
-    block_rows: int = 5_000,
+    recall: float = 0.95,
+    judges: int = 100,
+    shard_rows: int = 20_000,
 ) -> DataFrame:
     """The ``k`` nearest other vectors of each query: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     ``is_query`` is a condition on ``vec_id``.  ``score`` is the inner product of the vectors as given;
     ties go to the smaller id.  Clusters are fitted on about ``sample_rows`` rows, and
     all rows are indexed.  A vector is in the lists of centroids up to
-    ``boundary`` times as far as its nearest, and a query reads those up to ``reach``
-    times, ``most_lists`` at most.  Rows without an id or with an unusable vector take no
+    ``boundary`` times as far as its nearest.  A query reads those up to the ratio at which
+    ``judges`` of the queries find the share ``recall`` of their neighbours, however many lists that takes, and
+    at least as many as hold ``k`` others.  Rows without an id or with an unusable vector take no
     part; repeated rows count as rows of their own.  An empty table gives no rows.
     """
     spark = vectors.sparkSession
@@ -168,55 +243,75 @@ def nearest(
     share = min(1.0, sample_rows / size["n"])
     sampled = F.pmod(F.xxhash64(F.element_at("ids", 1)), F.lit(1_000_000)) < int(share * 1_000_000)
     sample = np.array([r["vector"] for r in entries.filter(sampled).select("vector").collect()] or [entries.first()["vector"]])
-    graph = spark.sparkContext.broadcast(centroid_graph(sample, float(size["longest"]) ** 0.5, max(1, int(list_rows * share))))
-
-    def lists(ratio: float, most: int, unit: bool):
-        def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    part = batch.slice(at, 500)
-                    points = np.stack(part["vector"].to_numpy(zero_copy_only=False))
-                    if unit:  # a query's length changes no order; its further component is 0
-                        points = np.column_stack([points / np.linalg.norm(points, axis=1, keepdims=True), np.zeros(len(points))])
-                    else:
-                        points = graph.value.lifted(points)
-                    ids, near = graph.value.search(points, most)
-                    row, column = np.nonzero((near <= ratio * near[:, :1] + 1e-12) & (ids >= 0))
-                    taken = [c.take(pa.array(row)) for c in part.columns]
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[row, column]), *taken], ["list", *part.schema.names])
-
-        return assign
-
-    postings = entries.mapInArrow(lists(boundary, 8, False), "list long, vector array<double>, ids array<long>").checkpoint()
-    blocks = postings.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
-    sizes = blocks.collect()  # no more rows than centroids
-
-    def with_blocks(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(spark.createDataFrame(sizes, "list long, blocks int")), "list")
-
-    postings = with_blocks(postings).withColumn("block", F.pmod(F.xxhash64("ids"), F.col("blocks")).cast("int"))
+    clusters = centroid_graph(sample, float(size["longest"]) ** 0.5, max(1, int(list_rows * share)))
+    graph = spark.sparkContext.broadcast(clusters)
+
+    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                ids, near = graph.value.search(graph.value.lifted(np.stack(part["vector"].to_numpy(zero_copy_only=False))), MOST_COPIES)
+                row, column = np.nonzero((near <= boundary * near[:, :1] + 1e-12) & (ids >= 0))
+                taken = [c.take(pa.array(row)) for c in part.columns]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[row, column]), *taken], ["list", *part.schema.names])
+
+    postings = entries.mapInArrow(post, "list long, vector array<double>, ids array<long>").checkpoint()
+    lengths = postings.groupBy("list").agg(F.count(F.lit(1)).alias("rows")).toPandas()  # no more rows than centroids
+    rows_in = np.zeros(len(clusters.centroids), dtype=np.int64)
+    rows_in[lengths["list"]] = lengths["rows"]
+    # Neighbouring lists share a shard of about ``shard_rows`` rows, and a longer list has several to itself.
+    lengths = lengths.sort_values("list")
+    lengths["shards"] = -(-lengths["rows"] // shard_rows)
+    together = (lengths["rows"].where(lengths["shards"] == 1, 0).cumsum() // shard_rows).to_numpy()
+    own = lengths["shards"].to_numpy() > 1
+    starts = np.flatnonzero(np.concatenate([[True], (together[1:] != together[:-1]) | own[1:] | own[:-1]]))
+    first = np.cumsum(lengths["shards"].to_numpy()[starts]) - lengths["shards"].to_numpy()[starts]
+    lengths["first"] = np.repeat(first, np.diff([*starts, len(lengths)]))
+
+    def with_shards(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(spark.createDataFrame(lengths[["list", "first", "shards"]])), "list")
+
+    postings = with_shards(postings).withColumn("shard", F.col("first") + F.pmod(F.xxhash64("ids"), F.col("shards")))
 
     asked = rows.filter(is_query)
     different = asked.groupBy("vector").agg(F.min("vec_id").alias("asked_id"))
-    queries = different.mapInArrow(lists(reach, most_lists, True), "list long, vector array<double>, asked_id long")
-    queries = with_blocks(queries).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    some = different.orderBy(F.xxhash64("asked_id"), "asked_id").limit(judges)
+    judging = entries.join(F.broadcast(some), "vector").select("vector", F.element_at("ids", 1).alias("entry")).collect()
+    ratio = measured_ratio(postings, judging, clusters, k, recall)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                points = _unit(np.stack(part["vector"].to_numpy(zero_copy_only=False)))
+                row, lists = graph.value.lists_within(points, ratio, rows_in, MOST_COPIES * (k + 1))
+                taken = [c.take(pa.array(row)) for c in part.columns]
+                yield pa.RecordBatch.from_arrays([pa.array(lists), *taken], ["list", *part.schema.names])
+
+    queries = different.mapInArrow(ask, "list long, vector array<double>, asked_id long")
+    queries = with_shards(queries).withColumn("shard", F.explode(F.sequence("first", F.col("first") + F.col("shards") - 1)))
 
     def compare(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        """Each query's best entries of one block."""
-        out = []
+        """Each query's best entries of one shard."""
+        found = []
         if len(asking) and len(there):
-            first = there["ids"].str[0].to_numpy()
-            there = there.iloc[np.argsort(first, kind="stable")]
+            entry = there["ids"].str[0].to_numpy()
             known = np.stack(there["vector"].to_numpy())
-            for at in range(0, len(asking), 500):
-                part = asking.iloc[at : at + 500]
-                score = inner_products(np.stack(part["vector"].to_numpy()), known)
-                best = np.argsort(-score, axis=1, kind="stable")[:, : k + 1]
-                found = {"asked_id": np.repeat(part["asked_id"].to_numpy(), best.shape[1]), "ids": there["ids"].to_numpy()[best.ravel()]}
-                out.append(pd.DataFrame(found | {"score": np.take_along_axis(score, best, 1).ravel()}))
-        return pd.concat(out) if out else pd.DataFrame({"asked_id": [], "ids": [], "score": []})
-
-    met = queries.groupBy("list", "block").cogroup(postings.groupBy("list", "block")).applyInPandas(compare, "asked_id long, ids array<long>, score double")
+            places = there.groupby("list").indices
+            for number, own in asking.groupby("list").indices.items():
+                for at in range(0, len(own) if number in places else 0, 500):
+                    part = asking.iloc[own[at : at + 500]]
+                    row, column, score = best_pairs(np.stack(part["vector"].to_numpy()), known[places[number]], k + 1)
+                    found.append(pd.DataFrame({"asked_id": part["asked_id"].to_numpy()[row], "at": places[number][column], "score": score}))
+        if not found:
+            return pd.DataFrame({"asked_id": [], "ids": [], "score": []}, dtype=object)
+        found = pd.concat(found)
+        found["entry"] = entry[found["at"]]
+        found = found.sort_values(["asked_id", "score", "entry"], ascending=[True, False, True]).drop_duplicates(["asked_id", "entry"])
+        found = found[found.groupby("asked_id").cumcount() <= k]
+        return pd.DataFrame({"asked_id": found["asked_id"], "ids": there["ids"].to_numpy()[found["at"]], "score": found["score"]})
+
+    met = queries.groupBy("shard").cogroup(postings.groupBy("shard")).applyInPandas(compare, "asked_id long, ids array<long>, score double")
     # A vector met in several lists counts once.
     found = met.withColumn("vec_id", F.explode("ids")).groupBy("asked_id", "vec_id").agg(F.max("score").alias("score"))
     order = [F.desc("score"), "vec_id"]

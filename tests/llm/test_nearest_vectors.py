@@ -24,7 +24,7 @@ def test_finds_nine_of_ten_neighbours_and_scores_them_exactly(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 24))
     vectors = np.concatenate([centres[rng.integers(0, 60, 4000)] + 0.4 * rng.normal(size=(4000, 24)), np.repeat(centres[:1], 300, axis=0)])
-    rows = nearest(table(spark, vectors), F.col("vec_id") % 20 == 0, k=20, sample_rows=2000, list_rows=100, block_rows=150).collect()
+    rows = nearest(table(spark, vectors), F.col("vec_id") % 20 == 0, k=20, sample_rows=2000, list_rows=100, shard_rows=150).collect()
     expected = brute_force(vectors, range(0, len(vectors), 20), 20)
     found = {}
     exact = vectors.astype(np.float32).astype(np.float64)
@@ -40,6 +40,17 @@ def test_finds_nine_of_ten_neighbours_and_scores_them_exactly(spark):
     assert hits >= 0.95 * 20 * len(expected)
 
 
+def test_recall_holds_where_a_query_needs_hundreds_of_lists(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(9000, 32))  # no clusters at all, the hardest case
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = nearest(table(spark, vectors), F.col("vec_id") % 30 == 0, k=20, sample_rows=9000, list_rows=5).collect()
+    expected = brute_force(vectors, range(0, len(vectors), 30), 20)
+    found = {q: {r["vec_id"] for r in rows if r["query_id"] == q} for q in expected}
+    assert all(len(own) == 20 for own in found.values())
+    assert sum(len(found[q] & set(own)) for q, own in expected.items()) >= 0.92 * 20 * len(expected)
+
+
 def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     nan, inf = float("nan"), float("inf")
     vectors = [[1, 0], None, [0, 0], [nan, 1], [1, None], [inf, 0], [2, 0], [2, 0], [-1, 0], [1, 2, 3], []]
