@@ -61,15 +61,15 @@ class LanguageCode:
     weights: np.ndarray
     trust: np.ndarray
 
-    def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Best language, its score from 0 to 1, and whether the runner-up is about as near."""
+    def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Best language, its score from 0 to 1, whether the runner-up is about as near, and the distance to the best one."""
         loss = np.logaddexp(0, -margins[:, None, :] * self.codewords[None])
         distance = (loss * self.trust[None]).sum(axis=2)
         gain = np.exp(4 * (distance.min(axis=1, keepdims=True) - distance))
         score = gain / gain.sum(axis=1, keepdims=True)
         ranked = np.sort(score, axis=1)
         close = ranked[:, -2] > 0.8 * ranked[:, -1] if len(self.languages) > 1 else np.zeros(len(score), dtype=bool)
-        return distance.argmin(axis=1), score.max(axis=1), close
+        return distance.argmin(axis=1), score.max(axis=1), close, distance.min(axis=1)
 
 
 def codewords(n: int) -> np.ndarray:
@@ -127,13 +127,13 @@ def learn(labelled: DataFrame) -> LanguageCode | None:
 
 
 def with_language(docs: DataFrame, code: LanguageCode | None, column: str = "language") -> DataFrame:
-    """Adds (or replaces) a struct column: ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``, from the whole ``text``.
+    """Adds (or replaces) a struct column: ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` and ``distance``, from the whole ``text``.
 
     A null text, a text without letters, or any text if nothing was learned gives
-    ``und`` with score 0.  Rows and their other columns stay as they are.
+    ``und`` with score 0.  ``distance`` is how far the text is from the nearest codeword.  Rows and their other columns stay as they are.
     """
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.withColumn(column, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), (~known).alias("ambiguous")))
+    rows = docs.withColumn(column, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), (~known).alias("ambiguous"), F.lit(0.0).alias("distance")))
     if code is None:
         return rows
     shared = docs.sparkSession.sparkContext.broadcast(code)  # one weight per n-gram bucket and bit
@@ -145,12 +145,12 @@ def with_language(docs: DataFrame, code: LanguageCode | None, column: str = "lan
             for first, end, data, offsets in byte_slices(batch["text"]):
                 grams, starts = gram_buckets(data, offsets)
                 total = sum(np.add.reduceat(model.weights[g], starts[:-1], axis=0) for g in grams.T)
-                best, score, close = model.decode(total / (np.diff(starts)[:, None] * len(GRAM_SIZES)))
+                best, score, close, distance = model.decode(total / (np.diff(starts)[:, None] * len(GRAM_SIZES)))
                 part = batch.slice(first, end - first)
                 blank = part[column].field("ambiguous").to_numpy(zero_copy_only=False)
                 found = pa.StructArray.from_arrays(
-                    [pa.array(names[np.where(blank, -1, best)]), pa.array(np.where(blank, 0.0, score)), pa.array(close | blank)],
-                    ["lang_pred", "score", "ambiguous"],
+                    [pa.array(names[np.where(blank, -1, best)]), pa.array(np.where(blank, 0.0, score)), pa.array(close | blank), pa.array(np.where(blank, 0.0, distance))],
+                    ["lang_pred", "score", "ambiguous", "distance"],
                 )
                 at = part.schema.get_field_index(column)
                 yield pa.RecordBatch.from_arrays([found if k == at else c for k, c in enumerate(part.columns)], part.schema.names)
@@ -162,3 +162,26 @@ def predict_language(docs: DataFrame, code: LanguageCode | None) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``ambiguous`` of every row, as ``with_language`` finds them."""
     rows = with_language(docs.select(F.col("doc_id").cast("long"), "text"), code)
     return rows.select("doc_id", "language.lang_pred", "language.score", "language.ambiguous")
+
+
+def _length_class() -> F.Column:
+    """Texts up to four times as long as each other; short ones lie farther from every codeword."""
+    return F.floor(F.log2(F.octet_length("text") + 1) / 2)
+
+
+def distance_limits(labelled: DataFrame, column: str = "language", share: float = 0.9999, slack: float = 1.1) -> dict[int, float]:
+    """How far texts of a known language lie from their codeword at most, by length, from rows that ``with_language`` completed.
+
+    A few odd texts (1 - ``share``) do not count, and ``slack`` leaves room for texts like the others.
+    """
+    far = F.percentile_approx(f"{column}.distance", share, 100_000) * slack
+    known = labelled.filter(F.col(column)["lang_pred"] != UNDETERMINED)
+    return {r["length"]: r["far"] for r in known.groupBy(_length_class().alias("length")).agg(far.alias("far")).collect()}
+
+
+def in_known_language(limits: dict[int, float], column: str = "language") -> F.Column:
+    """Whether a row that ``with_language`` completed has letters and is no farther from its codeword than ``limits`` allow."""
+    limit = F.lit(float("inf"))
+    for length, far in limits.items():
+        limit = F.when(_length_class() == length, far).otherwise(limit)
+    return (F.col(column)["lang_pred"] != UNDETERMINED) & (F.col(column)["distance"] <= limit)
