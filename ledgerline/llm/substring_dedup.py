@@ -11,7 +11,8 @@ all.  A count-min sketch finds most of them first:
 3. Back in its document, a window is a repetition unless this document is that
    first one and it is the window's first place there.
 
-A full sketch would only let more windows through; none is lost.
+The sketch grows with the corpus, so that about one single window in forty passes it,
+up to a limit of memory.  Beyond that limit more single windows pass; none is ever lost.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ CORE = 8
 PLACE_BITS = 30
 SLOT_FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 LAST_ID = (1 << 63) - 1
+# Text has about one core for every 50 bytes, which leaves five slots of six at 0.
+BYTES_PER_SLOT = 8
+FEWEST_SLOTS = 1 << 16
 
 
 def _lowest(values: np.ndarray, span: int) -> np.ndarray:
@@ -66,10 +70,18 @@ def windows_of(words: np.ndarray, first: np.ndarray, size: int) -> Windows:
     return Windows(at, hashes[core_at], core_at)
 
 
-def _slots(cores: np.ndarray, bits: int) -> list[np.ndarray]:
-    """A slot in each row of the sketch; rows follow each other."""
+def slots_for(docs: DataFrame, most_bytes: int) -> int:
+    """The slots of a sketch row that suit the corpus; all rows together take ``most_bytes`` at most."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(FEWEST_SLOTS, min(size // BYTES_PER_SLOT, most_bytes * 8 // len(SLOT_FACTORS)))
+
+
+def _slots(cores: np.ndarray, width: int) -> list[np.ndarray]:
+    """A slot in each row of the sketch; rows of ``width`` slots follow each other."""
+    half = np.uint64(32)
     return [
-        ((cores * np.uint64(f)) >> np.uint64(64 - bits)).astype(np.int64) + (row << bits) for row, f in enumerate(SLOT_FACTORS)
+        ((((cores * np.uint64(f)) >> half) * np.uint64(width)) >> half).astype(np.int64) + row * width
+        for row, f in enumerate(SLOT_FACTORS)
     ]
 
 
@@ -78,7 +90,7 @@ def _hashed_words(data: np.ndarray, offsets: np.ndarray, seed: int = 1) -> tuple
     return word_hashes(data, starts, ends, seed), first
 
 
-def repeated_slots(docs: DataFrame, size: int, bits: int) -> np.ndarray:
+def repeated_slots(docs: DataFrame, size: int, width: int) -> np.ndarray:
     """One bit per slot of the merged sketch: whether it counted more than once."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +98,7 @@ def repeated_slots(docs: DataFrame, size: int, bits: int) -> np.ndarray:
             for _, _, data, offsets in byte_slices(batch["text"]):
                 found = windows_of(*_hashed_words(data, offsets), size)
                 cores = found.core[np.flatnonzero(np.diff(found.core_at, prepend=-1))]  # each place once
-                slot, n = np.unique(np.concatenate(_slots(cores, bits)), return_counts=True)
+                slot, n = np.unique(np.concatenate(_slots(cores, width)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(np.minimum(n, 2).astype(np.int32))], ["slot", "n"])
 
     slots = docs.select("text").mapInArrow(count, "slot long, n int").groupBy("slot").agg(F.sum("n").alias("n")).filter("n > 1")
@@ -94,16 +106,17 @@ def repeated_slots(docs: DataFrame, size: int, bits: int) -> np.ndarray:
     maps = slots.select((F.col("slot") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
     )
-    out = np.zeros(len(SLOT_FACTORS) << bits >> 3, dtype=np.uint8)
+    out = np.zeros(len(SLOT_FACTORS) * width // 8 + 1, dtype=np.uint8)
     for row in maps.toLocalIterator():
         part = np.frombuffer(row["bits"], dtype=np.uint8)
-        out[(row["part"] - 1) * len(part) :][: len(part)] = part[: len(out)]
+        place = out[(row["part"] - 1) * len(part) :][: len(part)]
+        place[:] = part[: len(place)]
     return out
 
 
-def _may_repeat(found: Windows, sketch: np.ndarray, bits: int) -> np.ndarray:
+def _may_repeat(found: Windows, sketch: np.ndarray, width: int) -> np.ndarray:
     answer = np.ones(len(found.at), dtype=bool)
-    for slot in _slots(found.core, bits):
+    for slot in _slots(found.core, width):
         answer &= (sketch[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
     return answer
 
@@ -118,25 +131,26 @@ def _first_places(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def remove_repeats(docs: DataFrame, size: int = 20, sketch_bits: int = 26) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 20, most_sketch_bytes: int = 384 << 20) -> DataFrame:
     """Removes every word covered by a window of ``size`` words that also starts earlier.
 
     Earlier means in a document with a smaller id, or before in the same one.
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the other words,
     joined by blanks) and ``kept_sha256`` per row.  A null or empty text has no words.
     Rows without an id come after all others; rows that share an id are each
-    judged against other ids and themselves.  The sketch has two rows of
-    2**``sketch_bits`` slots, a bit each, which every executor holds.
+    judged against other ids and themselves.  Every Python worker
+    holds the sketch, which takes a 32nd of the corpus but ``most_sketch_bytes`` at most.
     """
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), "text")
-    shared = spark.sparkContext.broadcast(repeated_slots(docs, size, sketch_bits))
+    width = slots_for(docs, most_sketch_bytes)
+    shared = spark.sparkContext.broadcast(repeated_slots(docs, size, width))
 
     def suspects(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """First word, text, hash and whether first in the text, of each window that may be repeated; and words per text."""
         words, first = _hashed_words(data, offsets)
         found = windows_of(words, first, size)
-        at = found.at[_may_repeat(found, shared.value, sketch_bits)]
+        at = found.at[_may_repeat(found, shared.value, width)]
         text = np.searchsorted(first, at, "right") - 1
         hashes = run_hashes(words, size)[at] if len(at) else np.zeros(0, dtype=np.uint64)
         return first, at, text, hashes

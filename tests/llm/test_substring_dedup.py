@@ -1,9 +1,11 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from ledgerline.llm.substring_dedup import remove_repeats
+from ledgerline.llm import substring_dedup
+from ledgerline.llm.substring_dedup import remove_repeats, repeated_slots, slots_for
 
 from .texts import ODD_TEXTS, documents, sentence
 
@@ -22,8 +24,10 @@ def plain_removal(texts: dict[int, str | None], size: int) -> dict[int, tuple[in
     return out
 
 
-@pytest.mark.parametrize(("size", "sketch_bits"), [(20, 20), (20, 15), (5, 18), (1, 18)])
-def test_equals_looking_up_every_window(spark, size, sketch_bits):
+# 64 slots let every window through.
+@pytest.mark.parametrize(("size", "fewest_slots"), [(20, 1 << 20), (20, 1 << 15), (20, 64), (20, 33_333), (5, 1 << 18), (1, 1 << 18)])
+def test_equals_looking_up_every_window(spark, monkeypatch, size, fewest_slots):
+    monkeypatch.setattr(substring_dedup, "FEWEST_SLOTS", fewest_slots)
     rng = random.Random(size)
     passages = [sentence(rng, n) for n in (19, 20, 21, 60, 400)]
     texts = [*ODD_TEXTS, "same " * 70]
@@ -32,7 +36,7 @@ def test_equals_looking_up_every_window(spark, size, sketch_bits):
     texts += [texts[-1]] * 5 + [passages[1], passages[1] + " more"]
     ids = rng.sample(range(1000), len(texts))
     expected = plain_removal(dict(zip(ids, texts, strict=True)), size)
-    rows = remove_repeats(documents(spark, texts, ids), size, sketch_bits).collect()
+    rows = remove_repeats(documents(spark, texts, ids), size, most_sketch_bytes=0).collect()
     assert len(rows) == len(texts)
     for r in rows:
         n_words, n_removed, kept = expected[r["doc_id"]]
@@ -42,6 +46,17 @@ def test_equals_looking_up_every_window(spark, size, sketch_bits):
 
 def test_missing_ids_come_last_and_an_empty_table_is_fine(spark):
     text = " ".join(map(str, range(30)))
-    rows = remove_repeats(documents(spark, [text, text], [None, 9]), sketch_bits=16).collect()
+    rows = remove_repeats(documents(spark, [text, text], [None, 9])).collect()
     assert {r["doc_id"]: r["n_removed"] for r in rows} == {9: 0, None: 30}
-    assert remove_repeats(documents(spark, []), sketch_bits=16).count() == 0
+    assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_the_sketch_grows_with_the_corpus_up_to_its_limit(spark):
+    rng = random.Random(3)
+    docs = documents(spark, [sentence(rng, 2000) for _ in range(120)]).cache()
+    width = slots_for(docs, 1 << 30)
+    assert width > substring_dedup.FEWEST_SLOTS
+    full = np.unpackbits(repeated_slots(docs, 20, width)).mean()
+    assert full < 0.05  # slots that let a window through although no text is repeated
+    assert slots_for(docs, 20_000) == 80_000
+    assert slots_for(documents(spark, []), 1 << 30) == substring_dedup.FEWEST_SLOTS
