@@ -37,7 +37,12 @@ def send_status_events(events: DataFrame, acks: DataFrame) -> DataFrame:
         "source_partition", "seq", "transaction_id", "customer_id", "type", "amount", "ts"
     ))
     acked = acks.dropDuplicates(["seq"]).select("seq", "delivered", "acked_at")
-    return records.join(acked, "seq").select(
+    return acknowledged(records.join(acked, "seq"))
+
+
+def acknowledged(pairs: DataFrame) -> DataFrame:
+    """The send status events of records joined to their acknowledgements."""
+    return pairs.select(
         "source_partition",
         "seq",
         F.coalesce(F.col("transaction_id"), generated_id(F.lit("send"), "source_partition", "seq")).alias("transaction_id"),

@@ -20,6 +20,7 @@ from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_position
 from ledgerline.plans.dataflow import run_dataflow, topic_records
 from ledgerline.session import checkpoint_dir
 from ledgerline.sources import wire
+from ledgerline.sources.sinks import JSON_OPTIONS, publish_once, read_version, write_version
 from ledgerline.sources.tables import read_table, table_path, topic_path
 from ledgerline.streaming.feed import feed_outcomes, start_raw_feed
 
@@ -478,17 +479,22 @@ def mark_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marked(spark, data_dir, "FAILED")
 
 
-def transaction_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid record with its risk score, send status, posting outcome and whether it was part of an alert."""
+def transaction_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each valid record with its risk score, send status, posting outcome and whether it was part of an alert.
+
+    Stored as a new version of the table ``transaction-facts`` under ``root`` (a new folder without one).
+    """
     scores = ["high_risk", "needs_approval", "risk_score"]
     posted = _postings(spark, data_dir, ledger.POSTING_COLUMNS + scores, risk_evaluation(spark, data_dir))
     sends = send_status_events(spark, data_dir).select("source_partition", "seq", F.col("status").alias("send_status"))
     kept = activity.with_lateness(counted_records(_events(spark, data_dir), ["key", *RECORD_ID, "record_ts"])).filter(~F.col("late_5min"))
     alerted = activity.records_in_alerts(kept).withColumn("_alerted", F.lit(True))
-    return posted.join(sends, RECORD_ID, "left").join(alerted, RECORD_ID, "left").select(
+    facts = posted.join(sends, RECORD_ID, "left").join(alerted, RECORD_ID, "left").select(
         *RECORD_ID, "key", "record_ts", "transaction_id", "customer_id", "type", "amount", "ts", *scores, "send_status",
         F.col("status").alias("posting_status"), "failure_reason", "balance_after", F.coalesce("_alerted", F.lit(False)).alias("in_alert"),
     )
+    table = f"{root or _run_folder(spark)}/transaction-facts"
+    return read_version(spark, table, write_version(facts, table))
 
 
 # ---------------------------------------------------------------- audit
@@ -583,12 +589,16 @@ def raw_feed_to_accounts(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
-def stamp_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incoming records, keyed by customer, with an id, a time and status PENDING where they lack them."""
+def stamp_new_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Incoming records, with an id, a time and status PENDING where they lack them, published to the transactions topic.
+
+    Returns what the topic under ``root`` holds (used as in ``analytics_dataflow``).  A record that it holds
+    already is not published again.
+    """
+    topic = f"{root or _run_folder(spark)}/transactions"
     records = distinct_records(_events(spark, data_dir).select(*RECORD_ID, "transaction_id", "customer_id", "type", "amount", "ts", "status"))
-    return stamp_new(records).select(
-        F.col("customer_id").alias("key"), *RECORD_ID, "transaction_id", "customer_id", "type", "amount", "ts", "status"
-    )
+    publish_once(stamp_new(records), topic, RECORD_ID)
+    return spark.read.parquet(topic).select("key", F.from_json("value", records.schema, JSON_OPTIONS).alias("v")).select("key", "v.*")
 
 
 # ---------------------------------------------------------------- graph

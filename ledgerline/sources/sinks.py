@@ -27,6 +27,20 @@ def publish_records(df: DataFrame, path: str, key: Column | str = "customer_id")
     ).parquet(path)
 
 
+def publish_once(df: DataFrame, path: str, ids: list[str], key: str = "customer_id") -> None:
+    """Append the rows that the topic at ``path`` does not hold yet, as ``key`` / ``value`` records with their ``ids``.
+
+    ``ids`` are never null and name a row once.  A run that stopped halfway is completed by the next.
+    """
+    spark = df.sparkSession
+    records = df.select(*ids, F.col(key).cast("string").alias("key"), F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("value"))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        held = spark.read.schema(records.schema).parquet(path).select(*ids)
+        records = records.join(held, ids, "left_anti")
+    records.write.mode("append").parquet(path)
+
+
 def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
     """Version numbers under ``root``; a write that failed leaves one that is not complete."""
     jvm = spark.sparkContext._jvm

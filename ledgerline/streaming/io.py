@@ -24,14 +24,17 @@ def read_topic(
     return reader.parquet(path)
 
 
-def drop_copies(topic: DataFrame, keys: tuple[str, ...] = ("source_partition", "seq")) -> DataFrame:
-    """Each record of a topic once.
+def drop_copies(
+    topic: DataFrame, keys: tuple[str, ...] = ("source_partition", "seq"), delay: str = COPY_DELAY, read_at: str | None = None
+) -> DataFrame:
+    """Each record of a topic once, with the time of reading as ``read_at`` if that is named.
 
     The watermark that bounds the state is on the time of reading (the same if a batch is
     retried), so no record is late, however old it or its file is.
     """
-    read = topic.withColumn("_read_at", F.current_timestamp())
-    return read.withWatermark("_read_at", COPY_DELAY).dropDuplicatesWithinWatermark([*keys]).drop("_read_at")
+    time = read_at or "_read_at"
+    once = topic.withColumn(time, F.current_timestamp()).withWatermark(time, delay).dropDuplicatesWithinWatermark([*keys])
+    return once if read_at else once.drop(time)
 
 
 def keyed_json(df: DataFrame, key: Column | str, value_cols: list[str] | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline.functions.quality import invalid_reason
+from ledgerline.functions.records import stamp_new
 from ledgerline.functions.risk import flag_large
 from ledgerline.functions.validity import is_large, is_valid
 from ledgerline.operators import activity, audit, reports, rules
@@ -24,7 +25,7 @@ from ledgerline.schemas import (
 from ledgerline.sources import wire
 from ledgerline.sources.sinks import JSON_OPTIONS
 from ledgerline.streaming import state as st
-from ledgerline.streaming.io import drop_copies, exists, keyed_json, read_topic, write_batch
+from ledgerline.streaming.io import COPY_DELAY, drop_copies, exists, keyed_json, read_output, read_topic, write_batch
 from ledgerline.streaming.windows import publish_windows
 
 ENVELOPE = ["key", "source_partition", "seq", "record_ts"]
@@ -316,27 +317,60 @@ def accounts_as_of(spark: SparkSession, base: DataFrame, account_changes_dir: st
     )
 
 
+SENT_COLUMNS = ["source_partition", "seq", "transaction_id", "customer_id", "type", "amount", "ts"]
 SEND_EVENT_COLUMNS = ["source_partition", "seq", "transaction_id", "customer_id", "type", "amount", "ts", "status"]
 
 
 def start_send_status_events(
     spark: SparkSession, events_dir: str, acks_dir: str, logs_dir: str, checkpoint: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, wait: str = COPY_DELAY,
 ) -> StreamingQuery:
-    """Send status events as acknowledgements arrive, joined to the records they acknowledge.
+    """Send status events, from the streams of records and of acknowledgements in either order.
 
-    Acknowledgements stream in; the records they refer to are looked up in the
-    landed topic for each micro-batch (a record is landed before its send is
-    acknowledged).
+    Each side waits in state for the other.  What is still alone after ``wait`` moves to a table beside
+    the checkpoint, where later arrivals find it, so no pair is lost and the topic is read once.
+    Time passes with the slower of both streams: while one stands still, the other's rows stay in state.
+    Records of several partitions that share an offset share its acknowledgement, if they are read within ``wait`` of it.
     """
-    acks = drop_copies(read_topic(spark, acks_dir, SEND_ACKS_SCHEMA, max_files_per_trigger), ("seq",))
+    sent = read_topic(spark, events_dir, TXN_EVENTS_SCHEMA, max_files_per_trigger).select(*SENT_COLUMNS)
+    acks = read_topic(spark, acks_dir, SEND_ACKS_SCHEMA, max_files_per_trigger).select(F.col("seq").alias("acked_seq"), "delivered", "acked_at")
+    sent = drop_copies(sent, delay=wait, read_at="sent_read_at")
+    acks = drop_copies(acks, ("acked_seq",), delay=wait, read_at="ack_read_at")
+    near = F.expr(f"ack_read_at between sent_read_at - interval {wait} and sent_read_at + interval {wait}")
+    pairs = sent.join(acks, (F.col("seq") == F.col("acked_seq")) & near, "full_outer").drop("sent_read_at", "ack_read_at")
+    alone_sent, alone_acks = f"{checkpoint}-alone/sent", f"{checkpoint}-alone/acknowledgements"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        found = batch.filter("seq is not null and acked_seq is not null")
+        new_sent = batch.filter("acked_seq is null").select(*SENT_COLUMNS)
+        new_acks = batch.filter("seq is null").select("acked_seq", "delivered", "acked_at")
+        write_batch(new_sent, alone_sent, batch_id)
+        write_batch(new_acks, alone_acks, batch_id)
+        same = F.col("seq") == F.col("acked_seq")
+        if not new_acks.isEmpty():
+            earlier = read_output(spark, alone_sent).filter(F.col("batch") <= batch_id).drop("batch")
+            found = found.unionByName(earlier.join(new_acks, same))
+        if not new_sent.isEmpty():
+            earlier = read_output(spark, alone_acks).filter(F.col("batch") < batch_id).drop("batch")
+            found = found.unionByName(new_sent.join(earlier, same))
+        write_batch(audit.acknowledged(found), logs_dir, batch_id)
+        batch.unpersist()
+
+    return _start(pairs, checkpoint, trigger, sink=sink, outputs=[logs_dir])
+
+
+def start_new_transactions(
+    spark: SparkSession, incoming_dir: str, topic_dir: str, checkpoint: str,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Stamp incoming transactions with what they lack and publish each once, as JSON keyed by customer."""
+    incoming = staged_events(spark, incoming_dir, max_files_per_trigger).select(*SENT_COLUMNS, "status")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        records = spark.read.schema(TXN_EVENTS_SCHEMA).parquet(events_dir)
-        events = audit.send_status_events(records.join(batch.select("seq"), "seq", "left_semi"), batch)
-        write_batch(events, logs_dir, batch_id)
+        write_batch(keyed_json(stamp_new(batch), "customer_id"), topic_dir, batch_id)
 
-    return _start(acks, checkpoint, trigger, sink=sink, outputs=[logs_dir])
+    return _start(incoming, checkpoint, trigger, sink=sink, outputs=[topic_dir])
 
 
 def start_audit_log(

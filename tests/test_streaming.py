@@ -9,10 +9,12 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import activity
 from ledgerline.plans import jobs as batch_jobs
+from ledgerline.schemas import SEND_ACKS_SCHEMA
 from ledgerline.sources.sinks import JSON_OPTIONS
 from ledgerline.sources.tables import read_table
-from ledgerline.streaming import jobs
+from ledgerline.streaming import jobs, windows
 from ledgerline.streaming.dataflow import start_dataflow
 from ledgerline.streaming.io import latest_by, read_output
 
@@ -199,6 +201,57 @@ def test_decode_and_audit_streams(spark, landed):
     assert stored.count() == stored.select("id").distinct().count() > 0
 
 
+def test_sends_and_acknowledgements_meet_however_late(spark):
+    root = tempfile.mkdtemp(prefix="ledgerline-sends-")
+    sent, acks, out = (os.path.join(root, n) for n in ("events", "acks", "logs"))
+
+    def run(sends=(), acked=()):
+        events(spark, [{"seq": s, "type": "FEE", "amount": 5} for s in sends]).coalesce(1).write.mode("append").parquet(sent)
+        rows = [(s, s % 2 == 0, None, BASE) for s in acked]
+        spark.createDataFrame(rows, SEND_ACKS_SCHEMA).coalesce(1).write.mode("append").parquet(acks)
+        jobs.start_send_status_events(spark, sent, acks, out, os.path.join(root, "ck"), AVAILABLE_NOW, wait="1 second").awaitTermination()
+        time.sleep(2.5)
+
+    run(sends=[1, 2, 3], acked=[3, 4])
+    run(sends=[5], acked=[101])
+    run(sends=[6], acked=[102])  # by now 1, 2 and the acknowledgement of 4 have left the state
+    alone = read_output(spark, os.path.join(root, "ck-alone/sent"))
+    assert {1, 2} <= {r["seq"] for r in alone.collect()}
+    run(sends=[4], acked=[1, 6])
+    run(sends=[7], acked=[103])
+    run(sends=[8], acked=[104])
+    run(sends=[9], acked=[105])
+    got = sorted((r["seq"], r["status"]) for r in read_output(spark, out).collect())
+    assert got == [(1, "FAILED"), (3, "FAILED"), (4, "SENT"), (6, "SENT")]
+
+
+def test_new_transactions_are_published_once(spark, landed):
+    topic = os.path.join(landed["root"], "new-transactions")
+    run_twice(lambda **kw: jobs.start_new_transactions(spark, landed["events"], topic, **kw), os.path.join(landed["root"], "ck-new"))
+    schema = "source_partition int, seq bigint, transaction_id string, customer_id string, type string, amount decimal(15,2), status string"
+    first = batch_jobs.stamp_new_transactions(spark, DATA, os.path.join(landed["root"], "stamped"))
+    names = [c.split()[0] for c in schema.split(", ")]
+    same_rows(values(spark, topic, schema), first.select(*names))
+    stamped = first.count()
+    assert first.filter("transaction_id is null or ts is null or status is null or not key <=> customer_id").count() == 0
+    assert batch_jobs.stamp_new_transactions(spark, DATA, os.path.join(landed["root"], "stamped")).count() == stamped
+
+
+def test_window_sums_are_merged_in_levels(spark, monkeypatch):
+    monkeypatch.setattr(windows, "MERGED", 2)
+    root = tempfile.mkdtemp(prefix="ledgerline-levels-")
+    out, state = os.path.join(root, "out"), os.path.join(root, "state")
+    for batch_id in range(9):
+        rows = [{"seq": 2 * batch_id + k, "type": "FEE", "amount": 5, "record_ts": BASE + dt.timedelta(seconds=batch_id)} for k in (0, 1)]
+        for _ in range(2 if batch_id in (3, 8) else 1):  # a retried batch counts once
+            windows.publish_windows(events(spark, rows), batch_id, out, state, "late_5min",
+                                    activity.velocity_counts, activity.merged_velocity_counts)
+    counts = [r["txn_count"] for r in read_output(spark, out).orderBy("batch").select(F.from_json("value", "txn_count int").alias("v")).select("v.*").collect()]
+    assert counts == [2 * (n + 1) for n in range(9)]
+    assert [f.split("/")[-2] for f in windows.sum_folders(spark, state, 0, 9)] == ["sums-of-8", "sums"]
+    assert [f.split("/")[-2] for f in windows.sum_folders(spark, state, 0, 7)] == ["sums-of-4", "sums-of-2", "sums"]
+
+
 def test_rule_table_stream(spark, landed):
     rules_dir = os.path.join(landed["root"], "fresh-rules")
     assert jobs.publish_seed_rules(spark, rules_dir)
