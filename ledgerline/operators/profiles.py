@@ -3,7 +3,7 @@ and the one-row-per-customer overview."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.validity import is_large
@@ -103,3 +103,38 @@ def customer_overview(customers: DataFrame, accounts: DataFrame, valid: DataFram
             F.coalesce("alert_windows", F.lit(0)).cast("long").alias("alert_windows"),
         )
     )
+
+
+def contact_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The profile changes whose normalised email or phone differs from the customer's version just before."""
+    contact = ["customer_id", normalized_email().alias("email"), normalized_phone().alias("phone")]
+    versions = changes.select("change_id", "changed_at", *contact).distinct().unionByName(customers.select(*contact), allowMissingColumns=True)
+    # The profile row has no time and comes first.
+    order = Window.partitionBy("customer_id").orderBy(F.col("changed_at").asc_nulls_first(), "change_id")
+    return versions.select(
+        "change_id", "customer_id", "changed_at",
+        (F.col("email") != F.lag("email").over(order)).alias("email_changed"),
+        (F.col("phone") != F.lag("phone").over(order)).alias("phone_changed"),
+    ).filter("change_id is not null and (email_changed or phone_changed)")
+
+
+def debits_around(changes: DataFrame, debits: DataFrame) -> DataFrame:
+    """What left each changed customer's account in the day before and the day after the change.
+
+    Changes meet debits by customer and date, so a busy account's debits are spread over its days.
+    """
+    day = F.expr("interval 24 hours")
+    dates = F.sequence(F.to_date(F.col("changed_at") - day), F.to_date(F.col("changed_at") + day))
+    near = changes.select("change_id", "customer_id", "changed_at", F.explode(dates).alias("date"))
+    moved = debits.select("customer_id", "amount", "ts", F.to_date("ts").alias("date"))
+    after = (F.col("ts") >= F.col("changed_at")) & (F.col("ts") < F.col("changed_at") + day)
+    before = (F.col("ts") < F.col("changed_at")) & (F.col("ts") >= F.col("changed_at") - day)
+    sums = near.join(moved, ["customer_id", "date"]).groupBy("change_id").agg(
+        F.count_if(before).alias("debits_before"), F.sum(F.when(before, F.col("amount"))).alias("amount_before"),
+        F.count_if(after).alias("debits_after"), F.sum(F.when(after, F.col("amount"))).alias("amount_after"),
+        F.count_if(after & is_large()).alias("large_after"),
+    )
+    return changes.join(sums, "change_id", "left").select(*changes.columns, *[
+        F.coalesce(c, F.lit(0)).cast(MONEY_SUM if c.startswith("amount") else "long").alias(c)
+        for c in ("debits_before", "amount_before", "debits_after", "amount_after", "large_after")
+    ])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.records import mark_failed, mark_processed, stamp_new
 from ledgerline.functions.risk import flag_large
 from ledgerline.functions.validity import RECORD_COLUMNS, RECORD_ID, counted_records, distinct_records, is_valid, valid_records
-from ledgerline.operators import activity, audit, graph, ledger, models, profiles, reports, rolling, rules, sketches
+from ledgerline.operators import activity, audit, bursts, graph, ledger, models, profiles, reports, reversals, rolling, rules, sketches
 from ledgerline.operators.ordered import DEFAULT_BLOCK_ROWS, running_position
 from ledgerline.plans.dataflow import run_dataflow, topic_records
 from ledgerline.session import checkpoint_dir
@@ -143,6 +143,12 @@ def verification_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- activity
 
 
+def burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every burst of five or more normal records within five minutes, and whether a fixed alert window caught it."""
+    counted = counted_records(_events(spark, data_dir), ["key", *RECORD_ID, "record_ts", "amount"])
+    return bursts.mark_alerted(bursts.find_bursts(counted), velocity_alerts(spark, data_dir))
+
+
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for keys with five or more normal records in a 5-minute window, late rows dropped."""
     counts = activity.velocity_window_counts(_events(spark, data_dir))
@@ -394,6 +400,31 @@ def account_snapshot_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.closing_accounts(_postings(spark, data_dir), read_table(spark, data_dir, "account_snapshots"))
 
 
+def double_posting_reversal(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Reverses every accepted posting of a transaction after its first, and corrects the balances.
+
+    Publishes the reversals to the topic ``transaction-logs`` under ``root`` (used as in ``analytics_dataflow``), each
+    once however often this runs, and stores the corrected accounts as a new version.  Returns what was published.
+    """
+    root = root or _run_folder(spark)
+    postings = read_version(spark, f"{root}/postings", write_version(_postings(spark, data_dir), f"{root}/postings"))
+    closing = ledger.closing_accounts(postings, read_table(spark, data_dir, "account_snapshots"))
+    found = reversals.reverse_repeats(postings, closing)
+    publish_once(found, f"{root}/transaction-logs", RECORD_ID)
+    stored = spark.read.parquet(f"{root}/transaction-logs").select(F.from_json("value", found.schema, JSON_OPTIONS).alias("v")).select("v.*")
+    write_version(reversals.corrected_accounts(closing, stored), f"{root}/accounts")
+    return stored
+
+
+def contact_change_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a customer's email or phone, with the money that left the account the day before and after."""
+    changes = profiles.contact_changes(read_table(spark, data_dir, "customer_profiles"), read_table(spark, data_dir, "profile_changes"))
+    return profiles.debits_around(changes, _postings(spark, data_dir).filter(F.col("accepted") & (F.col("type") != "DEPOSIT"))).select(
+        "change_id", "customer_id", "changed_at", "email_changed", "phone_changed",
+        "debits_before", "amount_before", "debits_after", "amount_after", "large_after",
+    )
+
+
 def open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account at version 0 for every customer that has none."""
     return ledger.open_accounts(read_table(spark, data_dir, "customer_profiles"), read_table(spark, data_dir, "account_snapshots"))
