@@ -598,6 +598,25 @@ def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.quarantine_malformed(read_table(spark, data_dir, "txn_wire"))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Repairs quarantined records whose fault is only one of form and sends them back; returns each one's outcome.
+
+    Repaired records are published to the topic ``transactions`` under ``root`` (used as in ``analytics_dataflow``), each
+    once however often this runs.  The others make up a new version of the table ``quarantine``, their value unchanged.
+    """
+    root = root or _run_folder(spark)
+    checked = wire.parse_wire(malformed_records(spark, data_dir).drop("reason"), repair=True)
+    checked = read_version(spark, f"{root}/replay", write_version(checked, f"{root}/replay"))
+    decodes = F.col("reason").isNull()
+    fields = ["transaction_id", "customer_id", "type", "amount", "ts", "status"]
+    publish_once(checked.filter(decodes).select(*RECORD_ID, *fields), f"{root}/transactions", RECORD_ID)
+    write_version(checked.filter(~decodes).select("key", *RECORD_ID, "record_ts", "value", "reason"), f"{root}/quarantine")
+    return checked.select(
+        *RECORD_ID, F.when(decodes, "REPLAYED").otherwise("QUARANTINED").alias("outcome"), "reason",
+        *[F.when(decodes, F.col(c)).alias(c) for c in fields],
+    )
+
+
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown top-level JSON properties, how often they appear and where."""
     return wire.unknown_properties(read_table(spark, data_dir, "txn_wire"))

@@ -10,6 +10,8 @@ counts: one object with nothing after it, and double quotes.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,9 +61,20 @@ def _created_at(arr: Column) -> Column:
     )
 
 
-def parse_wire(raw: DataFrame) -> DataFrame:
+def _repaired(field: str, text: Column) -> Column:
+    """A property without faults of form: blanks, small letters, a T within the time, a customer named only by the key."""
+    if field == "customerId":
+        return F.coalesce(text, F.col("key"))
+    if field in ("type", "status"):
+        return F.translate(F.trim(text), ascii_lowercase, ascii_uppercase)
+    if field == "timestamp":
+        return F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})\z", "$1 $2")
+    return text
+
+
+def parse_wire(raw: DataFrame, repair: bool = False) -> DataFrame:
     """Envelope plus every field and check of the decoded record, and ``reason``
-    (null for a record that decodes)."""
+    (null for a record that decodes).  With ``repair``, faults of form are mended first."""
     j = F.from_json(F.col("value"), _TEXT_SCHEMA, _JSON_OPTIONS)
     # Read as text, a number goes through a double; read as a decimal, it keeps its digits.
     typed = F.from_json("value", f"`amount` {WIDE_AMOUNT}, `createdAt` array<int>")
@@ -75,7 +88,8 @@ def parse_wire(raw: DataFrame) -> DataFrame:
     one_object = F.col("_keys").isNotNull() & F.coalesce(F.col("_values") == 1, F.lit(False))
 
     def g(field: str) -> Column:
-        return F.col("_j").getField(field)
+        text = F.col("_j").getField(field)
+        return _repaired(field, text) if repair else text
 
     ts = _wall_time(g("timestamp"))
     amount_ok = (
