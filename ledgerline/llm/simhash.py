@@ -113,12 +113,16 @@ def _at_anchors(prints: DataFrame, threshold: int) -> DataFrame:
 
 
 def links(prints: DataFrame, threshold: int) -> DataFrame:
-    """Pairs (``src``, ``dst``) of the ``first_id`` of different fingerprints that differ in at most ``threshold`` bits."""
+    """Pairs (``src``, ``dst``) of the ``first_id`` of different fingerprints that differ in at most ``threshold`` bits.
+
+    A fingerprint visits dozens of anchors, which Spark's size estimate does not know.  The join is therefore
+    told to shuffle both sides; otherwise all visitors could be gathered on the driver for a broadcast.
+    """
     home = _at_anchors(prints, 0).alias("home")
     visitor = _at_anchors(prints, threshold).alias("visitor")
     differing = F.bit_count(F.col("home.fingerprint").bitwiseXOR(F.col("visitor.fingerprint")))
     near = (F.col("home.fingerprint") < F.col("visitor.fingerprint")) & (differing <= threshold)
-    met = home.join(visitor, (F.col("home.anchor") == F.col("visitor.anchor")) & near)
+    met = home.join(visitor.hint("merge"), (F.col("home.anchor") == F.col("visitor.anchor")) & near)
     return met.select(F.col("home.first_id").alias("src"), F.col("visitor.first_id").alias("dst"))
 
 

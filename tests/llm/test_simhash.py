@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
-from ledgerline.llm.simhash import anchors, near_duplicates
+from ledgerline.llm.simhash import anchors, links, near_duplicates
 
 from .texts import ODD_TEXTS, documents, sentence
 
@@ -59,3 +60,10 @@ def test_missing_ids_repeated_rows_and_an_empty_table(spark):
     rows = near_duplicates(documents(spark, ["a b c", "a b c", "a b c", "q"], [4, 4, None, None])).collect()
     assert sorted((r["doc_id"] or -1, r["component_id"] or -1) for r in rows) == [(-1, -1), (-1, 4), (4, 4), (4, 4)]
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_visitors_of_anchors_are_never_gathered_for_a_broadcast(spark, capsys):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("first_id"))
+    links(prints, threshold=2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
