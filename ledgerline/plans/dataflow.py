@@ -1,6 +1,6 @@
 """The whole analytics dataflow as one batch run that writes every output.
 
-The valid records are read from the topic once and staged; every output is then
+The valid records are staged once, grouped by customer; every output is then
 derived from the staged table and stored as a versioned table under ``root``.
 A run that was stopped goes on where it was: outputs that were written
 completely are kept.  ``ledgerline.streaming.dataflow`` is the continuous form.
@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.risk import flag_large
-from ledgerline.functions.validity import RECORD_COLUMNS, is_large, valid_records
+from ledgerline.functions.validity import RECORD_COLUMNS, RECORD_ID, distinct_records, is_large, is_valid
 from ledgerline.operators import activity, reports, rules
 from ledgerline.sources.sinks import has_version, read_version, write_version
 
 ALERT_COLUMNS = ["key", "window_start", "window_end", "txn_count", "message", "severity"]
 NOTICE_COLUMNS = ["key", "window_start", "window_end", "message", "severity"]
-
+# What the windowed outputs read of a counted record.
+WINDOWED_COLUMNS = ["key", *RECORD_ID, "record_ts", "amount"]
 
 # Columns that a published record holds beside its JSON value, and those left out of it.
 ENVELOPE_COLUMNS = {"window_start": "timestamp", "window_end": "timestamp", "source_partition": "int", "seq": "bigint"}
@@ -36,6 +37,16 @@ TOPICS = {
 }
 
 
+def staged_records(events: DataFrame) -> DataFrame:
+    """The valid records, each once, with the records of a customer side by side.
+
+    The shuffle that drops copies also deals the records out by ranges of customer and offset.  Outputs per customer
+    then combine most of their rows before they shuffle them, and a busy customer still spans several tasks.
+    """
+    records = events.filter(is_valid()).select(*RECORD_COLUMNS, "high_risk", "needs_approval")
+    return distinct_records(records.repartitionByRange("customer_id", *reversed(RECORD_ID)))
+
+
 def write_outputs(events: DataFrame, changes: DataFrame, root: str) -> dict[str, DataFrame]:
     """Writes every output to ``root/<output>`` and returns the stored tables."""
     spark = events.sparkSession
@@ -46,9 +57,9 @@ def write_outputs(events: DataFrame, changes: DataFrame, root: str) -> dict[str,
             write_version(build(), folder)
         return read_version(spark, folder)
 
-    valid = stored("valid-records", lambda: valid_records(events, [*RECORD_COLUMNS, "high_risk", "needs_approval"]))
+    valid = stored("valid-records", lambda: staged_records(events))
     counted = valid.filter(~is_large() & F.col("key").isNotNull()).select(*RECORD_COLUMNS)
-    timed = stored("counted-records", lambda: activity.with_lateness(counted))
+    timed = stored("counted-records", lambda: activity.with_lateness(counted.select(*WINDOWED_COLUMNS)))
     alerts = stored("suspicious-transactions", lambda: activity.velocity_alerts(
         activity.velocity_counts(timed.filter(~F.col("late_5min")))).select(*ALERT_COLUMNS))
     return {

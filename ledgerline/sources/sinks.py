@@ -59,10 +59,14 @@ def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int
 
 
 def write_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of the table at ``root``; returns its number."""
+    """Write ``df`` as the next version of the table at ``root``; returns its number.
+
+    Every version is kept, and record ids hardly repeat, so files are compressed with zstd: it
+    shrinks hexadecimal ids and JSON to about two thirds of what Spark's default leaves.
+    """
     versions = _versions(df.sparkSession, root, complete=False)
     n = (versions[-1] + 1) if versions else 1
-    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/version={n}")
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{root.rstrip('/')}/version={n}")
     return n
 
 
