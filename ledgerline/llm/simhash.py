@@ -134,15 +134,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, threshold: int = 2) -> Da
     empty and blank texts have fingerprint zero and are linked like any other.  A row
     without an id keeps its fingerprint and gets the component of that
     fingerprint, or null if no row with an id has it.  Repeated rows stay.
+
+    The joins of rows and of fingerprints shuffle both sides: a broadcast would gather a whole side on the driver.
     """
     checkpoint_dir(docs.sparkSession)
     rows = fingerprints(docs, shingle).checkpoint()
     prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     found = links(prints.filter(F.col("first_id").isNotNull()), threshold)
     component = connected_components(found).select(F.col("account_id").alias("first_id"), "component_id")
-    groups = prints.join(component, "first_id", "left").select(
+    groups = prints.join(component.hint("merge"), "first_id", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
-    return rows.join(groups, "fingerprint").select(
+    return rows.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

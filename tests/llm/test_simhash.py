@@ -67,3 +67,15 @@ def test_visitors_of_anchors_are_never_gathered_for_a_broadcast(spark, capsys):
     links(prints, threshold=2).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_rows_and_fingerprints_are_never_gathered_for_a_broadcast(spark, capsys):
+    words = [f"w{k}" for k in range(3000)]
+    texts = [" ".join(words), *(" ".join([*words, f"end{k}"]) for k in range(20))]
+    found = near_duplicates(documents(spark, texts))
+    rows = found.collect()
+    assert len({r["fingerprint"] for r in rows}) > len({r["component_id"] for r in rows})
+    found.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    for key in ("fingerprint", "first_id"):
+        assert f"SortMergeJoin [{key}#" in final and f"BroadcastHashJoin [{key}#" not in final
