rolling_daily_spend: total the last 24 hours without joining records to their totals

Symptom: rolling_daily_spend shuffled over six times what it read: 468 MB written and 594 MB read for a 73 MB log of 1,153,390 events.
Evidence: the log was scanned three times, and the steps of the running sum were shuffled again for each of the joins that found block widths, carried sums and the records; 779 CPU seconds a GB.
Fix: the step that adds a record carries its offset, so no join back is needed; only customers with more rows than a block holds are cut, and their few widths are broadcast (at most one for a million rows).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 399 s, shuffle 4.98 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.35 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 3623 -> 1359 s, shuffle 31.22 -> 7.28 GB, spill 0.57 -> 0.00 GB, read 5.70 -> 2.10 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1076 -> 436 MB; with hot keys, at 1 GB of input CPU 834 -> 382 s, shuffle 4.88 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.35 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 706 -> 436 MB.

@@ -5,7 +5,8 @@ would put that entire sequence into one task.  These helpers cut the order
 column into blocks, aggregate each block in parallel, carry the result of all
 earlier blocks into each block with a window over the small block table, and
 finish with a window inside each block.  Every window therefore sees at most one
-block of rows, however large one partition or one customer grows.
+block of rows, however large one partition or one customer grows.  Sequences that
+fit into one block are not cut and need nothing carried.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ OFFSET = "seq"
 
 
 def _range_widths(df: DataFrame, keys: list[str], order_col: str, block_rows: int) -> DataFrame:
+    """Start and width of the ranges that cut each group of more than ``block_rows`` rows."""
     stats = df.groupBy(*keys).agg(
         F.min(order_col).alias("_lo"),
         F.max(order_col).alias("_hi"),
         F.count(F.lit(1)).alias("_n"),
     )
-    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows)))
-    return stats.select(
+    n_blocks = F.ceil(F.col("_n") / F.lit(block_rows))
+    return stats.filter(F.col("_n") > block_rows).select(
         *keys,
         "_lo",
         F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / n_blocks)).cast("long").alias("_width"),
@@ -50,30 +52,29 @@ def with_blocks(
     Offsets are unique within a source partition, so ranges of ``block_rows``
     offsets hold no more rows than that of each partition, and need no statistics.
 
-    Other columns take two levels: the range is first cut into equal widths sized from the row
-    count, then every coarse range is cut again by its own row count, so a
+    Other columns take two levels, and only groups of more than ``block_rows`` rows are cut;
+    ``block`` is null in the others.  The range is first cut into equal widths sized from the row
+    count, then every coarse range that is still too large is cut again by its own row count, so a
     burst of rows inside one coarse range is split too.  ``block`` is a struct
     (coarse, fine) that orders like the order column.  The widths come from
-    partial aggregates in the same query: joined per group (adaptive execution
-    broadcasts the small result at run time, else sort-merge joins it), or as
-    scalar subqueries without groups.
+    partial aggregates in the same query.  At most one group in ``block_rows`` rows has any, so
+    they are broadcast and the rows stay where they are.
     """
     if order_col == OFFSET:
         return df.withColumn("block", F.floor(F.col(OFFSET) / F.lit(block_rows)))
     group_cols = group_cols or []
-    coarse_widths = _range_widths(df, group_cols, order_col, block_rows)
+    widths = _range_widths(df, group_cols, order_col, block_rows)
     if group_cols:
-        coarse = df.join(coarse_widths, group_cols)
+        coarse = df.join(F.broadcast(widths), group_cols, "left")
     else:
-        coarse = df.withColumns({
-            "_lo": coarse_widths.select("_lo").scalar(),
-            "_width": coarse_widths.select("_width").scalar(),
-        })
+        coarse = df.withColumns({"_lo": widths.select("_lo").scalar(), "_width": widths.select("_width").scalar()})
     coarse = coarse.withColumn("_coarse", _cut(order_col)).drop("_lo", "_width")
-    fine_widths = _range_widths(coarse, [*group_cols, "_coarse"], order_col, block_rows)
+    cut = F.col("_coarse").isNotNull()
+    fine_widths = _range_widths(coarse.filter(cut), [*group_cols, "_coarse"], order_col, block_rows)
+    fine = F.coalesce(_cut(order_col), F.lit(0).cast("long"))
     return (
-        coarse.join(fine_widths, [*group_cols, "_coarse"])
-        .withColumn("block", F.struct(F.col("_coarse").alias("coarse"), _cut(order_col).alias("fine")))
+        coarse.join(F.broadcast(fine_widths), [*group_cols, "_coarse"], "left")
+        .withColumn("block", F.when(cut, F.struct(F.col("_coarse").alias("coarse"), fine.alias("fine"))))
         .drop("_lo", "_width", "_coarse")
     )
 
@@ -89,7 +90,7 @@ def running_max_along(
     """``out_col`` = max of ``value_col`` over rows of the same partition with an
     order key up to and including the row's own (first order column drives blocks)."""
     blocked = with_blocks(df, order_cols[0], partition_cols, block_rows)
-    per_block = blocked.groupBy(*partition_cols, "block").agg(F.max(value_col).alias("_bmax"))
+    per_block = blocked.filter(F.col("block").isNotNull()).groupBy(*partition_cols, "block").agg(F.max(value_col).alias("_bmax"))
     before = Window.partitionBy(*partition_cols).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*partition_cols, "block", F.max("_bmax").over(before).alias("_carry"))
     within = (
@@ -98,7 +99,7 @@ def running_max_along(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        blocked.join(carry, [*partition_cols, "block"])
+        blocked.join(carry, [*partition_cols, "block"], "left")
         .withColumn(out_col, F.greatest(F.max(value_col).over(within), F.col("_carry")))
         .drop("_carry", "block")
     )
@@ -116,15 +117,15 @@ def running_position(
     Blocks are ranges of the first order column, so a hot partition gets many.
     """
     blocked = with_blocks(df, order_cols[0], partition_cols, block_rows)
-    per_block = blocked.groupBy(*partition_cols, "block").agg(F.count(F.lit(1)).alias("_bn"))
+    per_block = blocked.filter(F.col("block").isNotNull()).groupBy(*partition_cols, "block").agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.partitionBy(*partition_cols).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(
-        *partition_cols, "block", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_carry")
+        *partition_cols, "block", F.sum("_bn").over(before).alias("_carry")
     )
     within = Window.partitionBy(*partition_cols, "block").orderBy(*order_cols)
     return (
-        blocked.join(carry, [*partition_cols, "block"])
-        .withColumn(out_col, (F.row_number().over(within) + F.col("_carry")).cast("long"))
+        blocked.join(carry, [*partition_cols, "block"], "left")
+        .withColumn(out_col, (F.row_number().over(within) + F.coalesce(F.col("_carry"), F.lit(0))).cast("long"))
         .drop("_carry", "block")
     )
 
@@ -135,24 +136,23 @@ def running_sums_along(
     order_cols: list[str],
     values: dict[str, Column],
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    with_ties: bool = False,
 ) -> DataFrame:
     """For each ``name: value``, ``name`` = sum of ``value`` over rows of the same
-    partition up to and including the row's own order key.  All sums share one
-    blocking pass (blocks are ranges of the first order column, so a hot
-    partition gets many)."""
+    partition up to and including the row itself, or, ``with_ties``, every row with
+    its order key.  All sums share one blocking pass (blocks are ranges of the first
+    order column, so a hot partition gets many)."""
     tmp = {name: f"_v_{i}" for i, name in enumerate(values)}
     blocked = with_blocks(df.withColumns({tmp[n]: v for n, v in values.items()}), order_cols[0], partition_cols, block_rows)
-    per_block = blocked.groupBy(*partition_cols, "block").agg(*[F.sum(t).alias(f"{t}_b") for t in tmp.values()])
+    per_block = blocked.filter(F.col("block").isNotNull()).groupBy(*partition_cols, "block").agg(*[F.sum(t).alias(f"{t}_b") for t in tmp.values()])
     before = Window.partitionBy(*partition_cols).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(
         *partition_cols, "block", *[F.sum(f"{t}_b").over(before).alias(f"{t}_c") for t in tmp.values()]
     )
-    within = (
-        Window.partitionBy(*partition_cols, "block")
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    out = blocked.join(carry, [*partition_cols, "block"])
+    ordered = Window.partitionBy(*partition_cols, "block").orderBy(*order_cols)
+    frame = ordered.rangeBetween if with_ties else ordered.rowsBetween
+    within = frame(Window.unboundedPreceding, Window.currentRow)
+    out = blocked.join(carry, [*partition_cols, "block"], "left")
     for name, t in tmp.items():
         running = F.sum(t).over(within)
         out = out.withColumn(name, F.when(F.col(f"{t}_c").isNull(), running).otherwise(running + F.col(f"{t}_c")))

@@ -29,17 +29,22 @@ def rolling_totals(
     records at the same time included whatever their offset.
 
     A record adds its amount at its time and takes it away ``span`` later, so
-    the totals at any time are one running sum of these steps.  Steps are first
-    summed per (customer, time), which collapses ties map-side; the running sum
-    is computed in adaptive time blocks and joined back to the records once.
+    the totals at any time are one running sum of these steps, computed in
+    adaptive time blocks.  The step that adds a record carries its offset, so the
+    totals arrive at their record without a join.
     """
-    rec = valid.select("customer_id", "source_partition", "seq", "record_ts", "amount", instant_micros("record_ts").alias("t"))
-    entering = rec.groupBy("customer_id", "t").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast(MONEY_SUM).alias("amt"))
-    leaving = entering.select("customer_id", (F.col("t") + F.lit(span_micros)).alias("t"), (-F.col("n")).alias("n"), (-F.col("amt")).alias("amt"))
-    steps = entering.unionByName(leaving).groupBy("customer_id", "t").agg(F.sum("n").alias("n"), F.sum("amt").cast(MONEY_SUM).alias("amt"))
-    totals = running_sums_along(steps, ["customer_id"], ["t"], {"total_n": F.col("n"), "total_amt": F.col("amt")}, block_rows)
-    return rec.join(totals.select("customer_id", "t", "total_n", "total_amt"), ["customer_id", "t"]).select(
-        "source_partition", "seq", "customer_id", "record_ts",
+    known = valid.filter(F.col("customer_id").isNotNull() & F.col("record_ts").isNotNull())
+    leaves = F.col("leaves")
+    steps = known.withColumn("leaves", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        "customer_id", "leaves",
+        *[F.when(~leaves, F.col(c)).alias(c) for c in ("source_partition", "seq")],
+        (instant_micros("record_ts") + F.when(leaves, F.lit(span_micros)).otherwise(F.lit(0))).alias("t"),
+        F.when(leaves, -F.col("amount")).otherwise(F.col("amount")).alias("step"),
+    )
+    sums = {"total_n": F.when(leaves, -1).otherwise(1), "total_amt": F.col("step")}
+    totals = running_sums_along(steps, ["customer_id"], ["t"], sums, block_rows, with_ties=True)
+    return totals.filter(~leaves).select(
+        "source_partition", "seq", "customer_id", F.timestamp_micros("t").alias("record_ts"),
         F.col("total_n").cast("long").alias("count_24h"),
         F.col("total_amt").cast(MONEY_SUM).alias("amount_24h"),
     )
