@@ -124,12 +124,19 @@ def _window_cols(size: str) -> list:
     return [w.start.alias("window_start"), w.end.alias("window_end")]
 
 
-def velocity_counts(kept: DataFrame) -> DataFrame:
-    """Rows per key and 5-minute window (rows already cleared of late ones)."""
+def velocity_counts(kept: DataFrame, per_record: bool = False) -> DataFrame:
+    """Rows per key and 5-minute window (rows already cleared of late ones).
+
+    ``per_record`` keeps every row, with its offset and the count of its window, so that nothing has to be joined back.
+    """
+    count = F.count(F.lit(1))
+    if per_record:
+        rows = kept.select("key", "source_partition", "seq", *_window_cols(VELOCITY_WINDOW))
+        return rows.withColumn("txn_count", count.over(Window.partitionBy("key", "window_start")))
     return (
         kept.select("key", *_window_cols(VELOCITY_WINDOW))
         .groupBy("key", "window_start", "window_end")
-        .agg(F.count(F.lit(1)).alias("txn_count"))
+        .agg(count.alias("txn_count"))
     )
 
 
@@ -248,9 +255,8 @@ def timeline_parts(entries: DataFrame, size: int = 100) -> DataFrame:
 
 def records_in_alerts(kept: DataFrame) -> DataFrame:
     """``source_partition`` and ``seq`` of every counted record in a window that alerts (late rows already dropped)."""
-    alerts = velocity_alerts(velocity_counts(kept)).select("key", "window_start")
-    rows = kept.select("key", "source_partition", "seq", _window_cols(VELOCITY_WINDOW)[0])
-    return rows.join(alerts, ["key", "window_start"]).select("source_partition", "seq")
+    keyed = kept.filter(F.col("key").isNotNull())
+    return velocity_alerts(velocity_counts(keyed, per_record=True)).select("source_partition", "seq")
 
 
 def timeline_summary(timeline: DataFrame) -> DataFrame:

@@ -32,12 +32,12 @@ def send_status_events(events: DataFrame, acks: DataFrame) -> DataFrame:
 
     Every record counts, valid or not.  A record without an id gets a stable one
     derived from its envelope.  ``event_time`` is the acknowledgement time.
+
+    Copies are dropped after the join, which has brought them together by offset already.
     """
-    records = distinct_records(events.select(
-        "source_partition", "seq", "transaction_id", "customer_id", "type", "amount", "ts"
-    ))
+    records = events.select("source_partition", "seq", "transaction_id", "customer_id", "type", "amount", "ts")
     acked = acks.dropDuplicates(["seq"]).select("seq", "delivered", "acked_at")
-    return acknowledged(records.join(acked, "seq"))
+    return acknowledged(distinct_records(records.join(acked, "seq")))
 
 
 def acknowledged(pairs: DataFrame) -> DataFrame:

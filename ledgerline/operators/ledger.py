@@ -109,8 +109,6 @@ def _money(cents_col: str) -> F.Column:
 
 def busy_customers(records: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> list[str]:
     """Customers with more than ``block_rows`` records; there are at most one for each ``block_rows`` records of the table."""
-    if records.count() <= block_rows:
-        return []
     counted = records.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     return sorted(r["customer_id"] for r in counted.filter(F.col("n") > block_rows).collect())
 
