@@ -1,7 +1,8 @@
 """The whole analytics dataflow as one batch run that writes every output.
 
-The valid records are staged once, grouped by customer; every output is then
-derived from the staged table and stored as a versioned table under ``root``.
+The valid records are scored and stored once, grouped by customer: they are the
+risk-evaluated output.  Every other output is then derived from that table and stored
+as a versioned table under ``root``.
 A run that was stopped goes on where it was: outputs that were written
 completely are kept.  ``ledgerline.streaming.dataflow`` is the continuous form.
 """
@@ -48,7 +49,10 @@ def staged_records(events: DataFrame) -> DataFrame:
 
 
 def write_outputs(events: DataFrame, changes: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Writes every output to ``root/<output>`` and returns the stored tables."""
+    """Writes every output to ``root/<output>`` and returns the stored tables.
+
+    The risk-evaluated records come first, since they hold every field that the other outputs read.
+    """
     spark = events.sparkSession
 
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -57,15 +61,15 @@ def write_outputs(events: DataFrame, changes: DataFrame, root: str) -> dict[str,
             write_version(build(), folder)
         return read_version(spark, folder)
 
-    valid = stored("valid-records", lambda: staged_records(events))
+    valid = stored("risk-evaluated-transactions", lambda: rules.score(
+        rules.attach_rules_asof(flag_large(staged_records(events)), changes)).drop("has_rule", *rules.RULE_FIELDS))
     counted = valid.filter(~is_large() & F.col("key").isNotNull()).select(*RECORD_COLUMNS)
     timed = stored("counted-records", lambda: activity.with_lateness(counted.select(*WINDOWED_COLUMNS)))
     alerts = stored("suspicious-transactions", lambda: activity.velocity_alerts(
         activity.velocity_counts(timed.filter(~F.col("late_5min")))).select(*ALERT_COLUMNS))
     return {
         "large-transactions": stored("large-transactions", lambda: reports.large_transactions(valid)),
-        "risk-evaluated-transactions": stored("risk-evaluated-transactions", lambda: rules.score(
-            rules.attach_rules_asof(flag_large(valid), changes)).drop("has_rule", *rules.RULE_FIELDS)),
+        "risk-evaluated-transactions": valid,
         "suspicious-transactions": alerts,
         "alert-notices": stored("alert-notices", lambda: alerts.select(*NOTICE_COLUMNS)),
         "transaction-stats": stored("transaction-stats", lambda: activity.hourly_stats(timed.filter(~F.col("late_hourly")))),
